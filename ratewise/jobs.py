@@ -8,9 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewise.plans import pipelines as J
+from ratewise.plans import quality as Q
 from ratewise.plans import ratings as R
 from ratewise.plans import reviews as V
 from ratewise.plans.inputs import Inputs
+from ratewise.session import new_output_dir
+
+
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir or new_output_dir(spark, name)
 
 
 # ---- readers -----------------------------------------------------------------------------------
@@ -197,3 +204,84 @@ def frequent_bigrams(spark: SparkSession, data_dir: str, threshold: int = V.DEFA
 def review_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return V.review_length_stats(i.reviews(), i.stopwords())
+
+
+# ---- whole jobs with text outputs --------------------------------------------------------------
+# ``out_dir`` must not exist; by default a new folder under the shared folder is used.
+
+def movie_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return J.movie_rating_report(i.ratings(), i.titles(), _out(spark, out_dir, "movie_report"))
+
+
+def genre_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return J.genre_rating_report(i.ratings(), i.movies(), _out(spark, out_dir, "genre_report"))
+
+
+def gender_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return J.gender_rating_report(i.ratings(), i.users(), i.movies(), _out(spark, out_dir, "gender_report"))
+
+
+def age_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return J.age_rating_report(i.ratings(), i.users(), i.movies(), _out(spark, out_dir, "age_report"))
+
+
+def all_rating_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return J.all_rating_reports(i.ratings(), i.lines("movie_lines"), i.users(),
+                                _out(spark, out_dir, "rating_reports"))
+
+
+def clean_review_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return J.clean_review_files(i.reviews(), i.stopwords(), _out(spark, out_dir, "cleaned_reviews"))
+
+
+def review_stats_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return J.review_stats_report(i.reviews(), i.stopwords(), _out(spark, out_dir, "stats_report"))
+
+
+def aspect_sentiment_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return J.aspect_sentiment_report(Inputs(spark, data_dir).reviews(),
+                                     _out(spark, out_dir, "aspect_report"))
+
+
+def sentiment_words_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return J.sentiment_words_report(i.reviews(), i.stopwords(), _out(spark, out_dir, "sentiment_words"))
+
+
+def category_words_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return J.category_words_report(i.reviews(), i.stopwords(), _out(spark, out_dir, "category_words"))
+
+
+def review_reports_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return J.review_reports_end_to_end(i.reviews(), i.stopwords(), _out(spark, out_dir, "review_reports"))
+
+
+# ---- data quality ------------------------------------------------------------------------------
+
+def rating_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine skipped rating lines into a Parquet folder and return them."""
+    rejects = Q.rating_line_rejects(Inputs(spark, data_dir).lines("rating_lines"))
+    rejects.write.mode("errorifexists").parquet(_out(spark, out_dir, "rating_rejects"))
+    return rejects
+
+
+def review_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine left-out review lines into a Parquet folder and return them."""
+    rejects = Q.review_line_rejects(Inputs(spark, data_dir).lines("review_lines"))
+    rejects.write.mode("errorifexists").parquet(_out(spark, out_dir, "review_rejects"))
+    return rejects
+
+
+def input_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return Q.input_line_audit(i.lines("rating_lines"), i.lines("movie_lines"), i.lines("user_lines"),
+                              i.lines("review_lines"), i.lines("stopword_lines"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,18 +36,27 @@ def build_session(master: str | None = None, app_name: str = "ratewise",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    This is the folder named by ``spark.checkpoint.dir``. It must be set on the session (a cluster
-    names a shared file system there); the same folder is also registered as the checkpoint folder
-    of the SparkContext so that ``DataFrame.checkpoint()`` writes there.
+    This is the folder named by ``spark.checkpoint.dir`` (a cluster names a shared file system
+    there); it is also registered as the SparkContext's checkpoint folder so that
+    ``DataFrame.checkpoint()`` writes there. A session without that setting may instead have had
+    ``SparkContext.setCheckpointDir`` called, and that folder is used. Only a local-mode session
+    with neither falls back to a private temporary folder; a cluster session must name one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    path = path.rstrip("/")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if path:
+        path = path.rstrip("/")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session has no cluster to share with: a private temporary folder will do.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ratewise-"))
+        return sc.getCheckpointDir().rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

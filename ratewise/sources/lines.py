@@ -22,10 +22,11 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read UTF-8 text files as a line table.
 
-    ``src`` is the file name. ``line_id`` increases along the lines of each file split, which is
+    Lines end at LF only, so a carriage return inside a line stays part of it. ``src`` is the
+    file name. ``line_id`` increases along the lines of each file split, which is
     enough for inputs whose consumers do not depend on the order of lines across files.
     """
-    return (spark.read.text(paths)
+    return (spark.read.option("lineSep", "\n").text(paths)
             .select(F.monotonically_increasing_id().alias("line_id"),
                     F.col("_metadata.file_name").alias("src"),
                     F.col("value").alias("line")))

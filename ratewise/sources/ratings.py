@@ -54,7 +54,7 @@ def movie_lines_parsed(movie_lines: DataFrame) -> DataFrame:
             .select("line_id",
                     trim_field(field(f, 0)).alias("movie_id"),
                     trim_field(F.array_join(F.slice(f, 2, F.size(f) - 2), ",")).alias("title"),
-                    parse_genres(trim_field(F.element_at(f, -1))).alias("genres")))
+                    parse_genres(trim_field(F.try_element_at(f, F.lit(-1)))).alias("genres")))
 
 
 def latest_by_key(df: DataFrame, key: str | list[str], order: str, values: list[str]) -> DataFrame:

@@ -11,4 +11,4 @@ def write_text_lines(df: DataFrame, path: str, column: str = "line") -> None:
     Part files follow the partition order of ``df``, so a DataFrame that is sorted and
     range-partitioned reads back in order when its part files are read in name order.
     """
-    df.select(column).write.mode("errorifexists").text(path)
+    df.select(column).write.mode("errorifexists").option("lineSep", "\n").text(path)
