@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewise.plans import approx as A
 from ratewise.plans import pipelines as J
 from ratewise.plans import quality as Q
 from ratewise.plans import ratings as R
@@ -285,3 +286,24 @@ def input_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return Q.input_line_audit(i.lines("rating_lines"), i.lines("movie_lines"), i.lines("user_lines"),
                               i.lines("review_lines"), i.lines("stopword_lines"))
+
+
+# ---- approximate statistics --------------------------------------------------------------------
+
+def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_raters_per_movie(Inputs(spark, data_dir).ratings())
+
+
+def approx_median_rating_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return A.approx_median_rating_by_genre(i.ratings(), i.movies())
+
+
+def approx_frequent_words(spark: SparkSession, data_dir: str, threshold: int = V.DEFAULT_THRESHOLD) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return A.approx_frequent_words(i.reviews(), i.stopwords(), threshold)
+
+
+def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return A.approx_vocabulary_size(i.reviews(), i.stopwords())

@@ -198,3 +198,10 @@ def rating_value_distribution(ratings: DataFrame) -> DataFrame:
     counts = valid_ratings(ratings).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return counts.select("rating", "n", (F.col("n") / total).alias("share"))
+
+
+def daily_rating_counts(timed_ratings: DataFrame) -> DataFrame:
+    """Per UTC day of rating time: count and mean of valid ratings (from ``read_timed_ratings``)."""
+    rated = valid_ratings(timed_ratings).where(F.col("day").isNotNull())
+    return rated.groupBy("day").agg(F.count("rating").alias("n_ratings"),
+                                    F.avg("rating").alias("avg_rating"))

@@ -31,6 +31,21 @@ def read_ratings(rating_lines: DataFrame) -> DataFrame:
                     parse_java_double(trim_field(field("f", 2))).alias("rating")))
 
 
+def read_timed_ratings(rating_lines: DataFrame) -> DataFrame:
+    """``read_ratings`` rows plus ``day``: the UTC date of field 4 when it is ASCII digits
+    (Unix seconds), else NULL."""
+    f = F.col("f")
+    secs = trim_field(field(f, 3))
+    seconds = F.when(secs.rlike(r"\A[0-9]+\z"), secs.try_cast("bigint"))
+    return (_with_fields(rating_lines, ",", "line_id", "src")
+            .where(F.size(f) >= 3)
+            .select("line_id", "src",
+                    trim_field(field(f, 0)).alias("user_id"),
+                    trim_field(field(f, 1)).alias("movie_id"),
+                    parse_java_double(trim_field(field(f, 2))).alias("rating"),
+                    F.date_from_unix_date(F.floor(seconds / 86400).try_cast("int")).alias("day")))
+
+
 def valid_ratings(ratings: DataFrame) -> DataFrame:
     """Rating rows whose rating parsed."""
     return ratings.where(F.col("rating").isNotNull())
