@@ -42,8 +42,7 @@ def split_fields(col: Column | str, sep: str) -> Column:
     so a line ending in a carriage return keeps its last field.
     """
     c = F.col(col) if isinstance(col, str) else col
-    s = re.escape(sep)
-    return F.split(F.regexp_replace(c, s + r"+\z", ""), s, -1)
+    return F.split(F.rtrim(c, F.lit(sep)), re.escape(sep), -1)
 
 
 def field(fields: Column | str, index: int) -> Column:
@@ -51,14 +50,26 @@ def field(fields: Column | str, index: int) -> Column:
     return F.get(F.col(fields) if isinstance(fields, str) else fields, index)
 
 
+# Spark's string-to-double cast parses with Java's Double.parseDouble, which accepts exactly the
+# literals above, and then falls back to these spellings (any case), which Java rejects unless
+# written exactly as Java writes them.
+SPARK_ONLY_SPECIALS = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity", "nan")
+JAVA_SPECIALS = ("Infinity", "+Infinity", "-Infinity", "NaN")
+
+
 def parse_java_double(text: Column) -> Column:
-    """The value of a Java double literal, or NULL when ``text`` is not one (no range check)."""
-    return F.when(text.rlike(JAVA_DOUBLE_PATTERN), text.try_cast("double"))
+    """The value of a Java double literal, or NULL when ``text`` is not one (no range check).
+
+    Equivalent to matching ``JAVA_DOUBLE_PATTERN`` and casting, but uses the cast's own parser
+    instead of a regular expression per row.
+    """
+    spark_only = F.lower(text).isin(*SPARK_ONLY_SPECIALS) & ~text.isin(*JAVA_SPECIALS)
+    return F.when(~spark_only, text.try_cast("double"))
 
 
 def is_java_double(text: Column) -> Column:
     """True when ``text`` is a Java double literal; NULL text gives false."""
-    return F.coalesce(text.rlike(JAVA_DOUBLE_PATTERN), F.lit(False))
+    return F.coalesce(parse_java_double(text).isNotNull(), F.lit(False))
 
 
 def parse_int(text: Column) -> Column:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators.stopwords import StopWords, prepare_stopwords
+from ratewise.sources.lines import spread_thin_input
 from ratewise.sources.ratings import (catalog_first_field_titles, read_movies, read_ratings,
                                       read_users)
 from ratewise.sources.reviews import read_reviews, read_stopwords
@@ -22,7 +23,7 @@ class Inputs:
     data_dir: str
 
     def lines(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}.parquet")
+        return spread_thin_input(self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}.parquet"))
 
     def ratings(self) -> DataFrame:
         return read_ratings(self.lines("rating_lines"))

@@ -30,3 +30,18 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             .select(F.monotonically_increasing_id().alias("line_id"),
                     F.col("_metadata.file_name").alias("src"),
                     F.col("value").alias("line")))
+
+
+
+def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a line table read by fewer tasks than the session has cores over all of them.
+
+    A small input stored as one unsplittable file (a single row group) is read by one task,
+    which would then do all the parsing alone. Such an input is cheap to move, so it is hash
+    partitioned on ``line_id`` (deterministic, no sort). A large input already has at least
+    as many splits as there are cores and is returned unchanged, with no shuffle added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, "line_id")

@@ -56,7 +56,7 @@ def parse_genres(genres_field: Column) -> Column:
 
     ``|`` alone gives an empty list, a blank field ``[""]``, ``A||B|`` gives ``A, "", B``.
     """
-    pieces = F.split(F.regexp_replace(genres_field, r"\|+\z", ""), r"\|", -1)
+    pieces = F.split(F.rtrim(genres_field, F.lit("|")), r"\|", -1)
     return F.when(genres_field.rlike(r"\A\|+\z"), F.array().cast("array<string>")) \
         .otherwise(F.transform(pieces, trim_field))
 
