@@ -60,7 +60,7 @@ JAVA_SPECIALS = ("Infinity", "+Infinity", "-Infinity", "NaN")
 def parse_java_double(text: Column) -> Column:
     """The value of a Java double literal, or NULL when ``text`` is not one (no range check).
 
-    Equivalent to matching ``JAVA_DOUBLE_PATTERN`` and casting, but uses the cast's own parser
+    ``text`` must already be trimmed (see :func:`trim_field`). Equivalent to matching ``JAVA_DOUBLE_PATTERN`` and casting, but uses the cast's own parser
     instead of a regular expression per row.
     """
     spark_only = F.lower(text).isin(*SPARK_ONLY_SPECIALS) & ~text.isin(*JAVA_SPECIALS)

@@ -62,12 +62,12 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_rating_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return R.movie_rating_by_gender(i.ratings(), i.users(), i.movies())
+    return R.movie_rating_by_gender(i.ratings(), i.users(), i.movie_titles())
 
 
 def movie_rating_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return R.movie_rating_by_age(i.ratings(), i.users(), i.movies())
+    return R.movie_rating_by_age(i.ratings(), i.users(), i.movie_titles())
 
 
 def ratings_with_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def unknown_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return R.unrated_movies(i.ratings(), i.movies())
+    return R.unrated_movies(i.ratings(), i.movie_titles())
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,12 +222,12 @@ def genre_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def gender_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return J.gender_rating_report(i.ratings(), i.users(), i.movies(), _out(spark, out_dir, "gender_report"))
+    return J.gender_rating_report(i.ratings(), i.users(), i.movie_titles(), _out(spark, out_dir, "gender_report"))
 
 
 def age_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return J.age_rating_report(i.ratings(), i.users(), i.movies(), _out(spark, out_dir, "age_report"))
+    return J.age_rating_report(i.ratings(), i.users(), i.movie_titles(), _out(spark, out_dir, "age_report"))
 
 
 def all_rating_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators.stopwords import StopWords, prepare_stopwords
 from ratewise.sources.lines import spread_thin_input
-from ratewise.sources.ratings import (catalog_first_field_titles, read_movies, read_ratings,
-                                      read_users)
+from ratewise.sources.ratings import (catalog_first_field_titles, read_movie_titles, read_movies,
+                                      read_ratings, read_users)
 from ratewise.sources.reviews import read_reviews, read_stopwords
 
 
@@ -31,6 +31,9 @@ class Inputs:
     def movies(self) -> DataFrame:
         return read_movies(self.lines("movie_lines"))
 
+    def movie_titles(self) -> DataFrame:
+        return read_movie_titles(self.lines("movie_lines"))
+
     def titles(self) -> DataFrame:
         return catalog_first_field_titles(self.lines("movie_lines"))
 

@@ -17,7 +17,7 @@ from ratewise.plans import ratings as R
 from ratewise.plans import reports as P
 from ratewise.plans import reviews as V
 from ratewise.sources.lines import read_text_lines
-from ratewise.sources.ratings import catalog_first_field_titles, read_movies
+from ratewise.sources.ratings import catalog_first_field_titles, read_movie_titles, read_movies
 from ratewise.sources.reviews import read_reviews
 from ratewise.sources.sinks import write_text_lines
 
@@ -68,12 +68,13 @@ def all_rating_reports(ratings: DataFrame, movie_lines: DataFrame, users: DataFr
     catalog = movie_lines.select("line_id", "line").checkpoint()
     users = users.checkpoint()
     movies = read_movies(catalog)
+    full_titles = read_movie_titles(catalog)
     titles = catalog_first_field_titles(catalog)
     return tagged({
         "movie": movie_rating_report(ratings, titles, f"{out_dir}/movie", min_count),
         "genre": genre_rating_report(ratings, movies, f"{out_dir}/genre"),
-        "gender": gender_rating_report(ratings, users, movies, f"{out_dir}/gender"),
-        "age": age_rating_report(ratings, users, movies, f"{out_dir}/age"),
+        "gender": gender_rating_report(ratings, users, full_titles, f"{out_dir}/gender"),
+        "age": age_rating_report(ratings, users, full_titles, f"{out_dir}/age"),
     })
 
 

@@ -1,7 +1,8 @@
 """Movie-rating analyses.
 
 All functions take typed frames from :mod:`ratewise.sources.ratings` (``ratings`` from
-``read_ratings``, ``movies`` from ``read_movies``, ``users`` from ``read_users``) and return typed,
+``read_ratings``, ``movies`` from ``read_movies`` or, where only titles are used,
+``read_movie_titles``, ``users`` from ``read_users``) and return typed,
 unrounded results. Aggregations run before lookups, so each dimension is joined once per group
 rather than once per rating, and per-movie sums are taken before genre fan-out.
 """

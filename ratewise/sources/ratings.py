@@ -92,6 +92,17 @@ def read_movies(movie_lines: DataFrame) -> DataFrame:
     return latest_by_key(movie_lines_parsed(movie_lines), "movie_id", "line_id", ["title", "genres"])
 
 
+def read_movie_titles(movie_lines: DataFrame) -> DataFrame:
+    """``movie_id, title`` of the current catalog (same rules as :func:`read_movies`), without
+    building genre lists, for jobs that only label movies."""
+    f = F.col("f")
+    lines = (_with_fields(movie_lines, ",", "line_id")
+             .where(F.size(f) >= 3)
+             .select("line_id", trim_field(field(f, 0)).alias("movie_id"),
+                     trim_field(F.array_join(F.slice(f, 2, F.size(f) - 2), ",")).alias("title")))
+    return latest_by_key(lines, "movie_id", "line_id", ["title"])
+
+
 def catalog_first_field_titles(movie_lines: DataFrame) -> DataFrame:
     """Catalog titles as the movie-rating job reads them: ``movie_id, title``.
 
