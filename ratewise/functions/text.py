@@ -30,12 +30,17 @@ def keep_alphabet(col: Column, alphabet: str = VIETNAMESE) -> Column:
     Characters are deleted, not replaced by a space, so ``sạch,đẹp`` becomes ``sạchđẹp``; a
     decomposed accent is a separate code point and is deleted too.
     """
-    return F.regexp_replace(col, "[^" + _class_escape(alphabet) + WHITESPACE_CLASS + "]", "")
+    return F.regexp_replace(col, "[^" + _class_escape(alphabet) + WHITESPACE_CLASS + "]+", "")
 
 
 def tokenize(col: Column) -> Column:
     """Split at runs of ASCII whitespace and drop empty tokens."""
-    return F.filter(F.split(col, "[" + WHITESPACE_CLASS + "]+", -1), lambda t: t != "")
+    return F.array_remove(F.split(col, "[" + WHITESPACE_CLASS + "]+", -1), "")
+
+
+def split_cleaned(col: Column) -> Column:
+    """Tokens of an already cleaned comment: split at single spaces, empty pieces dropped."""
+    return F.array_remove(F.split(col, " ", -1), "")
 
 
 def join_tokens(col: Column) -> Column:

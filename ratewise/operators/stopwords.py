@@ -21,10 +21,15 @@ MAX_INLINE_STOPWORDS = 20_000
 
 @dataclass(frozen=True)
 class StopWords:
-    """A stop-word list prepared for removal; build it with :func:`prepare_stopwords`."""
+    """A stop-word list prepared for removal; build it with :func:`prepare_stopwords`.
+
+    ``cleaned_input`` marks comments that were already cleaned and had these words removed
+    (cleaned review files): their tokens are taken by splitting at spaces, with nothing to remove.
+    """
 
     words: DataFrame
     inline: tuple[str, ...] | None
+    cleaned_input: bool = False
 
     def keep(self, token: Column) -> Column:
         """Predicate for the inline strategy: ``token`` is not a stop word."""
@@ -41,12 +46,19 @@ def prepare_stopwords(stopwords: DataFrame, max_inline: int = MAX_INLINE_STOPWOR
     return StopWords(stopwords, None)
 
 
+def already_cleaned(spark) -> StopWords:
+    """The rules for comments written by the cleaning job: split only, remove nothing."""
+    return StopWords(spark.createDataFrame([], "word string"), (), cleaned_input=True)
+
+
 def remove_stopwords(df: DataFrame, tokens: str, stop: StopWords, key: str = "line_id") -> DataFrame:
     """Replace the ``tokens`` array column by the tokens that are not stop words, in order.
 
     ``key`` must identify rows uniquely; it is used only by the join strategy.
     """
     if stop.inline is not None:
+        if not stop.inline:
+            return df
         return df.withColumn(tokens, F.filter(F.col(tokens), stop.keep))
     sw = stop.words.select(F.col("word").alias("_sw"))
     exploded = df.select(key, F.posexplode(tokens).alias("_pos", "_tok"))
@@ -59,14 +71,25 @@ def remove_stopwords(df: DataFrame, tokens: str, stop: StopWords, key: str = "li
             .drop("_kept"))
 
 
+def explode_tokens(df: DataFrame, tokens: str, keep: list[str], word: str = "word") -> DataFrame:
+    """One row per token occurrence.
+
+    A plain ``explode`` lets the optimizer infer ``size(tokens) > 0`` and push it into the scan,
+    where the whole tokenizing expression would run a second time; ``explode_outer`` followed by
+    a null check on the generated column gives the same rows without that copy.
+    """
+    return (df.select(*keep, F.explode_outer(tokens).alias(word))
+            .where(F.col(word).isNotNull()))
+
+
 def explode_kept_words(df: DataFrame, tokens: str, stop: StopWords, keep: list[str],
                        word: str = "word") -> DataFrame:
     """One row per non-stop-word token occurrence, carrying the ``keep`` columns.
 
     Counting words needs no regrouping, so the join strategy stops after the anti join.
     """
+    exploded = explode_tokens(df, tokens, keep, word)
     if stop.inline is not None:
-        return df.select(*keep, F.explode(F.filter(F.col(tokens), stop.keep)).alias(word))
+        return exploded.where(stop.keep(F.col(word))) if stop.inline else exploded
     sw = stop.words.select(F.col("word").alias("_sw"))
-    exploded = df.select(*keep, F.explode(tokens).alias(word))
     return exploded.join(sw, F.col(word) == F.col("_sw"), "left_anti")

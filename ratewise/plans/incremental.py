@@ -125,7 +125,7 @@ COUNTS_SCHEMA = "metric string, item string, n bigint"
 
 def review_file_counts(reviews: DataFrame, stop: StopWords) -> DataFrame:
     """Aspect, category and word counts of one file, words not yet thresholded."""
-    t = with_labels(raw_tokens(reviews))
+    t = with_labels(raw_tokens(reviews, stop))
     labels = t.select(F.explode(F.array(
         F.struct(F.lit("aspect").alias("metric"), F.col("aspect_t").alias("item")),
         F.struct(F.lit("category").alias("metric"), F.col("category_t").alias("item")))).alias("l")

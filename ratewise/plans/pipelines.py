@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators.stopwords import StopWords
+from ratewise.operators.stopwords import StopWords, already_cleaned
 from ratewise.plans import ratings as R
 from ratewise.plans import reports as P
 from ratewise.plans import reviews as V
@@ -122,7 +122,7 @@ def review_reports_end_to_end(reviews: DataFrame, stop: StopWords, out_dir: str,
     spark = reviews.sparkSession
     clean_review_files(reviews, stop, f"{out_dir}/cleaned")
     cleaned = read_reviews(read_text_lines(spark, f"{out_dir}/cleaned"))
-    none = StopWords(spark.createDataFrame([], "word string"), ())
+    none = already_cleaned(spark)
     return tagged({
         "stats": review_stats_report(cleaned, none, f"{out_dir}/stats", threshold),
         "aspect": aspect_sentiment_report(cleaned, f"{out_dir}/aspect"),

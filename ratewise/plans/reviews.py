@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.text import VIETNAMESE, comment_tokens, join_tokens
+from ratewise.functions.text import VIETNAMESE, comment_tokens, join_tokens, split_cleaned
 from ratewise.operators.aggregates import leaders
 from ratewise.operators.filters import is_polar, with_labels
-from ratewise.operators.stopwords import StopWords, explode_kept_words, remove_stopwords
+from ratewise.operators.stopwords import (StopWords, explode_kept_words, explode_tokens,
+                                          remove_stopwords)
 from ratewise.operators.topk import top_k_per_group
 from ratewise.sources.reviews import REVIEW_COLUMNS
 
@@ -28,12 +29,16 @@ DEFAULT_K = 5
 
 def with_tokens(reviews: DataFrame, stop: StopWords, alphabet: str = VIETNAMESE) -> DataFrame:
     """Add ``tokens``: the cleaned comment as an array, stop words removed, order and repeats kept."""
-    return remove_stopwords(reviews.withColumn("tokens", comment_tokens(F.col("comment"), alphabet)),
-                            "tokens", stop)
+    return remove_stopwords(raw_tokens(reviews, stop, alphabet), "tokens", stop)
 
 
-def raw_tokens(reviews: DataFrame, alphabet: str = VIETNAMESE) -> DataFrame:
-    """Add ``tokens`` before stop-word removal (for counting, which removes them while exploding)."""
+def raw_tokens(reviews: DataFrame, stop: StopWords | None = None, alphabet: str = VIETNAMESE) -> DataFrame:
+    """Add ``tokens`` before stop-word removal (for counting, which removes them while exploding).
+
+    Comments already written by the cleaning job are only split.
+    """
+    if stop is not None and stop.cleaned_input:
+        return reviews.withColumn("tokens", split_cleaned(F.col("comment")))
     return reviews.withColumn("tokens", comment_tokens(F.col("comment"), alphabet))
 
 
@@ -48,7 +53,7 @@ def clean_reviews(reviews: DataFrame, stop: StopWords, alphabet: str = VIETNAMES
 
 def review_words(reviews: DataFrame, stop: StopWords, keep: list[str]) -> DataFrame:
     """One row per cleaned word occurrence with the ``keep`` columns (labels already derived)."""
-    return explode_kept_words(raw_tokens(reviews), "tokens", stop, keep)
+    return explode_kept_words(raw_tokens(reviews, stop), "tokens", stop, keep)
 
 
 def word_frequencies(reviews: DataFrame, stop: StopWords) -> DataFrame:
@@ -83,7 +88,7 @@ def review_stats(reviews: DataFrame, stop: StopWords, threshold: int = DEFAULT_T
     Each row contributes its aspect, its category and its words to a single exploded stream that
     is counted in one aggregation (one shuffle); the threshold applies to words only.
     """
-    t = with_labels(raw_tokens(reviews))
+    t = with_labels(raw_tokens(reviews, stop))
     label = lambda name, col: F.when(F.col(col) != "", F.array(
         F.struct(F.lit(name).alias("metric"), F.col(col).alias("item")))).otherwise(
         F.array().cast("array<struct<metric:string,item:string>>"))
@@ -146,7 +151,7 @@ def sentiment_label_counts(reviews: DataFrame) -> DataFrame:
 
 
 def _group_words(reviews: DataFrame, stop: StopWords, group: list[str], polar: bool) -> DataFrame:
-    t = with_labels(raw_tokens(reviews)).withColumn("sentiment", F.upper(F.col("polarity")))
+    t = with_labels(raw_tokens(reviews, stop)).withColumn("sentiment", F.upper(F.col("polarity")))
     t = t.withColumnsRenamed({"category": "_c", "aspect": "_a"}).withColumnsRenamed(
         {"category_t": "category", "aspect_t": "aspect"})
     for g in group:
@@ -187,7 +192,7 @@ def top_words_by_aspect_sentiment(reviews: DataFrame, stop: StopWords, k: int =
 
 def word_polarity_counts(reviews: DataFrame, stop: StopWords) -> DataFrame:
     """Per cleaned word: occurrences in positive rows and in negative rows."""
-    t = with_labels(raw_tokens(reviews)).where(is_polar("sentiment"))
+    t = with_labels(raw_tokens(reviews, stop)).where(is_polar("sentiment"))
     w = explode_kept_words(t, "tokens", stop, ["polarity"])
     return w.groupBy("word").agg(F.count_if(F.col("polarity") == "positive").alias("n_positive"),
                                  F.count_if(F.col("polarity") == "negative").alias("n_negative"))
@@ -197,8 +202,9 @@ def frequent_bigrams(reviews: DataFrame, stop: StopWords, threshold: int = DEFAU
     """Adjacent cleaned-word pairs (after stop-word removal) occurring more than ``threshold`` times."""
     t = with_tokens(reviews.select("line_id", "comment"), stop)
     n = F.size("tokens") - 1
-    pairs = t.where(n > 0).select(F.explode(F.arrays_zip(
-        F.slice("tokens", 1, n).alias("first"), F.slice("tokens", 2, n).alias("second"))).alias("p"))
+    zipped = F.when(n > 0, F.arrays_zip(F.slice("tokens", 1, n).alias("first"),
+                                        F.slice("tokens", 2, n).alias("second"))).alias("pairs")
+    pairs = explode_tokens(t.select(zipped), "pairs", [], "p")
     return (pairs.groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
             .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold))
 

@@ -99,7 +99,7 @@ def aspect_sentiment_counts_result(spark: SparkSession, out_dir: str) -> DataFra
 def start_word_frequencies(spark: SparkSession, in_dir: str, stop: StopWords, out_dir: str,
                            **trigger) -> StreamingQuery:
     """Keep cleaned-word counts current as review files arrive (thresholds apply to the totals)."""
-    reviews = raw_tokens(read_reviews(line_stream(spark, in_dir, trigger.pop("max_files_per_trigger", None))))
+    reviews = raw_tokens(read_reviews(line_stream(spark, in_dir, trigger.pop("max_files_per_trigger", None))), stop)
     words = explode_kept_words(reviews, "tokens", stop, [])
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, out_dir, "word_frequencies", "update", **trigger)
