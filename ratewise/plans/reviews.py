@@ -85,22 +85,26 @@ def aspect_counts(reviews: DataFrame) -> DataFrame:
 def review_stats(reviews: DataFrame, stop: StopWords, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Aspect counts, category counts and frequent words as ``metric, item, n`` from one scan.
 
-    Each row contributes its aspect, its category and its words to a single exploded stream that
-    is counted in one aggregation (one shuffle); the threshold applies to words only.
+    Each row becomes one array of ``(metric, item)`` entries (its aspect, its category and each
+    of its tokens), exploded once and counted in one aggregation, so the table is read once and
+    shuffled once; stop words are dropped from the word entries and the threshold applies to
+    words only.
     """
     t = with_labels(raw_tokens(reviews, stop))
-    label = lambda name, col: F.when(F.col(col) != "", F.array(
-        F.struct(F.lit(name).alias("metric"), F.col(col).alias("item")))).otherwise(
-        F.array().cast("array<struct<metric:string,item:string>>"))
-    items = t.select(F.concat(label("aspect", "aspect_t"), label("category", "category_t"))
-                     .alias("labels"), "tokens")
-    words = explode_kept_words(items, "tokens", stop, ["labels"])
-    # Label rows are emitted once per review row, not once per word occurrence.
-    label_rows = items.select(F.inline("labels"))
-    word_rows = words.select(F.lit("word").alias("metric"), F.col("word").alias("item"))
-    counted = label_rows.unionByName(word_rows).groupBy("metric", "item").agg(
-        F.count(F.lit(1)).alias("n"))
-    return counted.where((F.col("metric") != "word") | (F.col("n") > threshold))
+    entry = lambda metric, item: F.struct(F.lit(metric).alias("metric"), item.alias("item"))
+    empty = F.array().cast("array<struct<metric:string,item:string>>")
+    label = lambda metric, col: F.when(F.col(col) != "", F.array(entry(metric, F.col(col)))).otherwise(empty)
+    entries = F.concat(label("aspect", "aspect_t"), label("category", "category_t"),
+                       F.transform("tokens", lambda w: entry("word", w))).alias("entries")
+    rows = explode_tokens(t.select(entries), "entries", [], "e").select("e.metric", "e.item")
+    is_word = F.col("metric") == "word"
+    if stop.inline is not None:
+        kept = rows.where(~is_word | stop.keep(F.col("item"))) if stop.inline else rows
+    else:
+        sw = stop.words.select(F.col("word").alias("_sw"))
+        kept = rows.join(sw, is_word & (F.col("item") == F.col("_sw")), "left_anti")
+    counted = kept.groupBy("metric", "item").agg(F.count(F.lit(1)).alias("n"))
+    return counted.where(~is_word | (F.col("n") > threshold))
 
 
 def aspect_sentiment_counts(reviews: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Helpers for comparing query results with reference SQL run in DuckDB."""
+"""Helpers for comparing query results with result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     return (PLANS_DIR / f"{name}.sql").read_text()
 
 
@@ -54,4 +54,4 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> list[str]:
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
-    return [f"rows {len(a)} vs {len(b)}", f"only spark: {only_a}", f"only reference: {only_b}"]
+    return [f"rows {len(a)} vs {len(b)}", f"only spark: {only_a}", f"only duckdb: {only_b}"]

@@ -122,3 +122,7 @@ def test_large_stopword_lists_use_the_join_strategy(spark):
     wa = {x.word: x.n for x in V.word_frequencies(r, small).collect()}
     wb = {x.word: x.n for x in V.word_frequencies(r, large).collect()}
     assert wa == wb == {"a": 2, "c": 1, "d": 1}
+    sa = sorted(tuple(x) for x in V.review_stats(r, small, 0).collect())
+    sb = sorted(tuple(x) for x in V.review_stats(r, large, 0).collect())
+    assert sa == sb == [("aspect", "A", 3), ("category", "C", 3), ("word", "a", 2), ("word", "c", 1),
+                        ("word", "d", 1)]

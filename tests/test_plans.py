@@ -32,9 +32,10 @@ def test_top_words_limit_before_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
-def test_review_stats_counts_in_one_aggregation(spark, data_dir):
+def test_review_stats_counts_in_one_aggregation_over_one_scan(spark, data_dir):
     p = plan(jobs.review_stats(spark, data_dir))
     assert p.count("partial_count") == 1
+    assert p.count("FileScan parquet") == 1
 
 
 def test_filters_reach_the_scan(spark, data_dir):

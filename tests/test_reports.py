@@ -28,8 +28,6 @@ def check_numbered(rep, folder):
 
 def test_movie_report_rounds_half_up_and_orders_ids_as_text(spark, out_dir):
     # 20 ratings summing to 75.5 for movie 2 gives 3.775, printed 3.78.
-    values = [4.0] * 15 + [3.5] * 5
-    assert sum(values) == 77.5
     values = [4.0] * 11 + [3.5] * 9
     assert sum(values) == 75.5
     lines = [f"{u},2,{v}" for u, v in enumerate(values)] + ["1,10,5", "2,10,4.5", "1,1,1"]

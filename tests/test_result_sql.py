@@ -1,8 +1,8 @@
-"""Every query with reference SQL must return the same rows as that SQL run in DuckDB."""
+"""Every query with result SQL must return the same rows as that SQL run in DuckDB."""
 
 import pytest
 
-from frames import PLANS_DIR, diff, duckdb_rows, reference_sql
+from frames import PLANS_DIR, diff, duckdb_rows, result_sql
 from ratewise import jobs
 
 NAMES = sorted(p.stem for p in PLANS_DIR.glob("*.sql"))
@@ -10,17 +10,17 @@ NAMES = sorted(p.stem for p in PLANS_DIR.glob("*.sql"))
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_result_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     df = getattr(jobs, name)(spark, data_dir)
-    cols, expected = duckdb_rows(data_dir, reference_sql(name))
+    cols, expected = duckdb_rows(data_dir, result_sql(name))
     assert df.columns == cols
     assert diff(df.collect(), expected) == []
 
 
 @pytest.mark.parametrize("name", ["movie_rating_stats", "movie_rating_by_age", "genre_rating_stats",
                                   "review_stats", "top_words_by_category_sentiment", "clean_reviews"])
-def test_matches_reference_sql_sf001(spark, data_root, name):
+def test_matches_result_sql_sf001(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
-    cols, expected = duckdb_rows(data_dir, reference_sql(name))
+    cols, expected = duckdb_rows(data_dir, result_sql(name))
     assert diff(getattr(jobs, name)(spark, data_dir).collect(), expected) == []
