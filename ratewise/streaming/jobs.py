@@ -15,6 +15,7 @@ of keys, not by the number of lines.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,28 @@ from ratewise.sources.ratings import read_ratings, read_timed_ratings, valid_rat
 from ratewise.sources.reviews import read_reviews
 
 
-def line_stream(spark: SparkSession, in_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a streaming job picks up files.
+
+    ``available_now`` processes what has arrived and stops (a scheduled run); otherwise the job
+    keeps running and checks for files every ``processing_time``. ``max_files_per_trigger``
+    bounds the size of each micro-batch.
+    """
+
+    max_files_per_trigger: int | None = None
+    available_now: bool = True
+    processing_time: str = "10 seconds"
+
+
+DEFAULT_OPTIONS = StreamOptions()
+
+
+def line_stream(spark: SparkSession, in_dir: str, options: StreamOptions = DEFAULT_OPTIONS) -> DataFrame:
     """A stream of line-table rows from Parquet files arriving in ``in_dir``."""
     reader = spark.readStream.schema(LINE_SCHEMA).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if options.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(options.max_files_per_trigger))
     return reader.load(in_dir)
 
 
@@ -44,13 +62,15 @@ def _batch_writer(result_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _start(df: DataFrame, out_dir: str, name: str, output_mode: str,
-           writer: Callable[[DataFrame, int], None] | None = None,
-           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+def _start(df: DataFrame, out_dir: str, name: str, output_mode: str, options: StreamOptions,
+           writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     w = (df.writeStream.queryName(name).outputMode(output_mode)
          .option("checkpointLocation", f"{out_dir}/checkpoint")
          .foreachBatch(writer or _batch_writer(f"{out_dir}/result")))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
+    if options.available_now:
+        w = w.trigger(availableNow=True)
+    else:
+        w = w.trigger(processingTime=options.processing_time)
     return w.start()
 
 
@@ -63,12 +83,13 @@ def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], values: list
 
 # ---- movie rating stats ------------------------------------------------------------------------
 
-def start_movie_rating_stats(spark: SparkSession, in_dir: str, out_dir: str, **trigger) -> StreamingQuery:
+def start_movie_rating_stats(spark: SparkSession, in_dir: str, out_dir: str,
+                             options: StreamOptions = DEFAULT_OPTIONS) -> StreamingQuery:
     """Keep per-movie rating sums and counts current as rating files arrive."""
-    ratings = valid_ratings(read_ratings(line_stream(spark, in_dir, trigger.pop("max_files_per_trigger", None))))
+    ratings = valid_ratings(read_ratings(line_stream(spark, in_dir, options)))
     totals = ratings.groupBy("movie_id").agg(F.sum("rating").alias("rating_sum"),
                                              F.count("rating").alias("n_ratings"))
-    return _start(totals, out_dir, "movie_rating_stats", "update", **trigger)
+    return _start(totals, out_dir, "movie_rating_stats", "update", options)
 
 
 def movie_rating_stats_result(spark: SparkSession, out_dir: str, titles: DataFrame) -> DataFrame:
@@ -80,14 +101,15 @@ def movie_rating_stats_result(spark: SparkSession, out_dir: str, titles: DataFra
 
 # ---- aspect sentiment counts -------------------------------------------------------------------
 
-def start_aspect_sentiment_counts(spark: SparkSession, in_dir: str, out_dir: str, **trigger) -> StreamingQuery:
+def start_aspect_sentiment_counts(spark: SparkSession, in_dir: str, out_dir: str,
+                                  options: StreamOptions = DEFAULT_OPTIONS) -> StreamingQuery:
     """Keep positive and negative line counts per aspect current as review files arrive."""
-    reviews = with_labels(read_reviews(line_stream(spark, in_dir, trigger.pop("max_files_per_trigger", None))))
+    reviews = with_labels(read_reviews(line_stream(spark, in_dir, options)))
     polar = reviews.where((F.col("aspect_t") != "") & F.col("polarity").isin("positive", "negative"))
     counts = polar.groupBy(F.col("aspect_t").alias("aspect")).agg(
         F.count_if(F.col("polarity") == "positive").alias("n_positive"),
         F.count_if(F.col("polarity") == "negative").alias("n_negative"))
-    return _start(counts, out_dir, "aspect_sentiment_counts", "update", **trigger)
+    return _start(counts, out_dir, "aspect_sentiment_counts", "update", options)
 
 
 def aspect_sentiment_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -97,12 +119,12 @@ def aspect_sentiment_counts_result(spark: SparkSession, out_dir: str) -> DataFra
 # ---- word frequencies --------------------------------------------------------------------------
 
 def start_word_frequencies(spark: SparkSession, in_dir: str, stop: StopWords, out_dir: str,
-                           **trigger) -> StreamingQuery:
+                           options: StreamOptions = DEFAULT_OPTIONS) -> StreamingQuery:
     """Keep cleaned-word counts current as review files arrive (thresholds apply to the totals)."""
-    reviews = raw_tokens(read_reviews(line_stream(spark, in_dir, trigger.pop("max_files_per_trigger", None))), stop)
+    reviews = raw_tokens(read_reviews(line_stream(spark, in_dir, options)), stop)
     words = explode_kept_words(reviews, "tokens", stop, [])
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, out_dir, "word_frequencies", "update", **trigger)
+    return _start(counts, out_dir, "word_frequencies", "update", options)
 
 
 def word_frequencies_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -111,16 +133,17 @@ def word_frequencies_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- daily rating counts -----------------------------------------------------------------------
 
-def start_daily_rating_counts(spark: SparkSession, in_dir: str, out_dir: str, **trigger) -> StreamingQuery:
+def start_daily_rating_counts(spark: SparkSession, in_dir: str, out_dir: str,
+                              options: StreamOptions = DEFAULT_OPTIONS) -> StreamingQuery:
     """Keep per-day count and sum of valid ratings current; late lines count in their own day.
 
     No watermark drops anything: the state is one row per calendar day, small for any history.
     """
-    lines = line_stream(spark, in_dir, trigger.pop("max_files_per_trigger", None))
+    lines = line_stream(spark, in_dir, options)
     rated = valid_ratings(read_timed_ratings(lines)).where(F.col("day").isNotNull())
     daily = rated.groupBy("day").agg(F.count("rating").alias("n_ratings"),
                                      F.sum("rating").alias("rating_sum"))
-    return _start(daily, out_dir, "daily_rating_counts", "update", **trigger)
+    return _start(daily, out_dir, "daily_rating_counts", "update", options)
 
 
 def daily_rating_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -131,19 +154,19 @@ def daily_rating_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---- cleaning ----------------------------------------------------------------------------------
 
 def start_clean_reviews(spark: SparkSession, in_dir: str, stop: StopWords, out_dir: str,
-                        **trigger) -> StreamingQuery:
+                        options: StreamOptions = DEFAULT_OPTIONS) -> StreamingQuery:
     """Clean review lines as files arrive and append ``line_id, line`` rows.
 
     Cleaning is per line, so each micro-batch runs the batch cleaning plan and replaces its own
     ``batch_id`` folder; a replayed batch rewrites identical lines.
     """
-    lines = line_stream(spark, in_dir, trigger.pop("max_files_per_trigger", None))
+    lines = line_stream(spark, in_dir, options)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         cleaned = cleaned_review_lines(read_reviews(batch), stop)
         cleaned.write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
 
-    return _start(lines, out_dir, "clean_reviews", "append", writer=write, **trigger)
+    return _start(lines, out_dir, "clean_reviews", "append", options, writer=write)
 
 
 def clean_reviews_result(spark: SparkSession, out_dir: str) -> DataFrame:
