@@ -15,6 +15,7 @@ from ratewise.plans import ratings as R
 from ratewise.plans import reviews as V
 from ratewise.plans.inputs import Inputs
 from ratewise.session import new_output_dir
+from ratewise.sources.ratings import read_timed_ratings
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -122,6 +123,16 @@ def rating_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_value_distribution(Inputs(spark, data_dir).ratings())
 
 
+def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of the streaming daily counts: per UTC day, count and mean of valid ratings."""
+    return R.daily_rating_counts(read_timed_ratings(Inputs(spark, data_dir).lines("rating_lines")))
+
+
+def movie_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of the merged totals: per movie, sum, count and mean of valid ratings."""
+    return R.movie_rating_totals(Inputs(spark, data_dir).ratings())
+
+
 # ---- reviews -----------------------------------------------------------------------------------
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -206,3 +206,10 @@ def daily_rating_counts(timed_ratings: DataFrame) -> DataFrame:
     rated = valid_ratings(timed_ratings).where(F.col("day").isNotNull())
     return rated.groupBy("day").agg(F.count("rating").alias("n_ratings"),
                                     F.avg("rating").alias("avg_rating"))
+
+
+def movie_rating_totals(ratings: DataFrame) -> DataFrame:
+    """Per movie: sum, count and mean of valid ratings (the shape kept by incremental merges)."""
+    s = _movie_sums(ratings)
+    return s.select("movie_id", F.col("_sum").alias("rating_sum"), F.col("_n").alias("n_ratings"),
+                    (F.col("_sum") / F.col("_n")).alias("avg_rating"))
