@@ -9,6 +9,9 @@ checkpoint rather than from the raw files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,17 @@ def write_report(lines: DataFrame, out_dir: str) -> DataFrame:
     return rep
 
 
+def run_together(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent report jobs as concurrent Spark jobs and return their results by name.
+
+    Each report is a few small stages; submitting them together lets the scheduler fill idle
+    cores with tasks of the others. Any failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def tagged(reports: dict[str, DataFrame]) -> DataFrame:
     """Union of several ``seq, text`` reports with a ``report`` name column."""
     out = None
@@ -70,12 +84,12 @@ def all_rating_reports(ratings: DataFrame, movie_lines: DataFrame, users: DataFr
     movies = read_movies(catalog)
     full_titles = read_movie_titles(catalog)
     titles = catalog_first_field_titles(catalog)
-    return tagged({
-        "movie": movie_rating_report(ratings, titles, f"{out_dir}/movie", min_count),
-        "genre": genre_rating_report(ratings, movies, f"{out_dir}/genre"),
-        "gender": gender_rating_report(ratings, users, full_titles, f"{out_dir}/gender"),
-        "age": age_rating_report(ratings, users, full_titles, f"{out_dir}/age"),
-    })
+    return tagged(run_together({
+        "movie": lambda: movie_rating_report(ratings, titles, f"{out_dir}/movie", min_count),
+        "genre": lambda: genre_rating_report(ratings, movies, f"{out_dir}/genre"),
+        "gender": lambda: gender_rating_report(ratings, users, full_titles, f"{out_dir}/gender"),
+        "age": lambda: age_rating_report(ratings, users, full_titles, f"{out_dir}/age"),
+    }))
 
 
 # ---- review jobs -------------------------------------------------------------------------------
@@ -123,9 +137,9 @@ def review_reports_end_to_end(reviews: DataFrame, stop: StopWords, out_dir: str,
     clean_review_files(reviews, stop, f"{out_dir}/cleaned")
     cleaned = read_reviews(read_text_lines(spark, f"{out_dir}/cleaned"))
     none = already_cleaned(spark)
-    return tagged({
-        "stats": review_stats_report(cleaned, none, f"{out_dir}/stats", threshold),
-        "aspect": aspect_sentiment_report(cleaned, f"{out_dir}/aspect"),
-        "sentiment_words": sentiment_words_report(cleaned, none, f"{out_dir}/sentiment_words", k),
-        "category_words": category_words_report(cleaned, none, f"{out_dir}/category_words", k),
-    })
+    return tagged(run_together({
+        "stats": lambda: review_stats_report(cleaned, none, f"{out_dir}/stats", threshold),
+        "aspect": lambda: aspect_sentiment_report(cleaned, f"{out_dir}/aspect"),
+        "sentiment_words": lambda: sentiment_words_report(cleaned, none, f"{out_dir}/sentiment_words", k),
+        "category_words": lambda: category_words_report(cleaned, none, f"{out_dir}/category_words", k),
+    }))
