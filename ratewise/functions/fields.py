@@ -75,3 +75,16 @@ def is_java_double(text: Column) -> Column:
 def parse_int(text: Column) -> Column:
     """The value of a signed 32-bit decimal integer, or NULL (``25.0``, ``n/a`` and overflow fail)."""
     return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
+
+
+def movie_title(fields: Column, mode: str = "full") -> Column:
+    """A catalog line's title from its split fields.
+
+    ``full``: fields 2 to next-to-last rejoined with ``,`` (titles may contain commas).
+    ``first_field``: field 2 only, so ``Matrix, The (1999)`` gives ``Matrix``.
+    """
+    if mode == "first_field":
+        return trim_field(field(fields, 1))
+    if mode == "full":
+        return trim_field(F.array_join(F.slice(fields, 2, F.size(fields) - 2), ","))
+    raise ValueError(f"unknown title mode {mode!r}")

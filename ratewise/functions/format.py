@@ -14,7 +14,7 @@ def format_rating(col: Column) -> Column:
     return F.format_string("%.2f", col)
 
 
-def format_ranked_words(ranked: Column) -> Column:
+def format_top_words(ranked: Column) -> Column:
     """Render an array of ``struct(rank, word, n)`` as ``w(n), w(n)`` in rank order."""
     return F.array_join(
         F.transform(F.array_sort(ranked),

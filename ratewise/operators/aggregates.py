@@ -14,6 +14,11 @@ def avg_count_by(df: DataFrame, keys: Sequence[str], value: str = "rating",
     return df.groupBy(*keys).agg(F.avg(value).alias(avg_name), F.count(value).alias(count_name))
 
 
+def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "n") -> DataFrame:
+    """Grouped row count (also a term frequency when a key is a word)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
 def segment_average(segment: Column, label: str, value: Column, zero_fill: bool = True) -> Column:
     """Mean of ``value`` over rows of one segment, 0.0 when the segment has none."""
     avg = F.avg(F.when(segment == label, value))

@@ -14,6 +14,26 @@ AGE_GROUPS = ("0-18", "18-35", "35-50", "50+")
 POLARITIES = ("positive", "negative")
 
 
+def drop_short_records(df: DataFrame, n: int, fields: str = "f") -> DataFrame:
+    """Keep records whose split ``fields`` array has at least ``n`` fields."""
+    return df.where(F.size(fields) >= n)
+
+
+def drop_blank(df: DataFrame, *cols: str) -> DataFrame:
+    """Keep rows whose (already trimmed) ``cols`` are all non-empty."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & (F.col(c) != "")
+    return df.where(cond)
+
+
+def explode_genres(df: DataFrame, *keep: str, distinct: bool = False) -> DataFrame:
+    """One row per genre-list entry (``genre``) with the ``keep`` columns; repeats count twice
+    unless ``distinct``. Movies with an empty list give no row."""
+    genres = F.array_distinct("genres") if distinct else F.col("genres")
+    return df.select(*keep, F.explode(genres).alias("genre"))
+
+
 def bucket_age(age: Column, bounds: tuple[int, ...] = AGE_BOUNDS,
                labels: tuple[str, ...] = AGE_GROUPS) -> Column:
     """Upper-inclusive age group label; NULL for a NULL age."""

@@ -26,6 +26,11 @@ def attach_titles(df: DataFrame, titles: DataFrame, key: str = "movie_id") -> Da
             .drop("_title"))
 
 
+def attach_genres(df: DataFrame, movies: DataFrame, key: str = "movie_id") -> DataFrame:
+    """Inner-join the catalog's ``genres``; rows of movies absent from the catalog drop out."""
+    return df.join(movies.select(key, "genres"), key)
+
+
 def attach_demographics(ratings: DataFrame, users: DataFrame, unknown: str | None = UNKNOWN) -> DataFrame:
     """Left-join rater ``gender`` and ``age_group``; raters without a profile get ``unknown``.
 

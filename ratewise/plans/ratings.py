@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators.aggregates import avg_count_by, segment_average
-from ratewise.operators.filters import AGE_GROUPS
-from ratewise.operators.joins import attach_demographics, attach_titles
+from ratewise.operators.aggregates import avg_count_by, count_by, segment_average
+from ratewise.operators.filters import AGE_GROUPS, explode_genres, filter_by_support
+from ratewise.operators.joins import attach_demographics, attach_genres, attach_titles
 from ratewise.operators.topk import best_per_group, top_one
 from ratewise.sources.ratings import valid_ratings
 
@@ -33,8 +33,8 @@ def movie_rating_stats(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
 def rating_candidates(stats: DataFrame, min_count: int = 5) -> DataFrame:
     """Movies eligible for "best rated": enough ratings and a positive, non-NaN average."""
-    return stats.where((F.col("n_ratings") >= min_count) & (F.col("avg_rating") > 0)
-                       & ~F.isnan("avg_rating"))
+    supported = filter_by_support(stats, "n_ratings", min_count)
+    return supported.where((F.col("avg_rating") > 0) & ~F.isnan("avg_rating"))
 
 
 def top_rated_movie(stats: DataFrame, min_count: int = 5) -> DataFrame:
@@ -53,8 +53,8 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Ratings are summed per movie first, so the join and the fan-out see one row per movie.
     """
-    per_movie = _movie_sums(ratings).join(movies.select("movie_id", "genres"), "movie_id")
-    return (per_movie.select(F.explode("genres").alias("genre"), "_sum", "_n")
+    per_movie = attach_genres(_movie_sums(ratings), movies)
+    return (explode_genres(per_movie, "_sum", "_n")
             .groupBy("genre")
             .agg((F.sum("_sum") / F.sum("_n")).alias("avg_rating"), F.sum("_n").alias("n_ratings")))
 
@@ -138,8 +138,7 @@ def _genre_ratings_with_raters(ratings: DataFrame, users: DataFrame, movies: Dat
            .withColumn("g", F.when(F.col("g").isin("M", "F"), F.col("g")))
            .groupBy("movie_id", "g", "age_group")
            .agg(F.sum("rating").alias("_s"), F.count("rating").alias("_n")))
-    return (seg.join(movies.select("movie_id", "genres"), "movie_id")
-            .select(F.explode("genres").alias("genre"), "g", "age_group", "_s", "_n"))
+    return explode_genres(attach_genres(seg, movies), "g", "age_group", "_s", "_n")
 
 
 def genre_rating_by_gender(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
@@ -177,17 +176,15 @@ def movie_rating_by_gender_age(ratings: DataFrame, users: DataFrame) -> DataFram
 def top_rated_movie_per_genre(stats: DataFrame, movies: DataFrame, min_count: int = 5) -> DataFrame:
     """Per genre, the best-rated candidate movie (ties to the smallest id), title from ``movies``."""
     cands = rating_candidates(stats, min_count).select("movie_id", "avg_rating", "n_ratings")
-    per_genre = (cands.join(movies.select("movie_id", "title", "genres"), "movie_id")
-                 .select("movie_id", "title", "avg_rating", "n_ratings",
-                         F.explode(F.array_distinct("genres")).alias("genre")))
+    per_genre = explode_genres(cands.join(movies.select("movie_id", "title", "genres"), "movie_id"),
+                               "movie_id", "title", "avg_rating", "n_ratings", distinct=True)
     return best_per_group(per_genre, ["genre"], "avg_rating", "movie_id",
                           ["title", "avg_rating", "n_ratings"])
 
 
 def movie_rating_histogram(ratings: DataFrame) -> DataFrame:
     """Valid ratings per movie and rating value."""
-    return (valid_ratings(ratings).groupBy("movie_id", "rating")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return count_by(valid_ratings(ratings), ["movie_id", "rating"])
 
 
 def rating_value_distribution(ratings: DataFrame) -> DataFrame:
@@ -196,7 +193,7 @@ def rating_value_distribution(ratings: DataFrame) -> DataFrame:
     The denominator is a one-value scalar subquery over the value counts, so no row is funnelled
     through a single task and nothing is joined.
     """
-    counts = valid_ratings(ratings).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
+    counts = count_by(valid_ratings(ratings), ["rating"])
     total = counts.agg(F.sum("n")).scalar()
     return counts.select("rating", "n", (F.col("n") / total).alias("share"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.format import format_ranked_words, format_rating
+from ratewise.functions.format import format_top_words, format_rating
 from ratewise.operators.ordering import number_rows
 
 # Report wording (Vietnamese): special result, aspect, category, keyword, result, most positive,
@@ -106,7 +106,7 @@ def _ranked_lines(top: DataFrame, group: list[str], label, words_label: str) ->
         F.collect_list(F.struct("rank", "word", "n")).alias("ranked"))
     return grouped.select(
         _key(0, label).alias("sort_key"),
-        F.concat(label, F.lit("\t" + words_label), format_ranked_words(F.col("ranked"))).alias("text"))
+        F.concat(label, F.lit("\t" + words_label), format_top_words(F.col("ranked"))).alias("text"))
 
 
 def sentiment_words_report(top: DataFrame, k: int = 5) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.text import VIETNAMESE, comment_tokens, join_tokens, split_cleaned
-from ratewise.operators.aggregates import leaders
-from ratewise.operators.filters import is_polar, with_labels
+from ratewise.operators.aggregates import count_by, leaders
+from ratewise.operators.filters import (drop_blank, filter_by_support, is_polar,
+                                        keep_polar_sentiment, with_labels)
 from ratewise.operators.stopwords import (StopWords, explode_kept_words, explode_tokens,
                                           remove_stopwords)
 from ratewise.operators.topk import top_k_per_group
@@ -58,18 +59,17 @@ def review_words(reviews: DataFrame, stop: StopWords, keep: list[str]) -> DataFr
 
 def word_frequencies(reviews: DataFrame, stop: StopWords) -> DataFrame:
     """Occurrences of every cleaned word over all rows."""
-    return review_words(reviews, stop, []).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return count_by(review_words(reviews, stop, []), ["word"])
 
 
 def frequent_words(reviews: DataFrame, stop: StopWords, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Cleaned words occurring more than ``threshold`` times."""
-    return word_frequencies(reviews, stop).where(F.col("n") > threshold)
+    return filter_by_support(word_frequencies(reviews, stop), "n", threshold, strict=True)
 
 
 def _label_counts(reviews: DataFrame, label: str) -> DataFrame:
-    t = with_labels(reviews)
-    return (t.where(F.col(label + "_t") != "").groupBy(F.col(label + "_t").alias(label))
-            .agg(F.count(F.lit(1)).alias("n")))
+    t = drop_blank(with_labels(reviews), label + "_t")
+    return count_by(t, [F.col(label + "_t").alias(label)])
 
 
 def category_counts(reviews: DataFrame) -> DataFrame:
@@ -103,13 +103,13 @@ def review_stats(reviews: DataFrame, stop: StopWords, threshold: int = DEFAULT_T
     else:
         sw = stop.words.select(F.col("word").alias("_sw"))
         kept = rows.join(sw, is_word & (F.col("item") == F.col("_sw")), "left_anti")
-    counted = kept.groupBy("metric", "item").agg(F.count(F.lit(1)).alias("n"))
+    counted = count_by(kept, ["metric", "item"])
     return counted.where(~is_word | (F.col("n") > threshold))
 
 
 def aspect_sentiment_counts(reviews: DataFrame) -> DataFrame:
     """Positive and negative rows per non-empty aspect having at least one polar row."""
-    t = with_labels(reviews).where((F.col("aspect_t") != "") & is_polar("sentiment"))
+    t = keep_polar_sentiment(drop_blank(with_labels(reviews), "aspect_t"))
     return t.groupBy(F.col("aspect_t").alias("aspect")).agg(
         F.count_if(F.col("polarity") == "positive").alias("n_positive"),
         F.count_if(F.col("polarity") == "negative").alias("n_negative"))
@@ -124,8 +124,7 @@ def top_aspects(reviews: DataFrame) -> DataFrame:
 
 def category_aspect_sentiment_counts(reviews: DataFrame) -> DataFrame:
     """Positive and negative rows per (category, aspect) pair with at least one polar row."""
-    t = with_labels(reviews).where((F.col("category_t") != "") & (F.col("aspect_t") != "")
-                                   & is_polar("sentiment"))
+    t = keep_polar_sentiment(drop_blank(with_labels(reviews), "category_t", "aspect_t"))
     return t.groupBy(F.col("category_t").alias("category"), F.col("aspect_t").alias("aspect")).agg(
         F.count_if(F.col("polarity") == "positive").alias("n_positive"),
         F.count_if(F.col("polarity") == "negative").alias("n_negative"))
@@ -151,16 +150,14 @@ def top_aspects_per_category(reviews: DataFrame) -> DataFrame:
 def sentiment_label_counts(reviews: DataFrame) -> DataFrame:
     """Rows per normalized sentiment label."""
     t = with_labels(reviews)
-    return t.groupBy(F.col("polarity").alias("sentiment")).agg(F.count(F.lit(1)).alias("n"))
+    return count_by(t, [F.col("polarity").alias("sentiment")])
 
 
 def _group_words(reviews: DataFrame, stop: StopWords, group: list[str], polar: bool) -> DataFrame:
     t = with_labels(raw_tokens(reviews, stop)).withColumn("sentiment", F.upper(F.col("polarity")))
     t = t.withColumnsRenamed({"category": "_c", "aspect": "_a"}).withColumnsRenamed(
         {"category_t": "category", "aspect_t": "aspect"})
-    for g in group:
-        if g != "sentiment":
-            t = t.where(F.col(g) != "")
+    t = drop_blank(t, *[g for g in group if g != "sentiment"])
     if polar:
         t = t.where(F.col("polarity").isin("positive", "negative"))
     return explode_kept_words(t, "tokens", stop, group)
@@ -169,8 +166,7 @@ def _group_words(reviews: DataFrame, stop: StopWords, group: list[str], polar: b
 def top_words(reviews: DataFrame, stop: StopWords, group: list[str], polar: bool,
               k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` most frequent cleaned words per group, ties by word in byte order."""
-    counts = _group_words(reviews, stop, group, polar).groupBy(*group, "word").agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = count_by(_group_words(reviews, stop, group, polar), [*group, "word"])
     return top_k_per_group(counts, group, "n", "word", k).select(*group, "rank", "word", "n")
 
 
@@ -209,13 +205,13 @@ def frequent_bigrams(reviews: DataFrame, stop: StopWords, threshold: int = DEFAU
     zipped = F.when(n > 0, F.arrays_zip(F.slice("tokens", 1, n).alias("first"),
                                         F.slice("tokens", 2, n).alias("second"))).alias("pairs")
     pairs = explode_tokens(t.select(zipped), "pairs", [], "p")
-    return (pairs.groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold))
+    counts = count_by(pairs, [F.col("p.first").alias("first"), F.col("p.second").alias("second")])
+    return filter_by_support(counts, "n", threshold, strict=True)
 
 
 def review_length_stats(reviews: DataFrame, stop: StopWords) -> DataFrame:
     """Per non-empty category: rows, cleaned tokens, rows left empty and the longest row in tokens."""
-    t = with_labels(with_tokens(reviews, stop)).where(F.col("category_t") != "")
+    t = drop_blank(with_labels(with_tokens(reviews, stop)), "category_t")
     size = F.size("tokens")
     return t.groupBy(F.col("category_t").alias("category")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(size).cast("bigint").alias("n_tokens"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions.fields import split_fields
+
 LINE_SCHEMA = "line_id bigint, src string, line string"
 
 
@@ -33,6 +35,12 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 
+def read_delimited(spark: SparkSession, paths: str | list[str], sep: str) -> DataFrame:
+    """Text files as ``line_id, src, f``: each line split at every ``sep`` (no quoting), trailing
+    empty fields dropped."""
+    return read_text_lines(spark, paths).select("line_id", "src", split_fields("line", sep).alias("f"))
+
+
 def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a line table read by fewer tasks than the session has cores over all of them.
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.fields import (field, parse_int, parse_java_double, split_fields,
-                                       trim_field)
-from ratewise.operators.filters import bucket_age
+from ratewise.functions.fields import (field, movie_title, parse_int, parse_java_double,
+                                       split_fields, trim_field)
+from ratewise.operators.filters import bucket_age, drop_short_records
 
 RATING_COLUMNS = ["line_id", "src", "user_id", "movie_id", "rating"]
 
@@ -23,8 +23,7 @@ def read_ratings(rating_lines: DataFrame) -> DataFrame:
     the rating is field 3 read as a Java double literal, NULL when it is not one (header lines and
     values such as ``abc`` or ``4..5``), with no range check. Later fields are ignored.
     """
-    return (_with_fields(rating_lines, ",", "line_id", "src")
-            .where(F.size("f") >= 3)
+    return (drop_short_records(_with_fields(rating_lines, ",", "line_id", "src"), 3)
             .select("line_id", "src",
                     trim_field(field("f", 0)).alias("user_id"),
                     trim_field(field("f", 1)).alias("movie_id"),
@@ -37,8 +36,7 @@ def read_timed_ratings(rating_lines: DataFrame) -> DataFrame:
     f = F.col("f")
     secs = trim_field(field(f, 3))
     seconds = F.when(secs.rlike(r"\A[0-9]+\z"), secs.try_cast("bigint"))
-    return (_with_fields(rating_lines, ",", "line_id", "src")
-            .where(F.size(f) >= 3)
+    return (drop_short_records(_with_fields(rating_lines, ",", "line_id", "src"), 3)
             .select("line_id", "src",
                     trim_field(field(f, 0)).alias("user_id"),
                     trim_field(field(f, 1)).alias("movie_id"),
@@ -64,11 +62,10 @@ def parse_genres(genres_field: Column) -> Column:
 def movie_lines_parsed(movie_lines: DataFrame) -> DataFrame:
     """Accepted catalog lines (three fields or more), one row per line with its ``line_id``."""
     f = F.col("f")
-    return (_with_fields(movie_lines, ",", "line_id")
-            .where(F.size(f) >= 3)
+    return (drop_short_records(_with_fields(movie_lines, ",", "line_id"), 3)
             .select("line_id",
                     trim_field(field(f, 0)).alias("movie_id"),
-                    trim_field(F.array_join(F.slice(f, 2, F.size(f) - 2), ",")).alias("title"),
+                    movie_title(f, "full").alias("title"),
                     parse_genres(trim_field(F.try_element_at(f, F.lit(-1)))).alias("genres")))
 
 
@@ -96,10 +93,9 @@ def read_movie_titles(movie_lines: DataFrame) -> DataFrame:
     """``movie_id, title`` of the current catalog (same rules as :func:`read_movies`), without
     building genre lists, for jobs that only label movies."""
     f = F.col("f")
-    lines = (_with_fields(movie_lines, ",", "line_id")
-             .where(F.size(f) >= 3)
+    lines = (drop_short_records(_with_fields(movie_lines, ",", "line_id"), 3)
              .select("line_id", trim_field(field(f, 0)).alias("movie_id"),
-                     trim_field(F.array_join(F.slice(f, 2, F.size(f) - 2), ",")).alias("title")))
+                     movie_title(f, "full").alias("title")))
     return latest_by_key(lines, "movie_id", "line_id", ["title"])
 
 
@@ -109,18 +105,16 @@ def catalog_first_field_titles(movie_lines: DataFrame) -> DataFrame:
     Lines need two fields; the title is field 2 only, so a comma in a title cuts it there; the
     line with the largest ``line_id`` wins for each id.
     """
-    lines = (_with_fields(movie_lines, ",", "line_id")
-             .where(F.size("f") >= 2)
+    lines = (drop_short_records(_with_fields(movie_lines, ",", "line_id"), 2)
              .select("line_id", trim_field(field("f", 0)).alias("movie_id"),
-                     trim_field(field("f", 1)).alias("title")))
+                     movie_title(F.col("f"), "first_field").alias("title")))
     return latest_by_key(lines, "movie_id", "line_id", ["title"])
 
 
 def user_lines_parsed(user_lines: DataFrame) -> DataFrame:
     """User lines with two fields or more: ``line_id, user_id, gender, age`` (age NULL if unusable)."""
     f = F.col("f")
-    return (_with_fields(user_lines, ",", "line_id")
-            .where(F.size(f) >= 2)
+    return (drop_short_records(_with_fields(user_lines, ",", "line_id"), 2)
             .select("line_id",
                     trim_field(field(f, 0)).alias("user_id"),
                     trim_field(field(f, 1)).alias("gender"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.fields import field, split_fields, trim_field
+from ratewise.operators.filters import drop_short_records
 
 REVIEW_COLUMNS = ["line_id", "src", "review_id", "comment", "category", "aspect", "sentiment",
                   "extra"]
@@ -18,8 +19,8 @@ def read_reviews(review_lines: DataFrame) -> DataFrame:
     fields; lines with fewer than five fields are dropped. ``extra`` holds fields 6 onward.
     """
     f = F.col("f")
-    return (review_lines.select("line_id", "src", split_fields("line", ";").alias("f"))
-            .where(F.size(f) >= 5)
+    fields = review_lines.select("line_id", "src", split_fields("line", ";").alias("f"))
+    return (drop_short_records(fields, 5)
             .select("line_id", "src",
                     field(f, 0).alias("review_id"), field(f, 1).alias("comment"),
                     field(f, 2).alias("category"), field(f, 3).alias("aspect"),

@@ -66,3 +66,20 @@ def test_fast_double_check_equals_the_java_grammar(spark, texts):
     for r in rows:
         assert (r.a is None) == (r.b is None)
         assert r.a is None or r.a == r.b or (r.a != r.a and r.b != r.b)
+
+
+def test_read_delimited_keeps_carriage_returns_inside_lines(spark, tmp_path):
+    from ratewise.sources.lines import read_delimited
+
+    # Made-up rating lines: one ends in a carriage return, one in a trailing separator.
+    (tmp_path / "a.txt").write_bytes(b"1,2,3.5\r\n4,5,\n")
+    rows = sorted((r.f for r in read_delimited(spark, str(tmp_path / "a.txt"), ",").collect()), key=len)
+    assert rows == [["4", "5"], ["1", "2", "3.5\r"]]
+
+
+def test_movie_title_modes(spark):
+    from ratewise.functions.fields import movie_title
+
+    f = split_fields("s", ",")
+    assert one(spark, movie_title(f, "full"), "1, Harbor, The (1999) ,Drama") == "Harbor, The (1999)"
+    assert one(spark, movie_title(f, "first_field"), "1, Harbor, The (1999) ,Drama") == "Harbor"
