@@ -123,6 +123,11 @@ def rating_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_value_distribution(Inputs(spark, data_dir).ratings())
 
 
+def movie_rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return R.movie_rating_by_year(i.ratings(), i.movie_titles())
+
+
 def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the streaming daily counts: per UTC day, count and mean of valid ratings."""
     return R.daily_rating_counts(read_timed_ratings(Inputs(spark, data_dir).lines("rating_lines")))

@@ -210,3 +210,20 @@ def movie_rating_totals(ratings: DataFrame) -> DataFrame:
     s = _movie_sums(ratings)
     return s.select("movie_id", F.col("_sum").alias("rating_sum"), F.col("_n").alias("n_ratings"),
                     (F.col("_sum") / F.col("_n")).alias("avg_rating"))
+
+
+# A release year written at the end of a title, as in ``Harbor, The (1999)``.
+TITLE_YEAR_PATTERN = r"\(([0-9]{4})\)\s*\z"
+
+
+def movie_rating_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per release year (the ``(YYYY)`` ending a catalog title): rated movies, valid ratings and
+    their mean. Ratings are summed per movie before the catalog lookup; movies whose title has
+    no year drop out.
+    """
+    years = movies.select("movie_id", F.regexp_extract("title", TITLE_YEAR_PATTERN, 1).alias("y"))
+    years = years.where(F.col("y") != "").select("movie_id", F.col("y").cast("int").alias("year"))
+    per_movie = _movie_sums(ratings).join(years, "movie_id")
+    return per_movie.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_movies"), F.sum("_n").alias("n_ratings"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_rating"))
