@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.stopwords import StopWords, already_cleaned
+from ratewise.plans import facts as fact_tables
 from ratewise.plans import ratings as R
 from ratewise.plans import reports as P
 from ratewise.plans import reviews as V
@@ -75,20 +76,24 @@ def all_rating_reports(ratings: DataFrame, movie_lines: DataFrame, users: DataFr
                        min_count: int = 5) -> DataFrame:
     """The movie, genre, gender and age reports from one read of each input.
 
-    The typed ratings, the raw catalog lines and the rater profiles are checkpointed once; all
-    four reports derive from those copies. Each report goes to ``out_dir/<report>``.
+    The ratings are scanned once, joined once with the rater profiles and reduced to the rating
+    facts (one row per movie and rater segment), which are checkpointed; the small raw catalog is
+    checkpointed too. All four reports derive from those copies and are written concurrently,
+    each to ``out_dir/<report>``.
     """
-    ratings = ratings.checkpoint()
+    facts = fact_tables.rating_facts(ratings, users).checkpoint()
     catalog = movie_lines.select("line_id", "line").checkpoint()
-    users = users.checkpoint()
     movies = read_movies(catalog)
     full_titles = read_movie_titles(catalog)
-    titles = catalog_first_field_titles(catalog)
+    stats = fact_tables.movie_stats_from_facts(facts, catalog_first_field_titles(catalog))
     return tagged(run_together({
-        "movie": lambda: movie_rating_report(ratings, titles, f"{out_dir}/movie", min_count),
-        "genre": lambda: genre_rating_report(ratings, movies, f"{out_dir}/genre"),
-        "gender": lambda: gender_rating_report(ratings, users, full_titles, f"{out_dir}/gender"),
-        "age": lambda: age_rating_report(ratings, users, full_titles, f"{out_dir}/age"),
+        "movie": lambda: write_report(
+            P.movie_report(stats, R.top_rated_movie(stats, min_count), min_count), f"{out_dir}/movie"),
+        "genre": lambda: write_report(P.genre_report(fact_tables.genre_stats_from_facts(facts, movies)),
+                                      f"{out_dir}/genre"),
+        "gender": lambda: write_report(P.gender_report(fact_tables.gender_from_facts(facts, full_titles)),
+                                       f"{out_dir}/gender"),
+        "age": lambda: write_report(P.age_report(fact_tables.age_from_facts(facts, full_titles)), f"{out_dir}/age"),
     }))
 
 
@@ -130,16 +135,23 @@ def review_reports_end_to_end(reviews: DataFrame, stop: StopWords, out_dir: str,
                               threshold: int = 500, k: int = 5) -> DataFrame:
     """Clean once into ``out_dir/cleaned``, then build the four review reports from those lines.
 
-    The cleaned lines already lack stop words and cleaning is idempotent, so the reports read
-    them back with an empty stop-word list.
+    The cleaned lines are read back once and reduced to the review facts (row counts per
+    category, aspect and polarity; word counts per category, polarity and word), which are
+    checkpointed; the four reports derive from them and are written concurrently. The cleaned
+    lines already lack stop words and cleaning is idempotent, so they are only split into words.
     """
     spark = reviews.sparkSession
     clean_review_files(reviews, stop, f"{out_dir}/cleaned")
     cleaned = read_reviews(read_text_lines(spark, f"{out_dir}/cleaned"))
-    none = already_cleaned(spark)
+    facts = fact_tables.review_facts(cleaned, already_cleaned(spark)).checkpoint()
+    counts = fact_tables.aspect_counts_from_facts(facts)
     return tagged(run_together({
-        "stats": lambda: review_stats_report(cleaned, none, f"{out_dir}/stats", threshold),
-        "aspect": lambda: aspect_sentiment_report(cleaned, f"{out_dir}/aspect"),
-        "sentiment_words": lambda: sentiment_words_report(cleaned, none, f"{out_dir}/sentiment_words", k),
-        "category_words": lambda: category_words_report(cleaned, none, f"{out_dir}/category_words", k),
+        "stats": lambda: write_report(P.stats_report(fact_tables.review_stats_from_facts(facts, threshold), threshold),
+                                      f"{out_dir}/stats"),
+        "aspect": lambda: write_report(P.aspect_report(counts, fact_tables.top_aspects_from_counts(counts)),
+                                       f"{out_dir}/aspect"),
+        "sentiment_words": lambda: write_report(
+            P.sentiment_words_report(fact_tables.top_words_from_facts(facts, True, k), k), f"{out_dir}/sentiment_words"),
+        "category_words": lambda: write_report(
+            P.category_words_report(fact_tables.top_words_from_facts(facts, False, k), k), f"{out_dir}/category_words"),
     }))
