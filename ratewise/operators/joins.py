@@ -1,9 +1,16 @@
 """Lookups against dimension tables.
 
 Every lookup joins a fact table to a dimension that is unique on the join key, so no row is
-multiplied. No side is forced into a broadcast: the dimensions (catalog, raters) grow with the
-data, so the choice is left to adaptive execution, which broadcasts a side only after measuring
-it and otherwise splits skewed partitions of a sort-merge join.
+multiplied. No whole dimension is forced into a broadcast: the catalog and the raters grow with
+the data, so the choice is left to adaptive execution, which broadcasts a side only after
+measuring it.
+
+Fact tables with a hot key (one rater or one movie holding a large share of all ratings) are
+joined with :func:`skew_aware_join`. Adaptive skew splitting cannot help there: the dimension
+comes out of an aggregation on the join key, so the join reuses that partitioning and has no
+shuffle of its own to split. Instead the hot keys are found from a sample, their rows are
+joined against a broadcast of just their dimension rows (at most ``1 / hot_share`` rows), and
+the remaining rows take the ordinary shuffled join.
 """
 
 from __future__ import annotations
@@ -13,6 +20,34 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
+# A key is hot when it holds at least this share of a sample of the fact rows.
+HOT_SHARE = 0.01
+# Share of fact rows sampled to find hot keys (detection only: every row is joined).
+SAMPLE_FRACTION = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE,
+             sample_fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list:
+    """Keys holding at least ``hot_share`` of a sample of ``df``: at most ``1 / hot_share`` keys."""
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    hot = counts.where(F.col("_n") >= F.lit(hot_share) * total)
+    return [r[0] for r in hot.select(key).limit(int(1 / hot_share) + 1).collect()]
+
+
+def skew_aware_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                    hot_share: float = HOT_SHARE, sample_fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """``fact.join(dim, key, how)`` with the rows of hot keys joined against a broadcast of their
+    few dimension rows, so no single task receives a hot key's rows."""
+    hot = hot_keys(fact, key, hot_share, sample_fraction)
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    cold = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
+    warm = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    return cold.unionByName(warm)
+
 
 def unknown_movie_title(movie_id):
     return F.concat(F.lit("Unknown Movie ("), movie_id, F.lit(")"))
@@ -26,9 +61,14 @@ def attach_titles(df: DataFrame, titles: DataFrame, key: str = "movie_id") -> Da
             .drop("_title"))
 
 
-def attach_genres(df: DataFrame, movies: DataFrame, key: str = "movie_id") -> DataFrame:
-    """Inner-join the catalog's ``genres``; rows of movies absent from the catalog drop out."""
-    return df.join(movies.select(key, "genres"), key)
+def attach_genres(df: DataFrame, movies: DataFrame, key: str = "movie_id", per_rating: bool = False) -> DataFrame:
+    """Inner-join the catalog's ``genres``; rows of movies absent from the catalog drop out.
+
+    ``per_rating`` marks a fact table with one row per rating, where a blockbuster movie is a
+    hot key; aggregated inputs (one row per movie) need no skew handling.
+    """
+    g = movies.select(key, "genres")
+    return skew_aware_join(df, g, key, "inner") if per_rating else df.join(g, key)
 
 
 def attach_demographics(ratings: DataFrame, users: DataFrame, unknown: str | None = UNKNOWN) -> DataFrame:
@@ -38,7 +78,7 @@ def attach_demographics(ratings: DataFrame, users: DataFrame, unknown: str | Non
     """
     u = users.select("user_id", F.col("gender").alias("_g"), F.col("age_group").alias("_a"),
                      F.lit(True).alias("_known"))
-    joined = ratings.join(u, "user_id", "left")
+    joined = skew_aware_join(ratings, u, "user_id", "left")
     if unknown is None:
         return joined.withColumnsRenamed({"_g": "gender", "_a": "age_group"}).drop("_known")
     return (joined
