@@ -24,6 +24,7 @@ UNKNOWN = "Unknown"
 HOT_SHARE = 0.01
 # Share of fact rows sampled to find hot keys (detection only: every row is joined).
 SAMPLE_FRACTION = 0.01
+MIN_SAMPLED_ROWS = 5
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE,
@@ -32,7 +33,8 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE,
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
-    hot = counts.where(F.col("_n") >= F.lit(hot_share) * total)
+    # A handful of sampled rows is noise, not evidence of a hot key.
+    hot = counts.where((F.col("_n") >= F.lit(hot_share) * total) & (F.col("_n") >= MIN_SAMPLED_ROWS))
     return [r[0] for r in hot.select(key).limit(int(1 / hot_share) + 1).collect()]
 
 
