@@ -8,9 +8,9 @@ measuring it.
 Fact tables with a hot key (one rater or one movie holding a large share of all ratings) are
 joined with :func:`skew_aware_join`. Adaptive skew splitting cannot help there: the dimension
 comes out of an aggregation on the join key, so the join reuses that partitioning and has no
-shuffle of its own to split. Instead the hot keys are found from a sample, their rows are
-joined against a broadcast of just their dimension rows (at most ``1 / hot_share`` rows), and
-the remaining rows take the ordinary shuffled join.
+shuffle of its own to split. Instead the hot keys (at most ``1 / hot_share`` of them) are found
+from a sample and salted: their fact rows are spread over several join partitions and only
+their dimension rows are copied to match.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ HOT_SHARE = 0.01
 # Share of fact rows sampled to find hot keys (detection only: every row is joined).
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
+# Number of join partitions a hot key is spread over.
+SALTS = 32
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE,
@@ -39,16 +41,23 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE,
 
 
 def skew_aware_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    hot_share: float = HOT_SHARE, sample_fraction: float = SAMPLE_FRACTION) -> DataFrame:
-    """``fact.join(dim, key, how)`` with the rows of hot keys joined against a broadcast of their
-    few dimension rows, so no single task receives a hot key's rows."""
+                    hot_share: float = HOT_SHARE, sample_fraction: float = SAMPLE_FRACTION,
+                    salts: int = SALTS) -> DataFrame:
+    """``fact.join(dim, key, how)`` with every hot key spread over ``salts`` join partitions.
+
+    Rows of a hot key get a salt from a hash of the whole row (deterministic, so a retried task
+    reproduces it); the dimension row of each hot key is copied once per salt, adding at most
+    ``salts / hot_share`` rows. The fact table is joined in one pass.
+    """
     hot = hot_keys(fact, key, hot_share, sample_fraction)
     if not hot:
         return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
-    cold = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
-    warm = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    return cold.unionByName(warm)
+    salted_fact = fact.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*fact.columns), F.lit(salts))).otherwise(F.lit(0)))
+    salt_range = F.array(*[F.lit(k) for k in range(salts)])
+    salted_dim = dim.withColumn("_salt", F.explode(F.when(is_hot, salt_range).otherwise(F.array(F.lit(0)))))
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
 def unknown_movie_title(movie_id):

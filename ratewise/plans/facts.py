@@ -29,7 +29,7 @@ from ratewise.plans.reviews import DEFAULT_K, DEFAULT_THRESHOLD, raw_tokens
 def rating_facts(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """``movie_id, gender, age_group, s, n``: sum and count of valid ratings per movie and rater
     segment. Every rated movie id has at least one row, even with no valid rating (n = 0)."""
-    r = attach_demographics(ratings.select("user_id", "movie_id", "rating"), users, unknown=None)
+    r = attach_demographics(ratings.select("line_id", "user_id", "movie_id", "rating"), users, unknown=None)
     g = F.upper("gender")
     return (r.withColumn("gender", F.when(g.isin("M", "F"), g))
             .groupBy("movie_id", "gender", "age_group")

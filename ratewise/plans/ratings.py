@@ -65,7 +65,7 @@ def movie_rating_by_gender(ratings: DataFrame, users: DataFrame, movies: DataFra
     Every movie id of ``ratings`` appears, even one whose ratings are all unusable.
     """
     g = F.upper(F.col("gender"))
-    r = attach_demographics(ratings.select("user_id", "movie_id", "rating"), users, unknown=None)
+    r = attach_demographics(ratings.select("line_id", "user_id", "movie_id", "rating"), users, unknown=None)
     agg = r.groupBy("movie_id").agg(
         segment_average(g, "M", F.col("rating")).alias("male_avg"),
         segment_average(g, "F", F.col("rating")).alias("female_avg"))
@@ -75,7 +75,7 @@ def movie_rating_by_gender(ratings: DataFrame, users: DataFrame, movies: DataFra
 
 def movie_rating_by_age(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Average per rated movie in four age groups, 0.0 where a group has no rating."""
-    r = attach_demographics(ratings.select("user_id", "movie_id", "rating"), users, unknown=None)
+    r = attach_demographics(ratings.select("line_id", "user_id", "movie_id", "rating"), users, unknown=None)
     a = F.col("age_group")
     agg = r.groupBy("movie_id").agg(*[
         segment_average(a, label, F.col("rating")).alias(name)
@@ -132,8 +132,8 @@ def _genre_ratings_with_raters(ratings: DataFrame, users: DataFrame, movies: Dat
     Demographics are attached per rating, the sums are reduced per movie and segment, and only
     then does each row meet the genre list.
     """
-    r = attach_demographics(valid_ratings(ratings).select("user_id", "movie_id", "rating"), users,
-                            unknown=None)
+    r = attach_demographics(valid_ratings(ratings).select("line_id", "user_id", "movie_id", "rating"),
+                            users, unknown=None)
     seg = (r.withColumn("g", F.upper("gender"))
            .withColumn("g", F.when(F.col("g").isin("M", "F"), F.col("g")))
            .groupBy("movie_id", "g", "age_group")
@@ -165,8 +165,8 @@ def genre_rating_by_age(ratings: DataFrame, users: DataFrame, movies: DataFrame)
 
 def movie_rating_by_gender_age(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Per movie, gender (``M``/``F``) and age group: count and mean of valid ratings."""
-    r = attach_demographics(valid_ratings(ratings).select("user_id", "movie_id", "rating"), users,
-                            unknown=None)
+    r = attach_demographics(valid_ratings(ratings).select("line_id", "user_id", "movie_id", "rating"),
+                            users, unknown=None)
     r = r.withColumn("gender", F.upper("gender")).where(
         F.col("gender").isin("M", "F") & F.col("age_group").isNotNull())
     return r.groupBy("movie_id", "gender", "age_group").agg(

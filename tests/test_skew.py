@@ -51,8 +51,8 @@ def test_hot_rater_join_is_split(spark):
         df = R.ratings_with_demographics(ratings.repartition(16), users)
         rows = df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
-    # The hot rater's rows meet a broadcast of their one profile; the rest use a shuffled join.
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan
+    # The hot rater's rows are salted over several join partitions.
+    assert "SortMergeJoin" in plan and "_salt" in plan
     assert diff(rows, expected) == []
 
 
