@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewise.operators.filters import with_labels
 from ratewise.operators.joins import attach_titles
 from ratewise.operators.stopwords import StopWords, explode_kept_words
+from ratewise.plans.incremental import VersionedTable
 from ratewise.plans.pipelines import cleaned_review_lines
 from ratewise.plans.reviews import raw_tokens
 from ratewise.sources.lines import LINE_SCHEMA
@@ -56,17 +57,25 @@ def line_stream(spark: SparkSession, in_dir: str, options: StreamOptions = DEFAU
     return reader.load(in_dir)
 
 
-def _batch_writer(result_dir: str) -> Callable[[DataFrame, int], None]:
+# Every this many micro-batches the current table is written as a snapshot, so reading it takes
+# the newest snapshot plus the batches after it rather than every batch ever written.
+SNAPSHOT_EVERY = 50
+
+
+def _batch_writer(out_dir: str, keys: list[str], values: list[str]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            current = latest_rows(batch.sparkSession, out_dir, keys, values, upto=batch_id)
+            VersionedTable(batch.sparkSession, f"{out_dir}/snapshot").write(current, batch_id)
     return write
 
 
 def _start(df: DataFrame, out_dir: str, name: str, output_mode: str, options: StreamOptions,
-           writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+           writer: Callable[[DataFrame, int], None]) -> StreamingQuery:
     w = (df.writeStream.queryName(name).outputMode(output_mode)
          .option("checkpointLocation", f"{out_dir}/checkpoint")
-         .foreachBatch(writer or _batch_writer(f"{out_dir}/result")))
+         .foreachBatch(writer))
     if options.available_now:
         w = w.trigger(availableNow=True)
     else:
@@ -74,9 +83,23 @@ def _start(df: DataFrame, out_dir: str, name: str, output_mode: str, options: St
     return w.start()
 
 
-def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current result table: for each key, its row from the latest batch that updated it."""
+def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], values: list[str],
+                upto: int | None = None) -> DataFrame:
+    """The current result table: for each key, its row from the latest batch that updated it.
+
+    Starts from the newest snapshot (at or before ``upto``) and reads only later batches, which
+    partition pruning on ``batch_id`` limits to those folders.
+    """
+    snapshots = [v for v in VersionedTable(spark, f"{out_dir}/snapshot").versions()
+                 if upto is None or v < upto]
     rows = spark.read.parquet(f"{out_dir}/result")
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    if snapshots:
+        base = snapshots[-1]
+        snap = VersionedTable(spark, f"{out_dir}/snapshot").read(base)
+        rows = rows.where(F.col("batch_id") > base).unionByName(
+            snap.withColumn("batch_id", F.lit(base)), allowMissingColumns=True)
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col("_v." + v).alias(v) for v in values])
 
@@ -89,7 +112,8 @@ def start_movie_rating_stats(spark: SparkSession, in_dir: str, out_dir: str,
     ratings = valid_ratings(read_ratings(line_stream(spark, in_dir, options)))
     totals = ratings.groupBy("movie_id").agg(F.sum("rating").alias("rating_sum"),
                                              F.count("rating").alias("n_ratings"))
-    return _start(totals, out_dir, "movie_rating_stats", "update", options)
+    return _start(totals, out_dir, "movie_rating_stats", "update", options,
+                  _batch_writer(out_dir, ["movie_id"], ["rating_sum", "n_ratings"]))
 
 
 def movie_rating_stats_result(spark: SparkSession, out_dir: str, titles: DataFrame) -> DataFrame:
@@ -109,7 +133,8 @@ def start_aspect_sentiment_counts(spark: SparkSession, in_dir: str, out_dir: str
     counts = polar.groupBy(F.col("aspect_t").alias("aspect")).agg(
         F.count_if(F.col("polarity") == "positive").alias("n_positive"),
         F.count_if(F.col("polarity") == "negative").alias("n_negative"))
-    return _start(counts, out_dir, "aspect_sentiment_counts", "update", options)
+    return _start(counts, out_dir, "aspect_sentiment_counts", "update", options,
+                  _batch_writer(out_dir, ["aspect"], ["n_positive", "n_negative"]))
 
 
 def aspect_sentiment_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -124,7 +149,8 @@ def start_word_frequencies(spark: SparkSession, in_dir: str, stop: StopWords, ou
     reviews = raw_tokens(read_reviews(line_stream(spark, in_dir, options)), stop)
     words = explode_kept_words(reviews, "tokens", stop, [])
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, out_dir, "word_frequencies", "update", options)
+    return _start(counts, out_dir, "word_frequencies", "update", options,
+                  _batch_writer(out_dir, ["word"], ["n"]))
 
 
 def word_frequencies_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -143,7 +169,8 @@ def start_daily_rating_counts(spark: SparkSession, in_dir: str, out_dir: str,
     rated = valid_ratings(read_timed_ratings(lines)).where(F.col("day").isNotNull())
     daily = rated.groupBy("day").agg(F.count("rating").alias("n_ratings"),
                                      F.sum("rating").alias("rating_sum"))
-    return _start(daily, out_dir, "daily_rating_counts", "update", options)
+    return _start(daily, out_dir, "daily_rating_counts", "update", options,
+                  _batch_writer(out_dir, ["day"], ["n_ratings", "rating_sum"]))
 
 
 def daily_rating_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -166,7 +193,7 @@ def start_clean_reviews(spark: SparkSession, in_dir: str, stop: StopWords, out_d
         cleaned = cleaned_review_lines(read_reviews(batch), stop)
         cleaned.write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
 
-    return _start(lines, out_dir, "clean_reviews", "append", options, writer=write)
+    return _start(lines, out_dir, "clean_reviews", "append", options, write)
 
 
 def clean_reviews_result(spark: SparkSession, out_dir: str) -> DataFrame:
