@@ -25,105 +25,132 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 # ---- readers -----------------------------------------------------------------------------------
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rating rows; unparsable ratings are NULL."""
     return Inputs(spark, data_dir).ratings()
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current catalog: one row per movie id with its full title and genre list."""
     return Inputs(spark, data_dir).movies()
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rater profiles: one row per user id with current gender, age and age group."""
     return Inputs(spark, data_dir).users()
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed review rows, fields untrimmed, extra fields kept."""
     return Inputs(spark, data_dir).reviews()
 
 
 def read_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stop words, trimmed and lower-cased."""
     return Inputs(spark, data_dir).stopword_table()
 
 
 # ---- ratings -----------------------------------------------------------------------------------
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average and count of valid ratings per movie id, then the catalog title."""
     i = Inputs(spark, data_dir)
     return R.movie_rating_stats(i.ratings(), i.titles())
 
 
 def top_rated_movie(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    """The best-rated candidate of ``movie_rating_stats``; ties go to the smallest id. 0 or 1
+    row."""
     i = Inputs(spark, data_dir)
     return R.top_rated_movie(R.movie_rating_stats(i.ratings(), i.titles()), min_count)
 
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average and count per genre; a rating counts once per entry of its movie's genre list."""
     i = Inputs(spark, data_dir)
     return R.genre_rating_stats(i.ratings(), i.movies())
 
 
 def movie_rating_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Male and female average per rated movie, 0.0 where a gender has no rating."""
     i = Inputs(spark, data_dir)
     return R.movie_rating_by_gender(i.ratings(), i.users(), i.movie_titles())
 
 
 def movie_rating_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average per rated movie in four age groups, 0.0 where a group has no rating."""
     i = Inputs(spark, data_dir)
     return R.movie_rating_by_age(i.ratings(), i.users(), i.movie_titles())
 
 
 def ratings_with_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating row with its rater's gender and age group (``Unknown`` without a profile)."""
     i = Inputs(spark, data_dir)
     return R.ratings_with_demographics(i.ratings(), i.users())
 
 
 def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog flattened: one row per movie and genre-list entry with its 1-based position."""
     return R.movie_genres(Inputs(spark, data_dir).movies())
 
 
 def unknown_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated movie id missing from the catalog: rating lines and valid ratings naming it."""
     i = Inputs(spark, data_dir)
     return R.unknown_movie_ratings(i.ratings(), i.titles())
 
 
 def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog movies with no valid rating."""
     i = Inputs(spark, data_dir)
     return R.unrated_movies(i.ratings(), i.movie_titles())
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rater: valid ratings, their mean and the number of distinct movies rated."""
     return R.user_rating_stats(Inputs(spark, data_dir).ratings())
 
 
 def genre_rating_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: count and mean of ratings by male and by female raters (0.0 when none)."""
     i = Inputs(spark, data_dir)
     return R.genre_rating_by_gender(i.ratings(), i.users(), i.movies())
 
 
 def genre_rating_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre and rater age group: count and mean of ratings (raters without an age left
+    out)."""
     i = Inputs(spark, data_dir)
     return R.genre_rating_by_age(i.ratings(), i.users(), i.movies())
 
 
 def movie_rating_by_gender_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, gender (``M``/``F``) and age group: count and mean of valid ratings."""
     i = Inputs(spark, data_dir)
     return R.movie_rating_by_gender_age(i.ratings(), i.users())
 
 
 def top_rated_movie_per_genre(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    """Per genre, the best-rated candidate movie (ties to the smallest id), title from
+    ``movies``."""
     i = Inputs(spark, data_dir)
     return R.top_rated_movie_per_genre(R.movie_rating_stats(i.ratings(), i.titles()), i.movies(),
                                        min_count)
 
 
 def movie_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings per movie and rating value."""
     return R.movie_rating_histogram(Inputs(spark, data_dir).ratings())
 
 
 def rating_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating value's count and share of all valid ratings."""
     return R.rating_value_distribution(Inputs(spark, data_dir).ratings())
 
 
 def movie_rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release year (the ``(YYYY)`` ending a catalog title): rated movies, valid ratings and
+    their mean. Ratings are summed per movie before the catalog lookup; movies whose title has
+    no year drop out."""
     i = Inputs(spark, data_dir)
     return R.movie_rating_by_year(i.ratings(), i.movie_titles())
 
@@ -141,84 +168,104 @@ def movie_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reviews -----------------------------------------------------------------------------------
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with a normalized comment; all other fields unchanged, rows never dropped."""
     i = Inputs(spark, data_dir)
     return V.clean_reviews(i.reviews(), i.stopwords())
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every cleaned word over all rows."""
     i = Inputs(spark, data_dir)
     return V.word_frequencies(i.reviews(), i.stopwords())
 
 
 def frequent_words(spark: SparkSession, data_dir: str, threshold: int = V.DEFAULT_THRESHOLD) -> DataFrame:
+    """Cleaned words occurring more than ``threshold`` times."""
     i = Inputs(spark, data_dir)
     return V.frequent_words(i.reviews(), i.stopwords(), threshold)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per non-empty trimmed category, whatever the sentiment."""
     return V.category_counts(Inputs(spark, data_dir).reviews())
 
 
 def aspect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per non-empty trimmed aspect, whatever the sentiment."""
     return V.aspect_counts(Inputs(spark, data_dir).reviews())
 
 
 def review_stats(spark: SparkSession, data_dir: str, threshold: int = V.DEFAULT_THRESHOLD) -> DataFrame:
+    """Aspect counts, category counts and frequent words as ``metric, item, n`` from one scan."""
     i = Inputs(spark, data_dir)
     return V.review_stats(i.reviews(), i.stopwords(), threshold)
 
 
 def aspect_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative rows per non-empty aspect having at least one polar row."""
     return V.aspect_sentiment_counts(Inputs(spark, data_dir).reviews())
 
 
 def top_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most positive and the most negative aspect with their counts; always exactly one row."""
     return V.top_aspects(Inputs(spark, data_dir).reviews())
 
 
 def top_words_by_category_sentiment(spark: SparkSession, data_dir: str, k: int = V.DEFAULT_K) -> DataFrame:
+    """Top words per (category, POSITIVE/NEGATIVE)."""
     i = Inputs(spark, data_dir)
     return V.top_words_by_category_sentiment(i.reviews(), i.stopwords(), k)
 
 
 def top_words_by_category(spark: SparkSession, data_dir: str, k: int = V.DEFAULT_K) -> DataFrame:
+    """Top words per category over all sentiments."""
     i = Inputs(spark, data_dir)
     return V.top_words_by_category(i.reviews(), i.stopwords(), k)
 
 
 def top_words_by_aspect(spark: SparkSession, data_dir: str, k: int = V.DEFAULT_K) -> DataFrame:
+    """Top words per aspect over all sentiments."""
     i = Inputs(spark, data_dir)
     return V.top_words_by_aspect(i.reviews(), i.stopwords(), k)
 
 
 def top_words_by_aspect_sentiment(spark: SparkSession, data_dir: str, k: int = V.DEFAULT_K) -> DataFrame:
+    """Top words per (aspect, POSITIVE/NEGATIVE)."""
     i = Inputs(spark, data_dir)
     return V.top_words_by_aspect_sentiment(i.reviews(), i.stopwords(), k)
 
 
 def sentiment_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per normalized sentiment label."""
     return V.sentiment_label_counts(Inputs(spark, data_dir).reviews())
 
 
 def category_aspect_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative rows per (category, aspect) pair with at least one polar row."""
     return V.category_aspect_sentiment_counts(Inputs(spark, data_dir).reviews())
 
 
 def top_aspects_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the aspect with most positive rows and the one with most negative rows."""
     return V.top_aspects_per_category(Inputs(spark, data_dir).reviews())
 
 
 def word_polarity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned word: occurrences in positive rows and in negative rows."""
     i = Inputs(spark, data_dir)
     return V.word_polarity_counts(i.reviews(), i.stopwords())
 
 
 def frequent_bigrams(spark: SparkSession, data_dir: str, threshold: int = V.DEFAULT_THRESHOLD) -> DataFrame:
+    """Adjacent cleaned-word pairs (after stop-word removal) occurring more than ``threshold``
+    times."""
     i = Inputs(spark, data_dir)
     return V.frequent_bigrams(i.reviews(), i.stopwords(), threshold)
 
 
 def review_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per non-empty category: rows, cleaned tokens, rows left empty and the longest row in
+    tokens."""
     i = Inputs(spark, data_dir)
     return V.review_length_stats(i.reviews(), i.stopwords())
 
@@ -227,57 +274,69 @@ def review_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # ``out_dir`` must not exist; by default a new folder under the shared folder is used.
 
 def movie_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the per-movie average and count lines, by movie id, and the best-movie footer."""
     i = Inputs(spark, data_dir)
     return J.movie_rating_report(i.ratings(), i.titles(), _out(spark, out_dir, "movie_report"))
 
 
 def genre_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one average-and-count line per genre, by genre."""
     i = Inputs(spark, data_dir)
     return J.genre_rating_report(i.ratings(), i.movies(), _out(spark, out_dir, "genre_report"))
 
 
 def gender_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the male and female average line of every rated movie, by movie id."""
     i = Inputs(spark, data_dir)
     return J.gender_rating_report(i.ratings(), i.users(), i.movie_titles(), _out(spark, out_dir, "gender_report"))
 
 
 def age_rating_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four age-group averages of every rated movie, by movie id."""
     i = Inputs(spark, data_dir)
     return J.age_rating_report(i.ratings(), i.users(), i.movie_titles(), _out(spark, out_dir, "age_report"))
 
 
 def all_rating_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The movie, genre, gender and age reports from one read of each input."""
     i = Inputs(spark, data_dir)
     return J.all_rating_reports(i.ratings(), i.lines("movie_lines"), i.users(),
                                 _out(spark, out_dir, "rating_reports"))
 
 
 def clean_review_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write cleaned review lines into ``out_dir`` (fails if it exists); return ``line_id,
+    line``."""
     i = Inputs(spark, data_dir)
     return J.clean_review_files(i.reviews(), i.stopwords(), _out(spark, out_dir, "cleaned_reviews"))
 
 
 def review_stats_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the aspect, category and frequent-word sections, each ordered by item."""
     i = Inputs(spark, data_dir)
     return J.review_stats_report(i.reviews(), i.stopwords(), _out(spark, out_dir, "stats_report"))
 
 
 def aspect_sentiment_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write polarity counts per aspect, then the most positive and most negative aspect."""
     return J.aspect_sentiment_report(Inputs(spark, data_dir).reviews(),
                                      _out(spark, out_dir, "aspect_report"))
 
 
 def sentiment_words_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the top cleaned words of every category and polarity, ordered by label."""
     i = Inputs(spark, data_dir)
     return J.sentiment_words_report(i.reviews(), i.stopwords(), _out(spark, out_dir, "sentiment_words"))
 
 
 def category_words_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the top cleaned words of every category over all sentiments, ordered by label."""
     i = Inputs(spark, data_dir)
     return J.category_words_report(i.reviews(), i.stopwords(), _out(spark, out_dir, "category_words"))
 
 
 def review_reports_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean once into ``out_dir/cleaned``, then build the four review reports from those lines."""
     i = Inputs(spark, data_dir)
     return J.review_reports_end_to_end(i.reviews(), i.stopwords(), _out(spark, out_dir, "review_reports"))
 
@@ -299,6 +358,7 @@ def review_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def input_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input table: lines, lines too short, unusable values and exact repeats."""
     i = Inputs(spark, data_dir)
     return Q.input_line_audit(i.lines("rating_lines"), i.lines("movie_lines"), i.lines("user_lines"),
                               i.lines("review_lines"), i.lines("stopword_lines"))
@@ -307,19 +367,25 @@ def input_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- approximate statistics --------------------------------------------------------------------
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie with a valid rating."""
     return A.approx_distinct_raters_per_movie(Inputs(spark, data_dir).ratings())
 
 
 def approx_median_rating_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median of each genre's counted ratings (one per genre-list entry), exact
+    count."""
     i = Inputs(spark, data_dir)
     return A.approx_median_rating_by_genre(i.ratings(), i.movies())
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, threshold: int = V.DEFAULT_THRESHOLD) -> DataFrame:
+    """Words above the threshold with their counts."""
     i = Inputs(spark, data_dir)
     return A.approx_frequent_words(i.reviews(), i.stopwords(), threshold)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cleaned words over all rows (category ``*``) and per non-empty
+    category."""
     i = Inputs(spark, data_dir)
     return A.approx_vocabulary_size(i.reviews(), i.stopwords())

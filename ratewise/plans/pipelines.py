@@ -56,19 +56,23 @@ def tagged(reports: dict[str, DataFrame]) -> DataFrame:
 # ---- rating reports ----------------------------------------------------------------------------
 
 def movie_rating_report(ratings: DataFrame, titles: DataFrame, out_dir: str, min_count: int = 5) -> DataFrame:
+    """Write the per-movie average and count lines, by movie id, and the best-movie footer."""
     stats = R.movie_rating_stats(ratings, titles)
     return write_report(P.movie_report(stats, R.top_rated_movie(stats, min_count), min_count), out_dir)
 
 
 def genre_rating_report(ratings: DataFrame, movies: DataFrame, out_dir: str) -> DataFrame:
+    """Write one average-and-count line per genre, by genre."""
     return write_report(P.genre_report(R.genre_rating_stats(ratings, movies)), out_dir)
 
 
 def gender_rating_report(ratings: DataFrame, users: DataFrame, movies: DataFrame, out_dir: str) -> DataFrame:
+    """Write the male and female average line of every rated movie, by movie id."""
     return write_report(P.gender_report(R.movie_rating_by_gender(ratings, users, movies)), out_dir)
 
 
 def age_rating_report(ratings: DataFrame, users: DataFrame, movies: DataFrame, out_dir: str) -> DataFrame:
+    """Write the four age-group averages of every rated movie, by movie id."""
     return write_report(P.age_report(R.movie_rating_by_age(ratings, users, movies)), out_dir)
 
 
@@ -114,20 +118,24 @@ def clean_review_files(reviews: DataFrame, stop: StopWords, out_dir: str) -> Dat
 
 
 def review_stats_report(reviews: DataFrame, stop: StopWords, out_dir: str, threshold: int = 500) -> DataFrame:
+    """Write the aspect, category and frequent-word sections, each ordered by item."""
     return write_report(P.stats_report(V.review_stats(reviews, stop, threshold), threshold), out_dir)
 
 
 def aspect_sentiment_report(reviews: DataFrame, out_dir: str) -> DataFrame:
+    """Write polarity counts per aspect, then the most positive and most negative aspect."""
     return write_report(P.aspect_report(V.aspect_sentiment_counts(reviews), V.top_aspects(reviews)),
                         out_dir)
 
 
 def sentiment_words_report(reviews: DataFrame, stop: StopWords, out_dir: str, k: int = 5) -> DataFrame:
+    """Write the top cleaned words of every category and polarity, ordered by label."""
     return write_report(P.sentiment_words_report(V.top_words_by_category_sentiment(reviews, stop, k), k),
                         out_dir)
 
 
 def category_words_report(reviews: DataFrame, stop: StopWords, out_dir: str, k: int = 5) -> DataFrame:
+    """Write the top cleaned words of every category over all sentiments, ordered by label."""
     return write_report(P.category_words_report(V.top_words_by_category(reviews, stop, k), k), out_dir)
 
 
