@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.text import VIETNAMESE, comment_tokens, join_tokens, split_cleaned
-from ratewise.operators.aggregates import count_by, leaders
+from ratewise.operators.aggregates import count_by, leaders, segment_count
 from ratewise.operators.filters import (drop_blank, filter_by_support, is_polar,
                                         keep_polar_sentiment, with_labels)
 from ratewise.operators.stopwords import (StopWords, explode_kept_words, explode_tokens,
@@ -111,8 +111,8 @@ def aspect_sentiment_counts(reviews: DataFrame) -> DataFrame:
     """Positive and negative rows per non-empty aspect having at least one polar row."""
     t = keep_polar_sentiment(drop_blank(with_labels(reviews), "aspect_t"))
     return t.groupBy(F.col("aspect_t").alias("aspect")).agg(
-        F.count_if(F.col("polarity") == "positive").alias("n_positive"),
-        F.count_if(F.col("polarity") == "negative").alias("n_negative"))
+        segment_count(F.col("polarity"), "positive").alias("n_positive"),
+        segment_count(F.col("polarity"), "negative").alias("n_negative"))
 
 
 def top_aspects(reviews: DataFrame) -> DataFrame:
@@ -126,8 +126,8 @@ def category_aspect_sentiment_counts(reviews: DataFrame) -> DataFrame:
     """Positive and negative rows per (category, aspect) pair with at least one polar row."""
     t = keep_polar_sentiment(drop_blank(with_labels(reviews), "category_t", "aspect_t"))
     return t.groupBy(F.col("category_t").alias("category"), F.col("aspect_t").alias("aspect")).agg(
-        F.count_if(F.col("polarity") == "positive").alias("n_positive"),
-        F.count_if(F.col("polarity") == "negative").alias("n_negative"))
+        segment_count(F.col("polarity"), "positive").alias("n_positive"),
+        segment_count(F.col("polarity"), "negative").alias("n_negative"))
 
 
 def top_aspects_per_category(reviews: DataFrame) -> DataFrame:
@@ -194,8 +194,8 @@ def word_polarity_counts(reviews: DataFrame, stop: StopWords) -> DataFrame:
     """Per cleaned word: occurrences in positive rows and in negative rows."""
     t = with_labels(raw_tokens(reviews, stop)).where(is_polar("sentiment"))
     w = explode_kept_words(t, "tokens", stop, ["polarity"])
-    return w.groupBy("word").agg(F.count_if(F.col("polarity") == "positive").alias("n_positive"),
-                                 F.count_if(F.col("polarity") == "negative").alias("n_negative"))
+    return w.groupBy("word").agg(segment_count(F.col("polarity"), "positive").alias("n_positive"),
+                                 segment_count(F.col("polarity"), "negative").alias("n_negative"))
 
 
 def frequent_bigrams(reviews: DataFrame, stop: StopWords, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

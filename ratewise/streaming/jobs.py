@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratewise.operators.aggregates import segment_count
 from ratewise.operators.filters import with_labels
 from ratewise.operators.joins import attach_titles
 from ratewise.operators.stopwords import StopWords, explode_kept_words
@@ -131,8 +132,8 @@ def start_aspect_sentiment_counts(spark: SparkSession, in_dir: str, out_dir: str
     reviews = with_labels(read_reviews(line_stream(spark, in_dir, options)))
     polar = reviews.where((F.col("aspect_t") != "") & F.col("polarity").isin("positive", "negative"))
     counts = polar.groupBy(F.col("aspect_t").alias("aspect")).agg(
-        F.count_if(F.col("polarity") == "positive").alias("n_positive"),
-        F.count_if(F.col("polarity") == "negative").alias("n_negative"))
+        segment_count(F.col("polarity"), "positive").alias("n_positive"),
+        segment_count(F.col("polarity"), "negative").alias("n_negative"))
     return _start(counts, out_dir, "aspect_sentiment_counts", "update", options,
                   _batch_writer(out_dir, ["aspect"], ["n_positive", "n_negative"]))
 
