@@ -20,19 +20,26 @@ def spread(rows: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); component is its smallest reachable node.
 
-    In each turn a node takes the smallest label among its neighbours and then that label's own
-    label, so that labels travel twice as far each time. Every turn is checkpointed to the shared
-    folder: an executor's loss costs one turn, and the plan stays short.
+    In each turn every node points to its first neighbour in an order drawn by hash, if that comes
+    before itself, and follows the pointers on. The edges are then drawn between the nodes pointed
+    to, and those inside one node disappear. A drawn order keeps chains of pointers short, also
+    where ids rise along a path, so a few turns suffice and nearly all work is in the first.
+    Each turn is checkpointed to the shared folder: an executor's loss costs one turn at most.
     """
     shared_dir(edges.sparkSession)
-    pairs = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = pairs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")) \
-        .select("node", F.least("node", "least").alias("component")).checkpoint()
-    while True:
-        seen = pairs.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        lower = labels.join(seen, "node").select("node", F.col("component").alias("was"), F.least("component", "near").alias("now"))
-        jump = lower.select(F.col("node").alias("now"), F.col("now").alias("further"))
-        moved = lower.join(jump, "now").select("node", "was", F.least("now", "further").alias("component")).checkpoint()
-        labels = moved.select("node", "component")
-        if moved.where("component < was").isEmpty():
-            return labels
+    edges = edges.select("a", "b").distinct().checkpoint()
+    found, turn = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("label")), 0
+    while not edges.isEmpty():
+        turn += 1
+        order = lambda x: F.struct(F.xxhash64(x, F.lit(turn)).alias("h"), F.col(x).alias("id"))
+        ends = edges.select(F.explode(F.array(F.struct(order("a").alias("x"), order("b").alias("y")), F.struct(order("b").alias("x"), order("a").alias("y")))).alias("e"))
+        steps = ends.groupBy("e.x").agg(F.min("e.y").alias("y")).select(F.col("x.id").alias("node"), F.least("x", "y")["id"].alias("to")).checkpoint()
+        for _ in range(2):
+            steps = steps.join(steps.select(F.col("node").alias("to"), F.col("to").alias("further")), "to").select("node", F.col("further").alias("to"))
+        steps = steps.checkpoint()
+        moved = edges.join(steps.select(F.col("node").alias("a"), F.col("to").alias("a_to")), "a") \
+            .join(steps.select(F.col("node").alias("b"), F.col("to").alias("b_to")), "b")
+        edges = moved.where("a_to != b_to").select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct().checkpoint()
+        found = found.join(steps.select(F.col("node").alias("label"), "to"), "label", "left").select("node", F.coalesce("to", "label").alias("label")).checkpoint()
+    smallest = found.groupBy("label").agg(F.min("node").alias("component"))
+    return found.join(smallest, "label").select("node", "component")
