@@ -5,12 +5,10 @@ multiplied. No whole dimension is forced into a broadcast: the catalog and the r
 the data, so the choice is left to adaptive execution, which broadcasts a side only after
 measuring it.
 
-Fact tables with a hot key (one rater or one movie holding a large share of all ratings) are
-joined with :func:`skew_aware_join`. Adaptive skew splitting cannot help there: the dimension
-comes out of an aggregation on the join key, so the join reuses that partitioning and has no
-shuffle of its own to split. Instead the hot keys (at most ``1 / hot_share`` of them) are found
-from a sample and salted: their fact rows are spread over several join partitions and only
-their dimension rows are copied to match.
+One rater may hold a large share of all ratings. Rater profiles come out of an aggregation by rater,
+so a join would reuse that partitioning and Spark could not split the partition of a very active
+rater. :func:`attach_demographics` therefore deals the profiles out anew: the join then shuffles
+both sides itself, and adaptive execution splits the partitions that turn out too large.
 """
 
 from __future__ import annotations
@@ -20,44 +18,10 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
-# A key is hot when it holds at least this share of a sample of the fact rows.
-HOT_SHARE = 0.01
-# Share of fact rows sampled to find hot keys (detection only: every row is joined).
-SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 5
-# Number of join partitions a hot key is spread over.
-SALTS = 32
-
-
-def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE,
-             sample_fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list:
-    """Keys holding at least ``hot_share`` of a sample of ``df``: at most ``1 / hot_share`` keys."""
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    # A handful of sampled rows is noise, not evidence of a hot key.
-    hot = counts.where((F.col("_n") >= F.lit(hot_share) * total) & (F.col("_n") >= MIN_SAMPLED_ROWS))
-    return [r[0] for r in hot.select(key).limit(int(1 / hot_share) + 1).collect()]
-
-
-def skew_aware_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                    hot_share: float = HOT_SHARE, sample_fraction: float = SAMPLE_FRACTION,
-                    salts: int = SALTS) -> DataFrame:
-    """``fact.join(dim, key, how)`` with every hot key spread over ``salts`` join partitions.
-
-    Rows of a hot key get a salt from a hash of the whole row (deterministic, so a retried task
-    reproduces it); the dimension row of each hot key is copied once per salt, adding at most
-    ``salts / hot_share`` rows. The fact table is joined in one pass.
-    """
-    hot = hot_keys(fact, key, hot_share, sample_fraction)
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    salted_fact = fact.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*fact.columns), F.lit(salts))).otherwise(F.lit(0)))
-    salt_range = F.array(*[F.lit(k) for k in range(salts)])
-    salted_dim = dim.withColumn("_salt", F.explode(F.when(is_hot, salt_range).otherwise(F.array(F.lit(0)))))
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+
+def without_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt out evenly, so that a join on their key has to shuffle them itself."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def unknown_movie_title(movie_id):
@@ -72,14 +36,12 @@ def attach_titles(df: DataFrame, titles: DataFrame, key: str = "movie_id") -> Da
             .drop("_title"))
 
 
-def attach_genres(df: DataFrame, movies: DataFrame, key: str = "movie_id", per_rating: bool = False) -> DataFrame:
+def attach_genres(df: DataFrame, movies: DataFrame, key: str = "movie_id") -> DataFrame:
     """Inner-join the catalog's ``genres``; rows of movies absent from the catalog drop out.
 
-    ``per_rating`` marks a fact table with one row per rating, where a blockbuster movie is a
-    hot key; aggregated inputs (one row per movie) need no skew handling.
+    ``df`` should be aggregated per movie already: one blockbuster may hold a large share of ratings.
     """
-    g = movies.select(key, "genres")
-    return skew_aware_join(df, g, key, "inner") if per_rating else df.join(g, key)
+    return df.join(movies.select(key, "genres"), key)
 
 
 def attach_demographics(ratings: DataFrame, users: DataFrame, unknown: str | None = UNKNOWN) -> DataFrame:
@@ -89,7 +51,7 @@ def attach_demographics(ratings: DataFrame, users: DataFrame, unknown: str | Non
     """
     u = users.select("user_id", F.col("gender").alias("_g"), F.col("age_group").alias("_a"),
                      F.lit(True).alias("_known"))
-    joined = skew_aware_join(ratings, u, "user_id", "left")
+    joined = ratings.join(without_partitioning(u), "user_id", "left")
     if unknown is None:
         return joined.withColumnsRenamed({"_g": "gender", "_a": "age_group"}).drop("_known")
     return (joined

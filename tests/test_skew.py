@@ -51,19 +51,11 @@ def test_hot_rater_join_is_split(spark):
         df = R.ratings_with_demographics(ratings.repartition(16), users)
         rows = df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
-    # The hot rater's rows are salted over several join partitions.
-    assert "SortMergeJoin" in plan and "_salt" in plan
+    # Spark splits the hot rater's partition itself.
+    assert "SortMergeJoin(skew=true)" in plan
     assert diff(rows, expected) == []
 
 
-def test_hot_key_detection_is_bounded(spark):
-    from ratewise.operators.joins import hot_keys
-
-    ratings, _ = skewed_inputs(spark)
-    assert hot_keys(ratings, "user_id") == ["hot"]
-    assert len(hot_keys(ratings, "movie_id", hot_share=0.1)) <= 11
-
-
 def test_hot_rater_facts_are_unchanged(spark):
     ratings, users = skewed_inputs(spark)
     expected = facts.rating_facts(ratings, users).collect()
