@@ -346,15 +346,17 @@ def review_reports_end_to_end(spark: SparkSession, data_dir: str, out_dir: str |
 def rating_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine skipped rating lines into a Parquet folder and return them."""
     rejects = Q.rating_line_rejects(Inputs(spark, data_dir).lines("rating_lines"))
-    rejects.write.mode("errorifexists").parquet(_out(spark, out_dir, "rating_rejects"))
-    return rejects
+    out = _out(spark, out_dir, "rating_rejects")
+    rejects.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def review_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine left-out review lines into a Parquet folder and return them."""
     rejects = Q.review_line_rejects(Inputs(spark, data_dir).lines("review_lines"))
-    rejects.write.mode("errorifexists").parquet(_out(spark, out_dir, "review_rejects"))
-    return rejects
+    out = _out(spark, out_dir, "review_rejects")
+    rejects.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def input_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

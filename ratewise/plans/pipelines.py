@@ -20,6 +20,7 @@ from ratewise.plans import facts as fact_tables
 from ratewise.plans import ratings as R
 from ratewise.plans import reports as P
 from ratewise.plans import reviews as V
+from ratewise.session import shared_dir
 from ratewise.sources.lines import read_text_lines
 from ratewise.sources.ratings import catalog_first_field_titles, read_movie_titles, read_movies
 from ratewise.sources.reviews import read_reviews
@@ -85,6 +86,7 @@ def all_rating_reports(ratings: DataFrame, movie_lines: DataFrame, users: DataFr
     checkpointed too. All four reports derive from those copies and are written concurrently,
     each to ``out_dir/<report>``.
     """
+    shared_dir(ratings.sparkSession)
     facts = fact_tables.rating_facts(ratings, users).checkpoint()
     catalog = movie_lines.select("line_id", "line").checkpoint()
     movies = read_movies(catalog)
@@ -111,8 +113,12 @@ def cleaned_review_lines(reviews: DataFrame, stop: StopWords) -> DataFrame:
 
 
 def clean_review_files(reviews: DataFrame, stop: StopWords, out_dir: str) -> DataFrame:
-    """Write cleaned review lines into ``out_dir`` (fails if it exists); return ``line_id, line``."""
-    lines = cleaned_review_lines(reviews, stop)
+    """Write cleaned review lines into ``out_dir`` (fails if it exists); return ``line_id, line``.
+
+    The lines are cleaned once, into the shared folder; the files and the result come from there.
+    """
+    shared_dir(reviews.sparkSession)
+    lines = cleaned_review_lines(reviews, stop).checkpoint()
     write_text_lines(lines, out_dir, "line")
     return lines
 

@@ -8,6 +8,8 @@ can be turned into one with :func:`read_text_lines`.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +26,19 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read UTF-8 text files as a line table.
 
-    Lines end at LF only, so a carriage return inside a line stays part of it. ``src`` is the
-    file name. ``line_id`` increases along the lines of each file split, which is
-    enough for inputs whose consumers do not depend on the order of lines across files.
+    Lines end at LF only, so a carriage return inside a line stays part of it. ``src`` is the file
+    name. ``line_id`` rises along the files in the order of their names and along the lines of each
+    file, however Spark splits them, so later lines win across files too.
     """
-    return (spark.read.option("lineSep", "\n").text(paths)
-            .select(F.monotonically_increasing_id().alias("line_id"),
-                    F.col("_metadata.file_name").alias("src"),
-                    F.col("value").alias("line")))
-
+    rows = spark.read.option("lineSep", "\n").text(paths)
+    names = sorted((unquote(urlparse(f).path) for f in rows.inputFiles()), key=lambda f: (f.rpartition("/")[2], f))
+    files = spark.createDataFrame(list(enumerate(names)), "file long, path string")
+    # A line's number within its task never reaches the next split of the file, as a line has at least one byte.
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    placed = rows.select((F.col("_metadata.file_block_start") + row).alias("place"), F.col("_metadata.file_name").alias("src"),
+                         F.url_decode(F.regexp_replace(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")), "^[a-z0-9]+:(//[^/]*)?", "")).alias("path"),
+                         F.col("value").alias("line"))
+    return placed.join(files, "path").select((F.shiftleft("file", 42) + F.col("place")).alias("line_id"), "src", "line")
 
 
 def read_delimited(spark: SparkSession, paths: str | list[str], sep: str) -> DataFrame:
@@ -40,16 +46,3 @@ def read_delimited(spark: SparkSession, paths: str | list[str], sep: str) -> Dat
     empty fields dropped."""
     return read_text_lines(spark, paths).select("line_id", "src", split_fields("line", sep).alias("f"))
 
-
-def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a line table read by fewer tasks than the session has cores over all of them.
-
-    A small input stored as one unsplittable file (a single row group) is read by one task,
-    which would then do all the parsing alone. Such an input is cheap to move, so it is hash
-    partitioned on ``line_id`` (deterministic, no sort). A large input already has at least
-    as many splits as there are cores and is returned unchanged, with no shuffle added.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, "line_id")
