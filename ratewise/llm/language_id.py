@@ -97,7 +97,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train_model(rows: list[tuple[str, list[int], list[int]]], max_rejected: float = 0.002, epochs: int = 6, seed: int = 7) -> LanguageModel:
+def train_model(rows: list[tuple[str, np.ndarray, np.ndarray]], max_rejected: float = 0.002, epochs: int = 6, seed: int = 7) -> LanguageModel:
     """Fit embeddings and softmax on (label, buckets, counts) rows; every fifth row calibrates."""
     labels = sorted({r[0] for r in rows})
     if not labels:
@@ -106,7 +106,7 @@ def train_model(rows: list[tuple[str, list[int], list[int]]], max_rejected: floa
     table = rng.normal(0, 1e-3, (1 << BUCKET_BITS, WIDTH)).astype(np.float32)
     head = rng.normal(0, 1 / np.sqrt(WIDTH), (WIDTH, len(labels))).astype(np.float32)
     order = rng.permutation(len(rows))
-    data = [(labels.index(rows[i][0]), np.array(rows[i][1], np.int64), np.array(rows[i][2], np.float32)) for i in order]
+    data = [(labels.index(rows[i][0]), rows[i][1], np.asarray(rows[i][2], np.float32)) for i in order]
     data = [(y, ids, n / max(1.0, n.sum())) for y, ids, n in data]
     check, learn = (data[::5], [x for i, x in enumerate(data) if i % 5]) if len(data) >= 10 else (data, data)
     for epoch in range(epochs):
@@ -135,9 +135,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(bounds[:-1], bounds[1:]):
             clean, _ = padded(data[a:b], np.array([0, b - a]))
             total = sum(np.bincount(g, minlength=1 << BUCKET_BITS) for g in grams(clean[3:]))
-            ids.append(np.flatnonzero(total).astype(np.int32))
-            counts.append(total[ids[-1]].astype(np.int32))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))], ["label", "ids", "counts"])
+            used = np.flatnonzero(total)
+            ids.append(used.astype(np.int32).tobytes())
+            counts.append(total[used].astype(np.int32).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())], ["label", "ids", "counts"])
 
 
 def fit_language_model(labelled: DataFrame, key: str, text: str, label: str, per_language: int = 500) -> LanguageModel:
@@ -148,8 +149,9 @@ def fit_language_model(labelled: DataFrame, key: str, text: str, label: str, per
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
     rows = rows.where(F.col("text").rlike(r"\p{L}"))
     sample = sample_by_class(rows, "label", "key", per_language).select("label", "text")
-    found = sample.mapInArrow(_features, "label string, ids array<int>, counts array<int>").collect()
-    return train_model(sorted((r.label, r.ids, r.counts) for r in found))
+    found = sample.mapInArrow(_features, "label string, ids binary, counts binary").collect()
+    found.sort(key=lambda r: (r.label, r.ids, r.counts))
+    return train_model([(r.label, np.frombuffer(r.ids, np.int32), np.frombuffer(r.counts, np.int32)) for r in found])
 
 
 def language_of(model: LanguageModel, text: Column, session: SparkSession) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.buffers import hash_words, text_buffer
-from ratewise.llm.language_id import LanguageModel, fit_language_model, logits
+from ratewise.llm.language_id import LanguageModel, fit_language_model, language_of, logits
 
 WIDTHS = (1, 2, 3)
 FILTERS = 8
@@ -108,10 +108,8 @@ def train_model(rows: list[tuple[int, np.ndarray]], epochs: int = 5, seed: int =
     rng = np.random.default_rng(seed)
     size, total = BLANK + 1, FILTERS * len(WIDTHS)
     seen = np.zeros((2, size))
-    data = []
     for y, hashes in rows:
         a, b = buckets(hashes)
-        data.append((y, a, b))
         seen[y][np.unique(a)] += 1
         seen[y][np.unique(b)] += 1
     shares = [(seen[y] + 1) / (sum(r[0] == y for r in rows) + 2) for y in (0, 1)]
@@ -127,8 +125,8 @@ def train_model(rows: list[tuple[int, np.ndarray]], epochs: int = 5, seed: int =
     over = max(WIDTHS) - 1
     for epoch in range(epochs):
         rate = 0.05 * (1 - epoch / epochs)
-        for i in rng.permutation(len(data)):
-            y, a, b = data[i]
+        for i in rng.permutation(len(rows)):
+            y, (a, b) = rows[i][0], buckets(rows[i][1])
             x = np.concatenate([m.table[a] + m.table[b], np.zeros((over, DIM), np.float32)])
             if len(a):
                 r = _respond(m, x)
@@ -167,36 +165,37 @@ def best_cut(scores: np.ndarray, truth: np.ndarray) -> float:
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, bounds = hash_words(*text_buffer(batch.column(1)))
-        words = [hashes[a:b].view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words, pa.list_(pa.int64()))], ["toxic", "text", "words"])
+        hashes, bounds = hash_words(*text_buffer(batch.column(2)))
+        words = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words, pa.binary())], ["toxic", "language", "words"])
 
 
 def fit_toxicity_model(sample: DataFrame, key: str, text: str, toxic: str, language: str, min_language: int = 40) -> ToxicityModel | None:
     """Learn from a bounded sample of labelled texts, which is read whole; every fifth calibrates.
 
-    A language with fewer than ``min_language`` calibration rows uses the threshold of them all.
+    The driver gets the sample as packed word hashes, 8 bytes a word, and never its texts. A
+    language with fewer than ``min_language`` calibration rows uses the threshold of them all.
     Returns None if the sample doesn't hold both classes.
     """
     rows = sample.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"), F.col(language).alias("language"))
-    words = rows.where(F.col("toxic").isin(0, 1)).select("toxic", "text").mapInArrow(_word_rows, "toxic int, text string, words array<bigint>")
-    found = [(r.toxic, np.array(r.words, np.int64).view(np.uint64), r.text) for r in words.toLocalIterator()]
+    languages = fit_language_model(rows, "key", "text", "language", per_language=200)
+    guess = language_of(languages, F.col("text"), sample.sparkSession)["lang_pred"]
+    words = rows.where(F.col("toxic").isin(0, 1)).select("toxic", guess.alias("language"), "text").mapInArrow(_word_rows, "toxic int, language string, words binary")
+    found = [(r.toxic, np.frombuffer(r.words, np.uint64), r.language) for r in words.toLocalIterator()]
     if {r[0] for r in found} != {0, 1}:
         return None
     found.sort(key=lambda r: (r[0], len(r[1]), int(r[1].sum(dtype=np.uint64))))
     model = train_model([r[:2] for i, r in enumerate(found) if i % 5])
-    model.languages = fit_language_model(rows, "key", "text", "language", per_language=200)
+    model.languages = languages
     check = found[::5]
     words = np.concatenate([r[1] for r in check])
     bounds = np.concatenate([[0], np.cumsum([len(r[1]) for r in check])])
     scores, truth = raw_scores(model, words, bounds), np.array([r[0] for r in check])
     model.base_cut = best_cut(scores, truth)
-    if model.languages.labels:
-        guess = logits(model.languages, *text_buffer(pa.array([r[2] for r in check], pa.string()))).argmax(axis=1)
-        for k, name in enumerate(model.languages.labels):
-            own = guess == k
-            if own.sum() >= min_language and len(set(truth[own])) == 2:
-                model.cut[name] = best_cut(scores[own], truth[own])
+    for name in languages.labels:
+        own = np.array([r[2] == name for r in check])
+        if own.sum() >= min_language and len(set(truth[own])) == 2:
+            model.cut[name] = best_cut(scores[own], truth[own])
     return model
 
 
