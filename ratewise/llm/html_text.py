@@ -148,13 +148,14 @@ def _best_blocks(tags: list[str], parents: list[int], blocks: list[tuple[int, st
         if tags[at] in ("article", "main"):
             best = at
         at = parents[at]
-    kept, at = {best}, best
-    while at and tags[best] not in ("article", "main"):  # its siblings and those of its ancestors
-        for i in range(1, len(tags)):
-            if parents[i] == parents[at] and size[i] and links[i] < size[i] / 2:
-                if tags[i] in ("p", *HEADINGS) or score[i] >= score[best] / 5:
-                    kept.add(i)
+    kept, above, at = {best}, set(), best
+    while at and tags[best] not in ("article", "main"):
         at = parents[at]
+        above.add(at)
+    for i in range(1, len(tags)):  # siblings of the best element and of its ancestors
+        if parents[i] in above and size[i] and links[i] < size[i] / 2:
+            if tags[i] in ("p", *HEADINGS) or score[i] >= score[best] / 5:
+                kept.add(i)
     inside = [False] * len(tags)
     for i in range(len(tags)):  # parents come before their children
         inside[i] = i in kept or (i > 0 and inside[parents[i]])
