@@ -1,6 +1,6 @@
 """Command line: ``python -m ratewise JOB DATA_DIR [--out FOLDER] [--show N]``.
 
-Runs one job from :mod:`ratewise.jobs` over a folder of line tables. Jobs that write text
+Runs one job from :mod:`ratewise.jobs` over a folder of line tables or text files. Jobs that write text
 outputs (reports, cleaned files, quarantines) write into ``--out`` (a new folder); the result
 DataFrame is written as Parquet to ``--result`` when given, else ``--show`` rows are printed.
 """
@@ -22,7 +22,7 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ratewise", description=__doc__)
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("data_dir", help="folder holding the *_lines.parquet tables")
+    parser.add_argument("data_dir", help="folder holding the inputs as *_lines.parquet or *_lines.txt")
     parser.add_argument("--out", help="new folder for the job's text output")
     parser.add_argument("--result", help="write the result DataFrame here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --result is not given")

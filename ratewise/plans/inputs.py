@@ -1,16 +1,22 @@
 """Access to a folder of input line tables.
 
-A data folder holds one Parquet line table per input: ``rating_lines``, ``movie_lines``,
-``user_lines``, ``review_lines`` and ``stopword_lines`` (see :mod:`ratewise.sources.lines`).
+A data folder holds the inputs ``rating_lines``, ``movie_lines``, ``user_lines``, ``review_lines`` and
+``stopword_lines``, each as a Parquet line table ``<input>.parquet`` or as plain text ``<input>.txt``, a
+file or a folder of files (see :mod:`ratewise.sources.lines`). In place of ``review_lines`` and
+``stopword_lines`` it may hold ``cleaned_review_lines``, the files that the cleaning job wrote: the
+review jobs then only split the comments into words.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewise.operators.stopwords import StopWords, prepare_stopwords
+from ratewise.operators.stopwords import StopWords, already_cleaned, prepare_stopwords
+from ratewise.sources.lines import read_line_table, read_text_lines
 from ratewise.sources.ratings import (catalog_first_field_titles, read_movie_titles, read_movies,
                                       read_ratings, read_users)
 from ratewise.sources.reviews import read_reviews, read_stopwords
@@ -21,8 +27,29 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def _find(self, name: str) -> DataFrame | None:
+        for read, ending in ((read_line_table, "parquet"), (read_text_lines, "txt")):
+            try:
+                return read(self.spark, f"{self.data_dir.rstrip('/')}/{name}.{ending}")
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        return None
+
     def lines(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}.parquet")
+        found = self._find(name)
+        if found is None:
+            raise FileNotFoundError(f"{self.data_dir} holds neither {name}.parquet nor {name}.txt")
+        return found
+
+    @cached_property
+    def _cleaned_reviews(self) -> DataFrame | None:
+        """Lines of the cleaning job, if there are no raw ones."""
+        return self._find("cleaned_review_lines") if self._raw_reviews is None else None
+
+    @cached_property
+    def _raw_reviews(self) -> DataFrame | None:
+        return self._find("review_lines")
 
     def ratings(self) -> DataFrame:
         return read_ratings(self.lines("rating_lines"))
@@ -40,10 +67,13 @@ class Inputs:
         return read_users(self.lines("user_lines"))
 
     def reviews(self) -> DataFrame:
-        return read_reviews(self.lines("review_lines"))
+        found = self._raw_reviews if self._cleaned_reviews is None else self._cleaned_reviews
+        return read_reviews(self.lines("review_lines") if found is None else found)
 
     def stopword_table(self) -> DataFrame:
         return read_stopwords(self.lines("stopword_lines"))
 
     def stopwords(self) -> StopWords:
+        if self._cleaned_reviews is not None:
+            return already_cleaned(self.spark)
         return prepare_stopwords(self.stopword_table())
