@@ -36,9 +36,10 @@ def _audit(lines: DataFrame, table: str, short: Column, bad: Column) -> DataFram
 
     Repeats are counted as (copies - 1) per distinct line text; the per-text count is partially
     aggregated before its shuffle, so a text repeated millions of times costs one row per task.
+    Texts are told apart by their SHA-256 digest, so 32 bytes a line are shuffled, not the line.
     """
-    per_text = (lines.select("line", short.alias("_short"), bad.alias("_bad"))
-                .groupBy("line")
+    per_text = (lines.select(F.unhex(F.sha2("line", 256)).alias("_digest"), short.alias("_short"), bad.alias("_bad"))
+                .groupBy("_digest")
                 .agg(F.count(F.lit(1)).alias("_n"),
                      F.count_if(F.col("_short")).alias("_ns"),
                      F.count_if(~F.col("_short") & F.col("_bad")).alias("_nb")))

@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     # Remove checkpoint files of DataFrames that are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (a count for every word) lives on the executors' disks, not in their heaps.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
