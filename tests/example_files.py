@@ -1,4 +1,4 @@
-"""A small folder of text inputs whose results can be worked out by hand. All lines are made up for the tests."""
+"""A small folder of text inputs small enough to check every result by reading. All lines are made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs on plain text files: results worked out by hand from the lines in ``example_files``."""
+"""Jobs on plain text files: literal results for the few lines in ``example_files``."""
 
 import pytest
 
