@@ -24,6 +24,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir", help="folder holding the inputs as *_lines.parquet or *_lines.txt")
     parser.add_argument("--out", help="new folder for the job's text output")
+    parser.add_argument("--stopword-method", choices=["inline", "join"], default="inline",
+                        help="join: for more than 20,000 stop words, in jobs that keep words in order")
     parser.add_argument("--result", help="write the result DataFrame here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --result is not given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
@@ -31,7 +33,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     fn = getattr(jobs, args.job)
-    kwargs = {"out_dir": args.out} if args.out and "out_dir" in inspect.signature(fn).parameters else {}
+    given = {"stopword_method": args.stopword_method} | ({"out_dir": args.out} if args.out else {})
+    kwargs = {k: v for k, v in given.items() if k in inspect.signature(fn).parameters}
     df = fn(spark, args.data_dir, **kwargs)
     if args.result:
         df.write.mode("errorifexists").parquet(args.result)

@@ -2,6 +2,9 @@
 
 These are the entry points a scheduler or a notebook calls; the analyses themselves live in
 :mod:`ratewise.plans` and work on any DataFrames with the right columns.
+
+Jobs that keep the words of a comment in order take ``stopword_method``: ``inline`` for lists of up to
+20,000 stop words, ``join`` for longer ones (:class:`ratewise.operators.stopwords.StopWords`).
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from ratewise.plans import ratings as R
 from ratewise.plans import reviews as V
 from ratewise.plans.inputs import Inputs
 from ratewise.session import new_output_dir
-from ratewise.sources.ratings import read_timed_ratings
+from ratewise.sources.ratings import read_rating_times, read_timed_ratings
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -49,6 +52,11 @@ def read_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).stopword_table()
 
 
+def load_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all five inputs from text files, numbered without gaps in the order of the file names."""
+    return Inputs(spark, data_dir).text_files()
+
+
 # ---- ratings -----------------------------------------------------------------------------------
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +163,16 @@ def movie_rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.movie_rating_by_year(i.ratings(), i.movie_titles())
 
 
+def current_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rater's current rating of each movie, so that changed and re-sent ratings give one vote."""
+    return R.current_user_ratings(read_rating_times(Inputs(spark, data_dir).lines("rating_lines")))
+
+
+def rating_time_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last rating time per movie and per rater, to see how long each was active."""
+    return R.rating_time_range_stats(read_rating_times(Inputs(spark, data_dir).lines("rating_lines")))
+
+
 def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the streaming daily counts: per UTC day, count and mean of valid ratings."""
     return R.daily_rating_counts(read_timed_ratings(Inputs(spark, data_dir).lines("rating_lines")))
@@ -167,10 +185,10 @@ def movie_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- reviews -----------------------------------------------------------------------------------
 
-def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_reviews(spark: SparkSession, data_dir: str, stopword_method: str = "inline") -> DataFrame:
     """Reviews with a normalized comment; all other fields unchanged, rows never dropped."""
     i = Inputs(spark, data_dir)
-    return V.clean_reviews(i.reviews(), i.stopwords())
+    return V.clean_reviews(i.reviews(), i.stopwords(stopword_method))
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,18 +274,30 @@ def word_polarity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.word_polarity_counts(i.reviews(), i.stopwords())
 
 
-def frequent_bigrams(spark: SparkSession, data_dir: str, threshold: int = V.DEFAULT_THRESHOLD) -> DataFrame:
+def frequent_bigrams(spark: SparkSession, data_dir: str, threshold: int = V.DEFAULT_THRESHOLD, stopword_method: str = "inline") -> DataFrame:
     """Adjacent cleaned-word pairs (after stop-word removal) occurring more than ``threshold``
     times."""
     i = Inputs(spark, data_dir)
-    return V.frequent_bigrams(i.reviews(), i.stopwords(), threshold)
+    return V.frequent_bigrams(i.reviews(), i.stopwords(stopword_method), threshold)
 
 
-def review_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_length_stats(spark: SparkSession, data_dir: str, stopword_method: str = "inline") -> DataFrame:
     """Per non-empty category: rows, cleaned tokens, rows left empty and the longest row in
     tokens."""
     i = Inputs(spark, data_dir)
-    return V.review_length_stats(i.reviews(), i.stopwords())
+    return V.review_length_stats(i.reviews(), i.stopwords(stopword_method))
+
+
+def distinctive_words_by_category(spark: SparkSession, data_dir: str, threshold: int = V.DEFAULT_THRESHOLD,
+                                  k: int = V.DEFAULT_K) -> DataFrame:
+    """The frequent words that set each review category apart from the others."""
+    i = Inputs(spark, data_dir)
+    return V.distinctive_words_by_category(i.reviews(), i.stopwords(), threshold, k)
+
+
+def reviews_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per review with its comment once and all its labels, to count reviews instead of lines."""
+    return V.reviews_with_labels(Inputs(spark, data_dir).reviews())
 
 
 # ---- whole jobs with text outputs --------------------------------------------------------------
@@ -304,11 +334,11 @@ def all_rating_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
                                 _out(spark, out_dir, "rating_reports"))
 
 
-def clean_review_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_review_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, stopword_method: str = "inline") -> DataFrame:
     """Write cleaned review lines into ``out_dir`` (fails if it exists); return ``line_id,
     line``."""
     i = Inputs(spark, data_dir)
-    return J.clean_review_files(i.reviews(), i.stopwords(), _out(spark, out_dir, "cleaned_reviews"))
+    return J.clean_review_files(i.reviews(), i.stopwords(stopword_method), _out(spark, out_dir, "cleaned_reviews"))
 
 
 def review_stats_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -335,10 +365,15 @@ def category_words_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     return J.category_words_report(i.reviews(), i.stopwords(), _out(spark, out_dir, "category_words"))
 
 
-def review_reports_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def review_reports_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None, stopword_method: str = "inline") -> DataFrame:
     """Clean once into ``out_dir/cleaned``, then build the four review reports from those lines."""
     i = Inputs(spark, data_dir)
-    return J.review_reports_end_to_end(i.reviews(), i.stopwords(), _out(spark, out_dir, "review_reports"))
+    return J.review_reports_end_to_end(i.reviews(), i.stopwords(stopword_method), _out(spark, out_dir, "review_reports"))
+
+
+def reports_from_cleaned_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The four review reports from a folder that holds ``cleaned_review_lines``, without cleaning again."""
+    return J.reports_from_cleaned_reviews(Inputs(spark, data_dir).reviews(), _out(spark, out_dir, "review_reports"))
 
 
 # ---- data quality ------------------------------------------------------------------------------
@@ -366,6 +401,11 @@ def input_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                               i.lines("review_lines"), i.lines("stopword_lines"))
 
 
+def review_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review lines that arrived more than once, with the ids of all copies and whether they count."""
+    return Q.review_duplicate_lines(Inputs(spark, data_dir).lines("review_lines"))
+
+
 # ---- approximate statistics --------------------------------------------------------------------
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratewise.operators.aggregates import count_by, leaders
 from ratewise.operators.filters import AGE_GROUPS, POLARITIES, explode_genres, with_labels
 from ratewise.operators.joins import attach_demographics, attach_genres, attach_titles
-from ratewise.operators.stopwords import StopWords, explode_tokens
+from ratewise.operators.stopwords import StopWords, drop_stopwords, explode_tokens
 from ratewise.operators.topk import top_k_per_group
 from ratewise.plans.ratings import AGE_COLUMNS
 from ratewise.plans.reviews import DEFAULT_K, DEFAULT_THRESHOLD, raw_tokens
@@ -86,13 +86,7 @@ def review_facts(reviews: DataFrame, stop: StopWords) -> DataFrame:
     entries = F.concat(F.array(entry("row", F.col("aspect_t"), F.lit(None).cast("string"))),
                        F.transform("tokens", lambda w: entry("word", F.lit(""), w))).alias("entries")
     rows = explode_tokens(t.select(entries), "entries", [], "e").select("e.*")
-    is_word = F.col("kind") == "word"
-    if stop.inline is not None:
-        kept = rows.where(~is_word | stop.keep(F.col("word"))) if stop.inline else rows
-    else:
-        sw = stop.words.select(F.col("word").alias("_sw"))
-        kept = rows.join(sw, is_word & (F.col("word") == F.col("_sw")), "left_anti")
-    return count_by(kept, ["kind", "category", "aspect", "polarity", "word"])
+    return drop_stopwords(count_by(rows, ["kind", "category", "aspect", "polarity", "word"]), stop)
 
 
 def review_stats_from_facts(facts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

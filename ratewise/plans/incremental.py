@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.operators.aggregates import count_by
 from ratewise.operators.filters import bucket_age, with_labels
-from ratewise.operators.stopwords import StopWords, explode_kept_words
+from ratewise.operators.stopwords import StopWords, drop_stopwords, explode_tokens
 from ratewise.plans.reviews import DEFAULT_THRESHOLD, raw_tokens
 from ratewise.sources.ratings import (latest_by_key, movie_lines_parsed, read_ratings,
                                       user_lines_parsed, valid_ratings)
@@ -130,9 +131,9 @@ def review_file_counts(reviews: DataFrame, stop: StopWords) -> DataFrame:
         F.struct(F.lit("aspect").alias("metric"), F.col("aspect_t").alias("item")),
         F.struct(F.lit("category").alias("metric"), F.col("category_t").alias("item")))).alias("l")
     ).select("l.*").where(F.col("item") != "")
-    words = explode_kept_words(t, "tokens", stop, []).select(F.lit("word").alias("metric"),
-                                                             F.col("word").alias("item"))
-    return labels.unionByName(words).groupBy("metric", "item").agg(F.count(F.lit(1)).alias("n"))
+    counted = drop_stopwords(count_by(explode_tokens(t, "tokens", []), ["word"]), stop)
+    words = counted.select(F.lit("word").alias("metric"), F.col("word").alias("item"), "n")
+    return count_by(labels, ["metric", "item"]).unionByName(words)
 
 
 def merge_review_file(spark: SparkSession, table_path: str, file_lines: DataFrame, file_name: str,

@@ -10,27 +10,34 @@ review jobs then only split the comments into words.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratewise.operators.stopwords import StopWords, already_cleaned, prepare_stopwords
-from ratewise.sources.lines import read_line_table, read_text_lines
+from ratewise.operators.stopwords import StopWords, already_cleaned
+from ratewise.sources.lines import number_text_lines, read_line_table, read_text_lines
 from ratewise.sources.ratings import (catalog_first_field_titles, read_movie_titles, read_movies,
                                       read_ratings, read_users)
 from ratewise.sources.reviews import read_reviews, read_stopwords
 
+INPUTS = ("rating_lines", "movie_lines", "user_lines", "review_lines", "stopword_lines")
+
 
 @dataclass
 class Inputs:
     spark: SparkSession
     data_dir: str
 
-    def _find(self, name: str) -> DataFrame | None:
-        for read, ending in ((read_line_table, "parquet"), (read_text_lines, "txt")):
+    def _path(self, name: str, ending: str) -> str:
+        return f"{self.data_dir.rstrip('/')}/{name}.{ending}"
+
+    def _find(self, name: str, line_sep: str | None = None) -> DataFrame | None:
+        for read in (lambda: read_line_table(self.spark, self._path(name, "parquet")),
+                     lambda: read_text_lines(self.spark, self._path(name, "txt"), line_sep)):
             try:
-                return read(self.spark, f"{self.data_dir.rstrip('/')}/{name}.{ending}")
+                return read()
             except AnalysisException as e:
                 if e.getCondition() != "PATH_NOT_FOUND":
                     raise
@@ -42,10 +49,16 @@ class Inputs:
             raise FileNotFoundError(f"{self.data_dir} holds neither {name}.parquet nor {name}.txt")
         return found
 
+    def text_files(self) -> DataFrame:
+        """The lines of all five inputs, delivered as text files: ``table_name, line_id, src, line``."""
+        parts = [number_text_lines(self.spark, self._path(name, "txt")).select(F.lit(name).alias("table_name"), "line_id", "src", "line")
+                 for name in INPUTS]
+        return reduce(DataFrame.unionByName, parts)
+
     @cached_property
     def _cleaned_reviews(self) -> DataFrame | None:
         """Lines of the cleaning job, if there are no raw ones."""
-        return self._find("cleaned_review_lines") if self._raw_reviews is None else None
+        return self._find("cleaned_review_lines", line_sep="\n") if self._raw_reviews is None else None
 
     @cached_property
     def _raw_reviews(self) -> DataFrame | None:
@@ -73,7 +86,8 @@ class Inputs:
     def stopword_table(self) -> DataFrame:
         return read_stopwords(self.lines("stopword_lines"))
 
-    def stopwords(self) -> StopWords:
+    def stopwords(self, method: str = "inline") -> StopWords:
+        """The stop words and how to remove them from texts (see :class:`StopWords`)."""
         if self._cleaned_reviews is not None:
-            return already_cleaned(self.spark)
-        return prepare_stopwords(self.stopword_table())
+            return already_cleaned()
+        return StopWords(self.stopword_table(), method)

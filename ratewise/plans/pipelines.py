@@ -147,17 +147,22 @@ def category_words_report(reviews: DataFrame, stop: StopWords, out_dir: str, k:
 
 def review_reports_end_to_end(reviews: DataFrame, stop: StopWords, out_dir: str,
                               threshold: int = 500, k: int = 5) -> DataFrame:
-    """Clean once into ``out_dir/cleaned``, then build the four review reports from those lines.
+    """Clean once into ``out_dir/cleaned``, then build the four review reports from those lines."""
+    clean_review_files(reviews, stop, f"{out_dir}/cleaned")
+    lines = read_text_lines(reviews.sparkSession, f"{out_dir}/cleaned", line_sep="\n")
+    return reports_from_cleaned_reviews(read_reviews(lines), out_dir, threshold, k)
+
 
-    The cleaned lines are read back once and reduced to the review facts (row counts per
-    category, aspect and polarity; word counts per category, polarity and word), which are
-    checkpointed; the four reports derive from them and are written concurrently. The cleaned
-    lines already lack stop words and cleaning is idempotent, so they are only split into words.
+def reports_from_cleaned_reviews(cleaned: DataFrame, out_dir: str, threshold: int = 500, k: int = 5) -> DataFrame:
+    """The four review reports from reviews that the cleaning job wrote, each into ``out_dir/<report>``.
+
+    The reviews are read once and reduced to the review facts (row counts per category, aspect and
+    polarity; word counts per category, polarity and word), which are checkpointed; the reports
+    derive from them and are written concurrently. Comments are only split into words: whatever
+    stop-word list they were cleaned with, nothing more is removed.
     """
-    spark = reviews.sparkSession
-    clean_review_files(reviews, stop, f"{out_dir}/cleaned")
-    cleaned = read_reviews(read_text_lines(spark, f"{out_dir}/cleaned"))
-    facts = fact_tables.review_facts(cleaned, already_cleaned(spark)).checkpoint()
+    shared_dir(cleaned.sparkSession)
+    facts = fact_tables.review_facts(cleaned, already_cleaned()).checkpoint()
     counts = fact_tables.aspect_counts_from_facts(facts)
     return tagged(run_together({
         "stats": lambda: write_report(P.stats_report(fact_tables.review_stats_from_facts(facts, threshold), threshold),

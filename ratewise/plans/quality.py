@@ -72,3 +72,16 @@ def input_line_audit(rating_lines: DataFrame, movie_lines: DataFrame, user_lines
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def review_duplicate_lines(review_lines: DataFrame) -> DataFrame:
+    """Review lines that arrived more than once, with the ids of all copies.
+
+    ``counted`` tells whether the review reader keeps such a line, so that every copy counts. Repeated
+    texts are found by digest first; only their lines are then grouped by text.
+    """
+    lines = review_lines.select("line_id", "line", F.unhex(F.sha2("line", 256)).alias("_digest"))
+    repeated = lines.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    copies = lines.join(repeated, "_digest", "left_semi").groupBy("line").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.array_sort(F.collect_list("line_id")).alias("line_ids"))
+    return copies.select("line", "n_lines", "line_ids", (F.size(split_fields("line", ";")) >= 5).alias("counted"))

@@ -227,3 +227,27 @@ def movie_rating_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return per_movie.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_movies"), F.sum("_n").alias("n_ratings"),
         (F.sum("_sum") / F.sum("_n")).alias("avg_rating"))
+
+
+def current_user_ratings(ratings: DataFrame) -> DataFrame:
+    """Each rater's current rating of each movie, and how many valid ratings the pair has.
+
+    ``ratings`` come from ``read_rating_times``. The latest time wins; ratings without a time come
+    before all others, and among equals the later line wins. A pair rated many times costs one
+    partial row per task.
+    """
+    latest = F.max_by(F.struct("line_id", "rating", "rated_at"), F.struct("rated_at", "line_id")).alias("now")
+    pairs = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(latest, F.count(F.lit(1)).alias("n_ratings"))
+    return pairs.select("user_id", "movie_id", "now.line_id", "now.rating", "now.rated_at", "n_ratings")
+
+
+def rating_time_range_stats(ratings: DataFrame) -> DataFrame:
+    """First and last rating time and number of timed ratings per movie and per rater, from one scan.
+
+    ``ratings`` come from ``read_rating_times``.
+    """
+    by_movie = F.grouping("movie_id") == 0
+    spans = valid_ratings(ratings).groupingSets([["movie_id"], ["user_id"]], "movie_id", "user_id").agg(
+        F.when(by_movie, "movie").otherwise("user").alias("kind"), F.when(by_movie, F.col("movie_id")).otherwise(F.col("user_id")).alias("id"),
+        F.min("rated_at").alias("first_time"), F.max("rated_at").alias("last_time"), F.count("rated_at").alias("n_timed"))
+    return spans.select("kind", "id", "first_time", "last_time", "n_timed")

@@ -15,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions.fields import trim_field
 from ratewise.functions.text import VIETNAMESE, comment_tokens, join_tokens, split_cleaned
 from ratewise.operators.aggregates import count_by, leaders, segment_count
 from ratewise.operators.filters import (drop_blank, filter_by_support, is_polar,
                                         keep_polar_sentiment, with_labels)
-from ratewise.operators.stopwords import (StopWords, explode_kept_words, explode_tokens,
-                                          remove_stopwords)
+from ratewise.operators.stopwords import StopWords, drop_stopwords, explode_tokens, remove_stopwords
 from ratewise.operators.topk import top_k_per_group
+from ratewise.session import shared_dir
 from ratewise.sources.reviews import REVIEW_COLUMNS
 
 DEFAULT_THRESHOLD = 500
@@ -34,7 +35,7 @@ def with_tokens(reviews: DataFrame, stop: StopWords, alphabet: str = VIETNAMESE)
 
 
 def raw_tokens(reviews: DataFrame, stop: StopWords | None = None, alphabet: str = VIETNAMESE) -> DataFrame:
-    """Add ``tokens`` before stop-word removal (for counting, which removes them while exploding).
+    """Add ``tokens`` before stop-word removal (for counting, which removes them from the counts).
 
     Comments already written by the cleaning job are only split.
     """
@@ -46,20 +47,15 @@ def raw_tokens(reviews: DataFrame, stop: StopWords | None = None, alphabet: str
 def clean_reviews(reviews: DataFrame, stop: StopWords, alphabet: str = VIETNAMESE) -> DataFrame:
     """Reviews with a normalized comment; all other fields unchanged, rows never dropped.
 
-    A narrow transformation (no shuffle) when the stop-word list is small enough to inline.
+    A narrow transformation (no shuffle) with the stop-word method ``inline``.
     """
     t = with_tokens(reviews, stop, alphabet)
     return t.withColumn("comment", join_tokens(F.col("tokens"))).select(*REVIEW_COLUMNS)
 
 
-def review_words(reviews: DataFrame, stop: StopWords, keep: list[str]) -> DataFrame:
-    """One row per cleaned word occurrence with the ``keep`` columns (labels already derived)."""
-    return explode_kept_words(raw_tokens(reviews, stop), "tokens", stop, keep)
-
-
 def word_frequencies(reviews: DataFrame, stop: StopWords) -> DataFrame:
     """Occurrences of every cleaned word over all rows."""
-    return count_by(review_words(reviews, stop, []), ["word"])
+    return drop_stopwords(count_by(explode_tokens(raw_tokens(reviews, stop), "tokens", []), ["word"]), stop)
 
 
 def frequent_words(reviews: DataFrame, stop: StopWords, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -87,8 +83,7 @@ def review_stats(reviews: DataFrame, stop: StopWords, threshold: int = DEFAULT_T
 
     Each row becomes one array of ``(metric, item)`` entries (its aspect, its category and each
     of its tokens), exploded once and counted in one aggregation, so the table is read once and
-    shuffled once; stop words are dropped from the word entries and the threshold applies to
-    words only.
+    shuffled once; the threshold and the stop words apply to the counted words only.
     """
     t = with_labels(raw_tokens(reviews, stop))
     entry = lambda metric, item: F.struct(F.lit(metric).alias("metric"), item.alias("item"))
@@ -98,13 +93,8 @@ def review_stats(reviews: DataFrame, stop: StopWords, threshold: int = DEFAULT_T
                        F.transform("tokens", lambda w: entry("word", w))).alias("entries")
     rows = explode_tokens(t.select(entries), "entries", [], "e").select("e.metric", "e.item")
     is_word = F.col("metric") == "word"
-    if stop.inline is not None:
-        kept = rows.where(~is_word | stop.keep(F.col("item"))) if stop.inline else rows
-    else:
-        sw = stop.words.select(F.col("word").alias("_sw"))
-        kept = rows.join(sw, is_word & (F.col("item") == F.col("_sw")), "left_anti")
-    counted = count_by(kept, ["metric", "item"])
-    return counted.where(~is_word | (F.col("n") > threshold))
+    counted = count_by(rows, ["metric", "item"]).where(~is_word | (F.col("n") > threshold))
+    return drop_stopwords(counted.withColumn("_word", F.when(is_word, F.col("item"))), stop, "_word").drop("_word")
 
 
 def aspect_sentiment_counts(reviews: DataFrame) -> DataFrame:
@@ -153,20 +143,21 @@ def sentiment_label_counts(reviews: DataFrame) -> DataFrame:
     return count_by(t, [F.col("polarity").alias("sentiment")])
 
 
-def _group_words(reviews: DataFrame, stop: StopWords, group: list[str], polar: bool) -> DataFrame:
+def group_word_counts(reviews: DataFrame, stop: StopWords, group: list[str], polar: bool = False) -> DataFrame:
+    """Occurrences of every cleaned word per group of labels (``category``, ``aspect``, ``sentiment``)."""
     t = with_labels(raw_tokens(reviews, stop)).withColumn("sentiment", F.upper(F.col("polarity")))
     t = t.withColumnsRenamed({"category": "_c", "aspect": "_a"}).withColumnsRenamed(
         {"category_t": "category", "aspect_t": "aspect"})
     t = drop_blank(t, *[g for g in group if g != "sentiment"])
     if polar:
         t = t.where(F.col("polarity").isin("positive", "negative"))
-    return explode_kept_words(t, "tokens", stop, group)
+    return drop_stopwords(count_by(explode_tokens(t, "tokens", group), [*group, "word"]), stop)
 
 
 def top_words(reviews: DataFrame, stop: StopWords, group: list[str], polar: bool,
               k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` most frequent cleaned words per group, ties by word in byte order."""
-    counts = count_by(_group_words(reviews, stop, group, polar), [*group, "word"])
+    counts = group_word_counts(reviews, stop, group, polar)
     return top_k_per_group(counts, group, "n", "word", k).select(*group, "rank", "word", "n")
 
 
@@ -193,9 +184,10 @@ def top_words_by_aspect_sentiment(reviews: DataFrame, stop: StopWords, k: int =
 def word_polarity_counts(reviews: DataFrame, stop: StopWords) -> DataFrame:
     """Per cleaned word: occurrences in positive rows and in negative rows."""
     t = with_labels(raw_tokens(reviews, stop)).where(is_polar("sentiment"))
-    w = explode_kept_words(t, "tokens", stop, ["polarity"])
-    return w.groupBy("word").agg(segment_count(F.col("polarity"), "positive").alias("n_positive"),
-                                 segment_count(F.col("polarity"), "negative").alias("n_negative"))
+    counts = explode_tokens(t, "tokens", ["polarity"]).groupBy("word").agg(
+        segment_count(F.col("polarity"), "positive").alias("n_positive"),
+        segment_count(F.col("polarity"), "negative").alias("n_negative"))
+    return drop_stopwords(counts, stop)
 
 
 def frequent_bigrams(reviews: DataFrame, stop: StopWords, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -216,3 +208,31 @@ def review_length_stats(reviews: DataFrame, stop: StopWords) -> DataFrame:
     return t.groupBy(F.col("category_t").alias("category")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(size).cast("bigint").alias("n_tokens"),
         F.count_if(size == 0).alias("n_empty"), F.max(size).cast("bigint").alias("max_tokens"))
+
+
+def distinctive_words_by_category(reviews: DataFrame, stop: StopWords, threshold: int = DEFAULT_THRESHOLD,
+                                  k: int = DEFAULT_K) -> DataFrame:
+    """The frequent words that set each category apart from the others.
+
+    Words with more than ``threshold`` occurrences in all categories are ranked by ``lift``: the
+    word's share of the category's words, divided by its share of all words. Within a category that
+    is the order of ``n / n_total``. The word counts are checkpointed, as three totals derive from them.
+    """
+    shared_dir(reviews.sparkSession)
+    counts = group_word_counts(reviews, stop, ["category"]).checkpoint()
+    totals = filter_by_support(counts.groupBy("word").agg(F.sum("n").alias("n_total")), "n_total", threshold, strict=True)
+    sizes = counts.groupBy("category").agg(F.sum("n").alias("_size"))
+    shares = counts.join(totals, "word").withColumn("_share", F.col("n") / F.col("n_total"))
+    best = top_k_per_group(shares, ["category"], "_share", "word", k).join(sizes, "category")
+    lift = (F.col("n") / F.col("_size")) / (F.col("n_total") / counts.agg(F.sum("n")).scalar())
+    return best.select("category", "rank", "word", "n", "n_total", lift.alias("lift"))
+
+
+def reviews_with_labels(reviews: DataFrame) -> DataFrame:
+    """One row per review: its latest comment, its number of lines and its distinct labels in order.
+
+    A label is a triple of trimmed category, aspect and lower-cased sentiment; empty parts stay.
+    """
+    label = F.struct(F.col("category_t").alias("category"), F.col("aspect_t").alias("aspect"), F.col("polarity").alias("sentiment"))
+    return with_labels(reviews).groupBy(trim_field("review_id").alias("review_id")).agg(
+        F.max_by("comment", "line_id").alias("comment"), F.count(F.lit(1)).alias("n_lines"), F.array_sort(F.collect_set(label)).alias("labels"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.fields import split_fields
+from ratewise.session import shared_dir
 
 LINE_SCHEMA = "line_id bigint, src string, line string"
 
@@ -23,26 +24,48 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def _placed_lines(spark: SparkSession, paths: str | list[str], line_sep: str | None) -> DataFrame:
+    """``file, block, row, src, line`` of text files, files numbered in the order of their names.
+
+    ``block`` is where the line's split of the file starts; ``row`` rises along the split.
+    """
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    rows = reader.text(paths)
+    names = sorted((unquote(urlparse(f).path) for f in rows.inputFiles()), key=lambda f: (f.rpartition("/")[2].encode(), f))
+    files = spark.createDataFrame(list(enumerate(names)), "file long, path string")
+    path = F.url_decode(F.regexp_replace(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")), "^[a-z0-9]+:(//[^/]*)?", ""))
+    placed = rows.select(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("row"),
+                         F.col("_metadata.file_name").alias("src"), path.alias("path"), F.col("value").alias("line"))
+    return placed.join(files, "path").drop("path")
+
+
+def read_text_lines(spark: SparkSession, paths: str | list[str], line_sep: str | None = None) -> DataFrame:
     """Read UTF-8 text files as a line table.
 
-    Lines end at LF only, so a carriage return inside a line stays part of it. ``src`` is the file
+    LF, CR LF and a lone CR end a line, or only ``line_sep`` if it is given: the files that this
+    package writes end their lines with LF and may hold other breaks inside. ``src`` is the file
     name. ``line_id`` rises along the files in the order of their names and along the lines of each
     file, however Spark splits them, so later lines win across files too.
     """
-    rows = spark.read.option("lineSep", "\n").text(paths)
-    names = sorted((unquote(urlparse(f).path) for f in rows.inputFiles()), key=lambda f: (f.rpartition("/")[2], f))
-    files = spark.createDataFrame(list(enumerate(names)), "file long, path string")
     # A line's number within its task never reaches the next split of the file, as a line has at least one byte.
-    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    placed = rows.select((F.col("_metadata.file_block_start") + row).alias("place"), F.col("_metadata.file_name").alias("src"),
-                         F.url_decode(F.regexp_replace(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")), "^[a-z0-9]+:(//[^/]*)?", "")).alias("path"),
-                         F.col("value").alias("line"))
-    return placed.join(files, "path").select((F.shiftleft("file", 42) + F.col("place")).alias("line_id"), "src", "line")
+    return _placed_lines(spark, paths, line_sep).select((F.shiftleft("file", 42) + F.col("block") + F.col("row")).alias("line_id"), "src", "line")
+
+
+def number_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """:func:`read_text_lines` with ``line_id`` counted from 1 without gaps.
+
+    The lines are checkpointed and counted per split of a file; each split then starts after the
+    lines of those before it. Only one row per split meets in one task.
+    """
+    shared_dir(spark)
+    lines = _placed_lines(spark, paths, None).checkpoint()
+    splits = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
+    before = F.sum("n").over(Window.orderBy("file", "block")) - F.col("n")
+    starts = splits.select("file", "block", (before - F.col("first") + 1).alias("start"))
+    return lines.join(starts, ["file", "block"]).select((F.col("start") + F.col("row")).alias("line_id"), "src", "line")
 
 
 def read_delimited(spark: SparkSession, paths: str | list[str], sep: str) -> DataFrame:
     """Text files as ``line_id, src, f``: each line split at every ``sep`` (no quoting), trailing
     empty fields dropped."""
     return read_text_lines(spark, paths).select("line_id", "src", split_fields("line", sep).alias("f"))
-

@@ -44,6 +44,22 @@ def read_timed_ratings(rating_lines: DataFrame) -> DataFrame:
                     F.date_from_unix_date(F.floor(seconds / 86400).try_cast("int")).alias("day")))
 
 
+def read_rating_times(rating_lines: DataFrame) -> DataFrame:
+    """``read_ratings`` rows plus ``rated_at``, the rating time in Unix seconds.
+
+    Only lines of exactly four fields have a time: in a longer line a decimal comma has shifted the
+    fields. A fourth field that isn't ASCII digits, or is too large for 64 bits, is no time (NULL).
+    """
+    seconds = trim_field(field("f", 3))
+    rated_at = F.when((F.size("f") == 4) & seconds.rlike(r"\A[0-9]+\z"), seconds.try_cast("bigint"))
+    return (drop_short_records(_with_fields(rating_lines, ",", "line_id", "src"), 3)
+            .select("line_id", "src",
+                    trim_field(field("f", 0)).alias("user_id"),
+                    trim_field(field("f", 1)).alias("movie_id"),
+                    parse_java_double(trim_field(field("f", 2))).alias("rating"),
+                    rated_at.alias("rated_at")))
+
+
 def valid_ratings(ratings: DataFrame) -> DataFrame:
     """Rating rows whose rating parsed."""
     return ratings.where(F.col("rating").isNotNull())

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewise.operators.aggregates import segment_count
 from ratewise.operators.filters import with_labels
 from ratewise.operators.joins import attach_titles
-from ratewise.operators.stopwords import StopWords, explode_kept_words
+from ratewise.operators.stopwords import StopWords, drop_stopwords, explode_tokens
 from ratewise.plans.incremental import VersionedTable
 from ratewise.plans.pipelines import cleaned_review_lines
 from ratewise.plans.reviews import raw_tokens
@@ -148,10 +148,10 @@ def start_word_frequencies(spark: SparkSession, in_dir: str, stop: StopWords, ou
                            options: StreamOptions = DEFAULT_OPTIONS) -> StreamingQuery:
     """Keep cleaned-word counts current as review files arrive (thresholds apply to the totals)."""
     reviews = raw_tokens(read_reviews(line_stream(spark, in_dir, options)), stop)
-    words = explode_kept_words(reviews, "tokens", stop, [])
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = explode_tokens(reviews, "tokens", []).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    write = _batch_writer(out_dir, ["word"], ["n"])
     return _start(counts, out_dir, "word_frequencies", "update", options,
-                  _batch_writer(out_dir, ["word"], ["n"]))
+                  lambda batch, batch_id: write(drop_stopwords(batch, stop), batch_id))
 
 
 def word_frequencies_result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -63,8 +63,8 @@ def test_vocabulary_size_within_five_percent(spark, data_dir):
     assert abs(est["*"] - words) <= 0.05 * words
     from ratewise.plans.reviews import raw_tokens
     from ratewise.operators.filters import with_labels
-    from ratewise.operators.stopwords import explode_kept_words
-    per_cat = (explode_kept_words(with_labels(raw_tokens(i.reviews())), "tokens", i.stopwords(), ["category_t"])
+    from ratewise.operators.stopwords import drop_stopwords, explode_tokens
+    per_cat = (drop_stopwords(explode_tokens(with_labels(raw_tokens(i.reviews())), "tokens", ["category_t"]), i.stopwords())
                .where(F.col("category_t") != "").groupBy("category_t")
                .agg(F.countDistinct("word").alias("n")).collect())
     assert len(est) == len(per_cat) + 1

@@ -1,9 +1,11 @@
 """Hand-written inputs for the parsing and semantic rules. All rows are made up for the tests."""
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lines import line_table
-from ratewise.operators.stopwords import prepare_stopwords
+from ratewise.operators.stopwords import StopWords
 from ratewise.plans import ratings as R
 from ratewise.plans import reviews as V
 from ratewise.sources.ratings import (catalog_first_field_titles, read_movies, read_ratings,
@@ -12,7 +14,7 @@ from ratewise.sources.reviews import read_reviews, read_stopwords
 
 
 def stop(spark, words):
-    return prepare_stopwords(read_stopwords(line_table(spark, words)))
+    return StopWords(read_stopwords(line_table(spark, words)))
 
 
 def test_review_with_trailing_empty_field_is_dropped(spark):
@@ -111,11 +113,20 @@ def test_top_k_ties_by_word_and_short_groups(spark):
                    ("Y", 1, "yy"), ("Y", 2, "zz")]
 
 
-def test_large_stopword_lists_use_the_join_strategy(spark):
+def test_a_stopword_list_too_long_for_the_inline_method_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("ratewise.operators.stopwords.MAX_INLINE_STOPWORDS", 1)
+    r = read_reviews(line_table(spark, ["1;a b c;C;A;positive"]))
+    words = read_stopwords(line_table(spark, ["b", "x"]))
+    with pytest.raises(ValueError, match="join"):
+        V.clean_reviews(r, StopWords(words))
+    assert V.clean_reviews(r, StopWords(words, method="join")).first().comment == "a c"
+    assert V.word_frequencies(r, StopWords(words)).count() == 2  # counts take lists of any length
+
+
+def test_both_stopword_methods_agree(spark):
     r = read_reviews(line_table(spark, ["1;a b a c d;C;A;positive", "2;b b;C;A;positive", "3;x;C;A;positive"]))
-    small = prepare_stopwords(read_stopwords(line_table(spark, ["b", "x"])))
-    large = prepare_stopwords(read_stopwords(line_table(spark, ["b", "x"])), max_inline=1)
-    assert small.inline is not None and large.inline is None
+    small = StopWords(read_stopwords(line_table(spark, ["b", "x"])))
+    large = StopWords(read_stopwords(line_table(spark, ["b", "x"])), method="join")
     a = {x.line_id: x.comment for x in V.clean_reviews(r, small).collect()}
     b = {x.line_id: x.comment for x in V.clean_reviews(r, large).collect()}
     assert a == b == {1: "a a c d", 2: "", 3: ""}

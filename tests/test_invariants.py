@@ -1,7 +1,7 @@
 """Results that must not depend on partitioning, and idempotent cleaning."""
 
 from frames import diff
-from ratewise.operators.stopwords import prepare_stopwords
+from ratewise.operators.stopwords import StopWords
 from ratewise.plans import ratings as R
 from ratewise.plans import reviews as V
 from ratewise.plans.inputs import Inputs
@@ -40,5 +40,5 @@ def test_stopword_strategies_agree_on_real_tables(spark, data_root):
     i = Inputs(spark, f"{data_root}/odd")
     reviews = i.reviews()
     words = read_stopwords(i.lines("stopword_lines"))
-    small, large = prepare_stopwords(words), prepare_stopwords(words, max_inline=2)
+    small, large = StopWords(words), StopWords(words, method="join")
     assert diff(V.clean_reviews(reviews, small).collect(), V.clean_reviews(reviews, large).collect()) == []

@@ -5,7 +5,7 @@ import glob
 import pytest
 
 from lines import line_table
-from ratewise.operators.stopwords import prepare_stopwords
+from ratewise.operators.stopwords import StopWords
 from ratewise.plans import pipelines as J
 from ratewise.sources.ratings import catalog_first_field_titles, read_movies, read_ratings
 from ratewise.sources.reviews import read_reviews, read_stopwords
@@ -61,7 +61,7 @@ def test_aspect_report_tail_on_empty_input(spark, out_dir):
 def test_word_reports_order_by_label(spark, tmp_path):
     lines = ["1;bb aa aa;ROOM;A;positive", "2;cc;ROOMS;A;negative", "3;dd;ROOMS;A;neutral"]
     reviews = read_reviews(line_table(spark, lines))
-    stop = prepare_stopwords(read_stopwords(line_table(spark, ["zz"])))
+    stop = StopWords(read_stopwords(line_table(spark, ["zz"])))
     cat = check_numbered(J.category_words_report(reviews, stop, str(tmp_path / "c")), str(tmp_path / "c"))
     assert cat == ["[Phân loại: ROOMS]\t-> 5 từ liên quan nhất: cc(1), dd(1)",
                    "[Phân loại: ROOM]\t-> 5 từ liên quan nhất: aa(2), bb(1)"]
@@ -73,7 +73,7 @@ def test_word_reports_order_by_label(spark, tmp_path):
 def test_stats_report_sections(spark, out_dir):
     lines = ["1;" + " ".join(["ăn"] * 501 + ["vừa"] * 502) + ";CAT;ASP;positive", "2;x;CAT;ASP2;x"]
     reviews = read_reviews(line_table(spark, lines))
-    stop = prepare_stopwords(read_stopwords(line_table(spark, ["zz"])))
+    stop = StopWords(read_stopwords(line_table(spark, ["zz"])))
     text = check_numbered(J.review_stats_report(reviews, stop, out_dir), out_dir)
     assert text == ["[Khía cạnh] ASP\t1", "[Khía cạnh] ASP2\t1", "[Phân loại] CAT\t2",
                     "[Từ khóa > 500 lần] vừa\t502", "[Từ khóa > 500 lần] ăn\t501"]
@@ -82,7 +82,7 @@ def test_stats_report_sections(spark, out_dir):
 def test_cleaned_lines_read_back_to_the_same_fields(spark, tmp_path):
     lines = ["1;Phòng đẹp!;CAT;ASP;positive;;extra", "2;x;C;A; NEGATIVE \r", "3;ok;C;A;neutral;e1"]
     reviews = read_reviews(line_table(spark, lines))
-    stop = prepare_stopwords(read_stopwords(line_table(spark, ["zz"])))
+    stop = StopWords(read_stopwords(line_table(spark, ["zz"])))
     folder = str(tmp_path / "clean")
     J.clean_review_files(reviews, stop, folder)
     from ratewise.plans.reviews import clean_reviews

@@ -49,12 +49,11 @@ def test_word_stream_matches_batch(spark, data_root, tmp_path, every_two_batches
 
 
 def test_word_stream_with_a_joined_stopword_list(spark, data_root, tmp_path):
-    from ratewise.operators.stopwords import prepare_stopwords
+    from ratewise.operators.stopwords import StopWords
 
     data_dir = f"{data_root}/sf0.001"
     i = Inputs(spark, data_dir)
-    stop = prepare_stopwords(i.stopword_table(), max_inline=1)
-    assert stop.inline is None
+    stop = StopWords(i.stopword_table(), method="join")
     in_dir, out_dir = str(tmp_path / "in"), str(tmp_path / "out")
     deliver(i.lines("review_lines"), in_dir, 3)
     S.start_word_frequencies(spark, in_dir, stop, out_dir,
