@@ -1,18 +1,21 @@
 """Incrementally maintained tables: merged totals and keyed upserts.
 
-Tables are kept as immutable version folders ``v=<n>``, each a complete Parquet copy written by
-one job; a version exists once Spark's writer has committed it (its ``_SUCCESS`` marker). A merge
-reads the latest committed version, combines it with the new input and writes the next version,
-so a job that dies half-way leaves the previous version current and its retry overwrites the
-unfinished folder. Each merge rewrites a table whose size is bounded by its keys (movies, users,
-words), never by the number of input lines.
-
-Merges of whole files also record which files they merged (a ledger written as part of the same
+A table is a row of immutable versions, each a complete Parquet copy in a folder of its own. A merge
+reads the latest version, combines it with the new input, writes the result and then publishes it as
+the next version with one atomic rename. A job that dies half-way has published nothing and can be run
+again; of two merges that started from the same version, the second to publish fails and changes
+nothing. Each merge rewrites a table whose size is bounded by its keys (movies, users, words), never by
+the number of input lines.
+
+Merges of whole files also record which files they merged (a ledger published as part of the same
 version), so delivering a file twice adds nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,69 +28,79 @@ from ratewise.sources.ratings import (latest_by_key, movie_lines_parsed, read_ra
 from ratewise.sources.reviews import read_reviews
 
 
+class ConcurrentMergeError(RuntimeError):
+    """Another merge has published this version; run the merge again on top of it."""
+
+
+def numbered_children(spark: SparkSession, path: str, prefix: str, holding: str | None = None) -> list[int]:
+    """The numbers n, ascending, for which ``path`` has a child ``<prefix>n`` (that holds a file ``holding``)."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = [(s.getPath(), s.getPath().getName().removeprefix(prefix)) for s in fs.listStatus(root) if s.getPath().getName().startswith(prefix)]
+    return sorted(int(n) for child, n in found if n.isdigit() and (holding is None or fs.exists(hadoop.Path(child, holding))))
+
+
 class VersionedTable:
-    """A table stored as committed version folders ``<path>/v=<n>``."""
+    """Versions of one table under ``path``.
+
+    ``versions/v=<n>`` is a one-row text file that names the folder of version n; the folder holds one
+    Parquet table per part.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
     def versions(self) -> list[int]:
-        """Committed version numbers, ascending."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    out.append(int(name[2:]))
-        return sorted(out)
+        """Published version numbers, ascending."""
+        return numbered_children(self.spark, f"{self.path}/versions", "v=")
 
     def latest(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/v={version}")
+    def read(self, version: int, part: str = "rows") -> DataFrame:
+        folder = self.spark.read.text(f"{self.path}/versions/v={version}").first()[0]
+        return self.spark.read.parquet(f"{self.path}/{folder}/{part}")
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+    def publish(self, version: int, **parts: DataFrame) -> int:
+        """Write the parts and make them version ``version``; an error if that version exists by then."""
+        folder = f"data-{uuid.uuid4().hex}"
+        for part, rows in parts.items():
+            rows.write.parquet(f"{self.path}/{folder}/{part}")
+        sc = self.spark.sparkContext
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        name, target = hadoop.Path(f"{self.path}/{folder}/name"), hadoop.Path(f"{self.path}/versions/v={version}")
+        fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.mkdirs(target.getParent())
+        out = fs.create(name)
+        out.write(bytearray(folder.encode()))
+        out.close()
+        try:  # unlike a FileSystem's, this rename never replaces a file
+            hadoop.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration()).rename(name, target, sc._gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError as e:
+            if version in self.versions():
+                raise ConcurrentMergeError(f"version {version} of {self.path} was published by another merge") from e
+            raise
+        return version
 
 
-class LedgerTable:
-    """A versioned data table plus the ledger of input files merged into each version.
-
-    A version counts once its ledger is committed; the data folder is written first.
-    """
+def _next(version: int | None) -> int:
+    return 0 if version is None else version + 1
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.data = VersionedTable(spark, f"{path}/data")
-        self.ledger = VersionedTable(spark, f"{path}/merged_files")
 
-    def current(self) -> int | None:
-        return self.ledger.latest()
+def _has_merged(table: VersionedTable, version: int | None, name: str) -> bool:
+    return version is not None and not table.read(version, "merged_files").where(F.col("src") == name).isEmpty()
 
-    def has_merged(self, version: int | None, name: str) -> bool:
-        if version is None:
-            return False
-        return self.ledger.read(version).where(F.col("src") == name).limit(1).count() > 0
 
-    def commit(self, data: DataFrame, version: int | None, name: str) -> int:
-        nxt = 0 if version is None else version + 1
-        self.data.write(data, nxt)
-        entry = self.spark.createDataFrame([(name,)], "src string")
-        ledger = entry if version is None else self.ledger.read(version).unionByName(entry)
-        self.ledger.write(ledger, nxt)
-        return nxt
+def _publish_merge(table: VersionedTable, rows: DataFrame, version: int | None, name: str) -> None:
+    """Publish merged rows together with the ledger of all files merged so far."""
+    entry = table.spark.createDataFrame([(name,)], "src string")
+    ledger = entry if version is None else table.read(version, "merged_files").unionByName(entry)
+    table.publish(_next(version), rows=rows, merged_files=ledger)
 
 
 # ---- per-movie rating totals -------------------------------------------------------------------
@@ -97,24 +110,24 @@ TOTALS_SCHEMA = "movie_id string, rating_sum double, n_ratings bigint"
 
 def merge_rating_file(spark: SparkSession, table_path: str, file_lines: DataFrame, file_name: str) -> bool:
     """Merge one rating file's valid ratings into the per-movie totals; False if already merged."""
-    table = LedgerTable(spark, table_path)
-    v = table.current()
-    if table.has_merged(v, file_name):
+    table = VersionedTable(spark, table_path)
+    v = table.latest()
+    if _has_merged(table, v, file_name):
         return False
     partial = (valid_ratings(read_ratings(file_lines)).groupBy("movie_id")
                .agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("n_ratings")))
-    base = table.data.read(v) if v is not None else spark.createDataFrame([], TOTALS_SCHEMA)
+    base = table.read(v) if v is not None else spark.createDataFrame([], TOTALS_SCHEMA)
     merged = (base.unionByName(partial).groupBy("movie_id")
               .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings")))
-    table.commit(merged, v, file_name)
+    _publish_merge(table, merged, v, file_name)
     return True
 
 
 def rating_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """The current totals: ``movie_id, rating_sum, n_ratings, avg_rating``."""
-    table = LedgerTable(spark, table_path)
-    v = table.current()
-    t = table.data.read(v) if v is not None else spark.createDataFrame([], TOTALS_SCHEMA)
+    table = VersionedTable(spark, table_path)
+    v = table.latest()
+    t = table.read(v) if v is not None else spark.createDataFrame([], TOTALS_SCHEMA)
     return t.select("movie_id", "rating_sum", "n_ratings",
                     (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
 
@@ -139,22 +152,22 @@ def review_file_counts(reviews: DataFrame, stop: StopWords) -> DataFrame:
 def merge_review_file(spark: SparkSession, table_path: str, file_lines: DataFrame, file_name: str,
                       stop: StopWords) -> bool:
     """Merge one review file's counts into the running totals; False if already merged."""
-    table = LedgerTable(spark, table_path)
-    v = table.current()
-    if table.has_merged(v, file_name):
+    table = VersionedTable(spark, table_path)
+    v = table.latest()
+    if _has_merged(table, v, file_name):
         return False
     partial = review_file_counts(read_reviews(file_lines), stop)
-    base = table.data.read(v) if v is not None else spark.createDataFrame([], COUNTS_SCHEMA)
+    base = table.read(v) if v is not None else spark.createDataFrame([], COUNTS_SCHEMA)
     merged = base.unionByName(partial).groupBy("metric", "item").agg(F.sum("n").alias("n"))
-    table.commit(merged, v, file_name)
+    _publish_merge(table, merged, v, file_name)
     return True
 
 
 def review_stats_totals(spark: SparkSession, table_path: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Current review statistics; the word threshold applies to the merged totals."""
-    table = LedgerTable(spark, table_path)
-    v = table.current()
-    t = table.data.read(v) if v is not None else spark.createDataFrame([], COUNTS_SCHEMA)
+    table = VersionedTable(spark, table_path)
+    v = table.latest()
+    t = table.read(v) if v is not None else spark.createDataFrame([], COUNTS_SCHEMA)
     return t.where((F.col("metric") != "word") | (F.col("n") > threshold)).select("metric", "item", "n")
 
 
@@ -171,9 +184,7 @@ def upsert_catalog_batch(spark: SparkSession, table_path: str, batch_lines: Data
     rows = new if v is None else table.read(v).unionByName(new)
     merged = latest_by_key(rows.withColumn("_order", F.col("line_id")), "movie_id", "_order",
                            ["title", "genres", "line_id"])
-    nxt = 0 if v is None else v + 1
-    table.write(merged, nxt)
-    return nxt
+    return table.publish(_next(v), rows=merged)
 
 
 def catalog_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -197,9 +208,7 @@ def upsert_users_batch(spark: SparkSession, table_path: str, batch_lines: DataFr
         F.max("gender_line_id").alias("gender_line_id"),
         F.max_by("age", "age_line_id").alias("age"),
         F.max("age_line_id").alias("age_line_id"))
-    nxt = 0 if v is None else v + 1
-    table.write(merged, nxt)
-    return nxt
+    return table.publish(_next(v), rows=merged)
 
 
 def user_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -7,7 +7,8 @@ unfinished batch with the same id and the same files.
 
 Aggregating jobs run in update mode. Every micro-batch writes the rows whose totals changed into
 ``<out>/result/batch_id=<id>``, replacing that folder, so a replayed batch rewrites the same rows
-instead of adding them twice. The current table is the latest row per key across batches
+instead of adding them twice; readers pass over a folder until its batch is written completely. The
+current table is the latest row per key across batches
 (:func:`latest_rows`). State is one row per key (movie, aspect, word, day), bounded by the number
 of keys, not by the number of lines.
 """
@@ -25,7 +26,7 @@ from ratewise.operators.aggregates import segment_count
 from ratewise.operators.filters import with_labels
 from ratewise.operators.joins import attach_titles
 from ratewise.operators.stopwords import StopWords, drop_stopwords, explode_tokens
-from ratewise.plans.incremental import VersionedTable
+from ratewise.plans.incremental import VersionedTable, numbered_children
 from ratewise.plans.pipelines import cleaned_review_lines
 from ratewise.plans.reviews import raw_tokens
 from ratewise.sources.lines import LINE_SCHEMA
@@ -68,7 +69,9 @@ def _batch_writer(out_dir: str, keys: list[str], values: list[str]) -> Callable[
         batch.write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
             current = latest_rows(batch.sparkSession, out_dir, keys, values, upto=batch_id)
-            VersionedTable(batch.sparkSession, f"{out_dir}/snapshot").write(current, batch_id)
+            snapshot = VersionedTable(batch.sparkSession, f"{out_dir}/snapshot")
+            if batch_id not in snapshot.versions():  # a replayed batch has the same snapshot
+                snapshot.publish(batch_id, rows=current)
     return write
 
 
@@ -84,23 +87,26 @@ def _start(df: DataFrame, out_dir: str, name: str, output_mode: str, options: St
     return w.start()
 
 
+def written_batches(spark: SparkSession, out_dir: str, after: int = -1, upto: int | None = None) -> DataFrame:
+    """Result rows with their ``batch_id``, of completely written batches only."""
+    batches = [b for b in numbered_children(spark, f"{out_dir}/result", "batch_id=", holding="_SUCCESS") if b > after and (upto is None or b <= upto)]
+    if not batches:  # keep the columns: read all that is there and take no row
+        return spark.read.parquet(f"{out_dir}/result").where(F.lit(False))
+    return spark.read.option("basePath", f"{out_dir}/result").parquet(*[f"{out_dir}/result/batch_id={b}" for b in batches])
+
+
 def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], values: list[str],
                 upto: int | None = None) -> DataFrame:
     """The current result table: for each key, its row from the latest batch that updated it.
 
-    Starts from the newest snapshot (at or before ``upto``) and reads only later batches, which
-    partition pruning on ``batch_id`` limits to those folders.
+    Starts from the newest snapshot (at or before ``upto``) and reads only later batches.
     """
     snapshots = [v for v in VersionedTable(spark, f"{out_dir}/snapshot").versions()
                  if upto is None or v < upto]
-    rows = spark.read.parquet(f"{out_dir}/result")
-    if upto is not None:
-        rows = rows.where(F.col("batch_id") <= upto)
+    base = snapshots[-1] if snapshots else -1
+    rows = written_batches(spark, out_dir, base, upto)
     if snapshots:
-        base = snapshots[-1]
-        snap = VersionedTable(spark, f"{out_dir}/snapshot").read(base)
-        rows = rows.where(F.col("batch_id") > base).unionByName(
-            snap.withColumn("batch_id", F.lit(base)), allowMissingColumns=True)
+        rows = rows.unionByName(VersionedTable(spark, f"{out_dir}/snapshot").read(base).withColumn("batch_id", F.lit(base)))
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col("_v." + v).alias(v) for v in values])
 
@@ -198,4 +204,4 @@ def start_clean_reviews(spark: SparkSession, in_dir: str, stop: StopWords, out_d
 
 
 def clean_reviews_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/result").select("line_id", "line")
+    return written_batches(spark, out_dir).select("line_id", "line")
