@@ -33,7 +33,7 @@ class Inputs:
     def _path(self, name: str, ending: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{name}.{ending}"
 
-    def _find(self, name: str, line_sep: str | None = None) -> DataFrame | None:
+    def _find(self, name: str, line_sep: str | None) -> DataFrame | None:
         for read in (lambda: read_line_table(self.spark, self._path(name, "parquet")),
                      lambda: read_text_lines(self.spark, self._path(name, "txt"), line_sep)):
             try:
@@ -44,7 +44,7 @@ class Inputs:
         return None
 
     def lines(self, name: str) -> DataFrame:
-        found = self._find(name)
+        found = self._find(name, None)
         if found is None:
             raise FileNotFoundError(f"{self.data_dir} holds neither {name}.parquet nor {name}.txt")
         return found
@@ -62,7 +62,7 @@ class Inputs:
 
     @cached_property
     def _raw_reviews(self) -> DataFrame | None:
-        return self._find("review_lines")
+        return self._find("review_lines", None)
 
     def ratings(self) -> DataFrame:
         return read_ratings(self.lines("rating_lines"))

@@ -149,7 +149,7 @@ def review_reports_end_to_end(reviews: DataFrame, stop: StopWords, out_dir: str,
                               threshold: int = 500, k: int = 5) -> DataFrame:
     """Clean once into ``out_dir/cleaned``, then build the four review reports from those lines."""
     clean_review_files(reviews, stop, f"{out_dir}/cleaned")
-    lines = read_text_lines(reviews.sparkSession, f"{out_dir}/cleaned", line_sep="\n")
+    lines = read_text_lines(reviews.sparkSession, f"{out_dir}/cleaned")
     return reports_from_cleaned_reviews(read_reviews(lines), out_dir, threshold, k)
 
 

@@ -39,11 +39,11 @@ def _placed_lines(spark: SparkSession, paths: str | list[str], line_sep: str | N
     return placed.join(files, "path").drop("path")
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str], line_sep: str | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | list[str], line_sep: str | None = "\n") -> DataFrame:
     """Read UTF-8 text files as a line table.
 
-    LF, CR LF and a lone CR end a line, or only ``line_sep`` if it is given: the files that this
-    package writes end their lines with LF and may hold other breaks inside. ``src`` is the file
+    Lines end at ``line_sep`` only, so a carriage return inside a line stays part of it, as in the
+    files that this package writes; with None, LF, CR LF and a lone CR all end a line. ``src`` is the file
     name. ``line_id`` rises along the files in the order of their names and along the lines of each
     file, however Spark splits them, so later lines win across files too.
     """

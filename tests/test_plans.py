@@ -1,5 +1,7 @@
 """Physical-plan shape: no Python in the hot path, shuffles only where the work needs them."""
 
+import re
+
 import pytest
 
 from ratewise import jobs
@@ -35,7 +37,8 @@ def test_top_words_limit_before_shuffle(spark, data_dir):
 def test_review_stats_counts_in_one_aggregation_over_one_scan(spark, data_dir):
     p = plan(jobs.review_stats(spark, data_dir))
     assert p.count("partial_count") == 1
-    assert p.count("FileScan parquet") == 1
+    # The reviews are read once, and so is the list of stop words that leave the counts.
+    assert sorted(re.findall(r"(\w+)\.parquet\]", p)) == ["review_lines", "stopword_lines"]
 
 
 def test_filters_reach_the_scan(spark, data_dir):
