@@ -5,7 +5,9 @@ nearest most; an element's points are discounted by the share of its text inside
 element is kept, and beside it and its ancestors the elements that score well, are plain
 paragraphs or are headings. If it lies in an article, the whole article is kept, so no section or title is lost.
 Menus, page headers and footers, side columns, notices, adverts, forms, reader comments, scripts
-and styles never count: they are known by their element or by words in their class, id or role.
+and styles don't count: they are known by their element or by a whole class, id or role name such as
+"sidebar" or "main-menu". A name never costs the article: an element so named still counts if it is
+or holds an article, or holds most of the page's running text.
 
 Defined results: a null or empty page, and a page without text outside such parts, gives the
 empty string. Text is never cut. Unclosed and stray tags, comments and truncated pages are read as
@@ -15,6 +17,7 @@ browsers do in the usual cases; a page is read in one pass with memory in line w
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -34,27 +37,64 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end when one of the listed ones begins inside the same list, table or flow.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 SCOPES = frozenset("ul ol dl table".split())
-ASIDE = re.compile(r"(?:^|[\s\"'=_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|alert|popup|modal|overlay|menu|nav|navbar|navigation|"
-                   r"breadcrumbs?|pager|pagination|sidebar|side|widget|footer|masthead|comments?|disqus|replies|respond|share|sharing|social|related|newsletter|subscribe|signup|login|search)"
-                   r"(?=$|[\s\"'_-])", re.I)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+#: Words that name unwanted parts, by how much running text or how many articles of their own such parts tend to hold.
+ASIDE = {word: level for level, words in enumerate((
+    "banner notice alert menu nav navbar navigation breadcrumb breadcrumbs pager pagination sidebar side widget footer masthead "
+    "share sharing social subscribe signup login search overlay promo",
+    "related",
+    "ad ads advert adverts advertisement sponsor sponsored cookie cookies consent popup modal newsletter",
+    "comment comments disqus replies respond"), 1) for word in words.split()}
+RELATED, ADDED, COMMENTS = 2, 3, 4  # levels
+#: Words that may stand beside them in a name, as in "site-footer".
+PLACES = frozenset("area article bar block bottom box buttons container entry icons inner left links list main page post primary right secondary "
+                   "section site top wrap wrapper".split())
+NAMED = re.compile(r"(?<![^\s\"'/])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
-def _unwanted(tag: str, attrs: str, in_article: bool) -> bool:
+@lru_cache(10_000)
+def _aside(names: str) -> int:
+    """The highest level in ``ASIDE`` of the names that consist of such words and places only; 0 if there is none."""
+    level = 0
+    for name in names.lower().split():
+        words = [w for w in re.split("[-_]+", name) if w and not w.isdigit() and w not in PLACES]
+        if words and all(w in ASIDE for w in words):
+            level = max(level, *(ASIDE[w] for w in words))
+    return level
+
+
+def _named_aside(tag: str, attrs: str) -> int:
+    if not attrs or tag in ("html", "body", "main"):
+        return 0
+    level = max((_aside(m.strip("\"'")) for m in NAMED.findall(attrs)), default=0)
+    return min(level, 1) if tag == "article" and level < COMMENTS else level
+
+
+def _never(tag: str, attrs: str, in_article: bool) -> bool:
     if tag in NEVER or tag == "header" and not in_article:
         return True
-    if not attrs or tag in ("html", "body", "main"):
-        return False
-    return bool(HIDDEN.search(attrs)) or any(ASIDE.search(m.strip("\"'")) for m in NAMED.findall(attrs))
+    return bool(attrs) and tag not in ("html", "body", "main") and bool(HIDDEN.search(attrs))
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by an empty line."""
     if not page:
         return ""
+    tags, parents, blocks, spared = _read(page, frozenset())
+    if spared:
+        tags, parents, blocks, _ = _read(page, spared)
+    return "\n\n".join(_best_blocks(tags, parents, blocks))
+
+
+def _read(page: str, spared: frozenset[int]) -> tuple[list[str], list[int], list[tuple[int, str, int]], frozenset[int]]:
+    """Tags and parents of the elements, the blocks of text, and the places of elements whose names must not count.
+
+    ``spared`` holds such places from an earlier reading.
+    """
     tags, parents, skipped = [""], [0], [False]  # the element tree; 0 is the page
+    never, levels, plain, in_links = [False], [0], [0], [0]  # plain and in_links: characters right inside an element
+    named: dict[int, int] = {}  # place of each element that is skipped by its name
     blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
     here, link, linked, texts, done = 0, False, 0, [], 0
 
@@ -68,6 +108,8 @@ def main_text(page: str | None) -> str:
 
     def add(raw: str) -> None:
         nonlocal linked
+        if raw and not never[here]:
+            (in_links if link else plain)[here] += len(raw.strip())
         if raw and not skipped[here]:
             texts.append(unescape(raw) if "&" in raw else raw)
             linked += len(raw.strip()) if link else 0
@@ -109,17 +151,45 @@ def main_text(page: str | None) -> str:
         inside, at = False, here
         while tag == "header" and at and not inside:
             inside, at = tags[at] in ("article", "main"), parents[at]
-        bad = skipped[here] or _unwanted(tag, attrs, inside)
+        out, level = never[here] or _never(tag, attrs, inside), _named_aside(tag, attrs)
+        bad = skipped[here] or out or level > 0 and m.start() not in spared
         if block or bad:  # other inline elements are only markup
             if block:
                 flush()
             tags.append(tag)
             parents.append(here)
             skipped.append(bad)
+            never.append(out)
+            levels.append(max(levels[here], level))
+            plain.append(0)
+            in_links.append(0)
             here = len(tags) - 1
+            if level and not out:
+                named[here] = m.start()
     add(page[done:])
     flush()
-    return "\n\n".join(_best_blocks(tags, parents, blocks))
+    return tags, parents, blocks, _spared(tags, parents, levels, plain, in_links, named) if named and not spared else spared
+
+
+def _spared(tags: list[str], parents: list[int], levels: list[int], plain: list[int], in_links: list[int], named: dict[int, int]) -> frozenset[int]:
+    """Places of the named elements that are or hold an article, or hold most of the running text.
+
+    Comments and notices can be longer than the article, so their text counts only if there is no
+    other; related texts can be articles themselves, and count as such only if there is no other.
+    """
+    own = [n if level < ADDED else 0 for n, level in zip(plain, levels)]
+    running = own if any(own) else plain[:]
+    whole, links = plain[:], in_links[:]
+    for i in range(len(tags) - 1, 0, -1):  # children come after their parents
+        for sums in (running, whole, links):
+            sums[parents[i]] += sums[i]
+    articles = [i for i, tag in enumerate(tags) if tag == "article" and whole[i] > links[i]]
+    holds = set()
+    for at in [i for i in articles if levels[i] < RELATED] or [i for i in articles if levels[i] < ADDED]:
+        while at and at not in holds:
+            holds.add(at)
+            at = parents[at]
+    return frozenset(place for i, place in named.items() if i in holds or 2 * running[i] > running[0])
 
 
 def _best_blocks(tags: list[str], parents: list[int], blocks: list[tuple[int, str, int]]) -> list[str]:

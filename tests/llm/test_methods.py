@@ -19,6 +19,17 @@ def test_main_text_leaves_boilerplate_out():
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_class_names_never_cost_the_article():
+    text = "One sentence, with a comma, of a longer text."
+    long = f"<p>{text}</p>" * 3
+    whole = "\n\n".join([text] * 3)
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ('<article class="post tag-search">', "</article>"), ("<article class=search>", "</article>"),
+                       ('<div class="sidebar"><article>', "</article></div>"), ('<div id="menu"><x-page class="related">', "</x-page></div>")):
+        assert html_text.main_text(f'<div class="main-menu">Menu</div>{start}{long}{end}') == whole
+    comments = f'<div class="comments-area"><article class="comment">{long}</article></div>'
+    assert html_text.main_text(f"<article><p>Short.</p>{comments}</article>") == html_text.main_text(f"<div><p>Short.</p></div>{comments}") == "Short."
+
+
 def test_substituted_passages_are_found():
     words = [f"w{i}" for i in range(40)]
     block = decontamination.Block([7], [" ".join(words)])
