@@ -2,8 +2,8 @@
 
 Each block of text gives points for its length and its commas to the elements that hold it, the
 nearest most; an element's points are discounted by the share of its text inside links. The best
-element is kept, and beside it and its ancestors the elements that score well, are plain
-paragraphs or are headings. If it lies in an article, the whole article is kept, so no section or title is lost.
+element is kept, and beside it and its ancestors everything that isn't mostly links, however short.
+If it lies in an article, the whole article is kept, so no section or title is lost.
 Menus, page headers and footers, side columns, notices, adverts, forms, reader comments, scripts
 and styles don't count: they are known by their element or by a whole class, id or role name such as
 "sidebar" or "main-menu". A name never costs the article: an element so named still counts if it is
@@ -223,13 +223,12 @@ def _best_blocks(tags: list[str], parents: list[int], blocks: list[tuple[int, st
         at = parents[at]
         above.add(at)
     for i in range(1, len(tags)):  # siblings of the best element and of its ancestors
-        if parents[i] in above and size[i] and links[i] < size[i] / 2:
-            if tags[i] in ("p", *HEADINGS) or score[i] >= score[best] / 5:
-                kept.add(i)
+        if parents[i] in above and i not in above and links[i] < size[i] / 2:
+            kept.add(i)
     inside = [False] * len(tags)
     for i in range(len(tags)):  # parents come before their children
         inside[i] = i in kept or (i > 0 and inside[parents[i]])
-    return [text for at, text, _ in blocks if inside[at]]
+    return [text for at, text, linked in blocks if inside[at] or at in above and linked < len(text) / 2]
 
 
 def main_text_of(html: Column) -> Column:

@@ -30,6 +30,14 @@ def test_class_names_never_cost_the_article():
     assert html_text.main_text(f"<article><p>Short.</p>{comments}</article>") == html_text.main_text(f"<div><p>Short.</p></div>{comments}") == "Short."
 
 
+def test_short_sections_beside_the_main_one_are_kept():
+    long = "<section>" + "<p>One sentence, with a comma, of a longer text.</p>" * 10 + "</section>"
+    page = f"""<div>Loose words{long}<section><p>The end.</p></section><ul><li>a<li>b<li>c</ul><blockquote>Quote</blockquote>
+      <table><tr><td>1<td>2</table><div><a href=x>Next page</a></div><div class="share">Share</div></div><div>Below</div>"""
+    found = html_text.main_text(page).split("\n\n")
+    assert (found[0], found[11:]) == ("Loose words", ["The end.", "a", "b", "c", "Quote", "1", "2", "Below"])
+
+
 def test_substituted_passages_are_found():
     words = [f"w{i}" for i in range(40)]
     block = decontamination.Block([7], [" ".join(words)])
