@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|textarea|noscript|svg|iframe|object|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"  # closes itself
+    r"|<(script|style|template|textarea|noscript|svg|iframe|object|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-z][^\s/>]*)([^>]*+)>"
     r"|<[!?/][^>]*+>", re.S | re.I)

@@ -38,6 +38,11 @@ def test_short_sections_beside_the_main_one_are_kept():
     assert (found[0], found[11:]) == ("Loose words", ["The end.", "a", "b", "c", "Quote", "1", "2", "Below"])
 
 
+def test_text_after_icons_and_custom_elements_is_kept():
+    page = '<p>One <svg class="a>b" width="1"/> two</p><object-viewer>three</object-viewer><select-box>four</select-box><p>five<svg><text>x</text></svg><svg/> six</p>'
+    assert html_text.main_text(page) == "One two\n\nthreefour\n\nfive six"
+
+
 def test_substituted_passages_are_found():
     words = [f"w{i}" for i in range(40)]
     block = decontamination.Block([7], [" ".join(words)])
