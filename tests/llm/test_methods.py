@@ -82,11 +82,14 @@ def test_rules_separate_bad_texts():
 def test_random_strings_stand_out(spark):
     plain = [("someOrdinaryName".lower() + w, False) for w in ("value", "counter", "reader", "writer")] * 20
     model = secret_scan.fit_randomness(spark.createDataFrame(plain + [("aZ9kQ2xT7bLp", True)], "value string, is_secret boolean"), "value")
-    # Both tokens are made up for this test.
-    texts = spark.createDataFrame([("key x9Kq27ZtLw3Vb8RmYp5D end",), ("some_ordinary_name_reader_value_1 end",)], "text string")
+    # All tokens are made up for this test.
+    texts = spark.createDataFrame([("key x9Kq27ZtLw3Vb8RmYp5D end",), ("some_ordinary_name_reader_value_1 end",), ("id 1234567890123456789-x9KqZtLwVb8RmYp5DhJc end",),
+                                   ("key xKqZtLwVbRmYpDhJcGfW end",), ("key x9KqZtLw3VbR end",), ("someordinaryname end",)], "text string")
     found = secret_scan.find_secrets(texts, "text", model)
     shown = found.select(secret_scan.span_text(F.col("secrets")), secret_scan.redact(F.col("text"), F.col("secrets"))).collect()
-    assert [tuple(r) for r in shown] == [("random:4:24", "key [secret] end"), ("", "some_ordinary_name_reader_value_1 end")]
+    assert [tuple(r) for r in shown] == [
+        ("random:4:24", "key [secret] end"), ("", "some_ordinary_name_reader_value_1 end"), ("hex:3:22,random:3:43", "id [secret] end"),
+        ("random:4:24", "key [secret] end"), ("random:4:16", "key [secret] end"), ("", "someordinaryname end")]
 
 
 def test_zip_directory_of_large_packages(monkeypatch):
