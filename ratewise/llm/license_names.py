@@ -90,6 +90,84 @@ LICENSES = [
 GRANT = (r"(?:licensed|released|distributed|available|provided|published|covered|redistribut\w*|used?|made available) "
          r"(?:\w+ ){0,3}?(?:under|by|with)(?: the)?(?: terms)?(?: and conditions)?(?: of)?(?: the)?(?: an?)?")
 
+FORMS = "redistribution and use in source and binary forms"
+FREE = "permission is hereby granted free of charge to any person"
+FEE = r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+FSF = r"as published by the free software foundation(?: inc)?(?: either)? version"
+MODIFY = r"modify(?: it| this \w+)? under the terms of the gnu"
+
+#: Sentences of license texts and of the usual file headers: (label, regular expression). A longer
+#: stretch decides between licenses that begin alike.
+WORDING = [
+    ("mit", rf"{FREE} obtaining a copy of (?:this|the) (?:software|code|library|program)"),
+    ("mit", r"the above copyright notice and this permission notice(?: \w+ \w+ \w+)? shall be included in all copies or substantial portions"),
+    ("mit", r"governed by an? mit style licen[cs]e"),
+    ("mit-0", rf"{FREE} obtaining a copy of this software .{{0,400}}? furnished to do so the software is provided as is"),
+    ("json", r"the software shall be used for good not evil"),
+    ("ncsa", rf"{FREE} obtaining a copy of .{{0,600}}? redistributions of source code must retain"),
+    ("bsl-1", rf"{FREE} or organization obtaining a copy of the software and accompanying documentation"),
+    ("bsl-1", r"use modification and distribution (?:are|is) subject to the boost software licen[cs]e"),
+    ("ofl-1.1", rf"{FREE} obtaining a copy of the font software"),
+    ("unicode", rf"{FREE} obtaining a copy of (?:the unicode )?data files"),
+    ("upl", r"any person obtaining a copy of this software associated documentation and or data"),
+    ("isc", rf"{FEE} provided that the above copyright notice and this permission notice appear in all copies"),
+    ("curl", rf"{FEE} provided that .{{0,900}}? except as contained in this notice the name of a copyright holder"),
+    ("0bsd", rf"{FEE} the software is provided as is"),
+    ("hpnd", r"permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose(?: and without fee| is hereby granted)"),
+    ("postgresql", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("bsd", rf"{FORMS}"),
+    ("bsd", r"governed by a bsd style licen[cs]e"),
+    ("bsd-2-clause", rf"{FORMS} .{{0,700}}? materials provided with the distribution (?:\w+ )?this software is provided"),
+    ("bsd-3-clause", rf"{FORMS} .{{0,700}}? materials provided with the distribution (?:\w+ )?(?:neither )?the names? .{{0,300}}? be used to endorse or promote products"),
+    ("bsd-4-clause", rf"{FORMS} .{{0,700}}? all advertising materials mentioning features .{{0,600}}? be used to endorse or promote products"),
+    ("apache-1.1", rf"{FORMS} .{{0,700}}? the end user documentation included with the redistribution"),
+    ("openssl", rf"{FORMS} .{{0,1500}}? redistributions of any form whatsoever must retain the following acknowledgment"),
+    ("sleepycat", r"redistributions in any form must be accompanied by information on how to obtain complete source code"),
+    ("zlib", r"permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("zlib", r"altered source versions must be plainly marked as such"),
+    ("libpng", r"permission is hereby granted to use copy modify and distribute this source code or portions hereof for any purpose"),
+    ("apache-2", r"licensed to the apache software foundation asf under one or more contributor licen[cs]e agreements"),
+    ("apache-2", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright licen[cs]e to reproduce"),
+    ("apache-2", r"terms and conditions for use reproduction and distribution 1 definitions"),
+    ("gpl-1", rf"{MODIFY} general public license {FSF} 1"),
+    ("gpl-2", rf"{MODIFY} general public license {FSF} 2"),
+    ("gpl-3", rf"{MODIFY} general public license {FSF} 3"),
+    ("gpl-2", r"modify(?: it)? under the terms of version 2 of the gnu general public license"),
+    ("gpl-3", r"modify(?: it)? under the terms of version 3 of the gnu general public license"),
+    ("lgpl-2", rf"{MODIFY} (?:library|lesser) general public license {FSF} 2"),
+    ("lgpl-2.1", rf"{MODIFY} lesser general public license {FSF} 2 1"),
+    ("lgpl-3", rf"{MODIFY} lesser general public license {FSF} 3"),
+    ("agpl-3", rf"{MODIFY} affero general public license {FSF} 3"),
+    ("gpl-2", r"a notice placed by the copyright holder saying it may be distributed under the terms of this general public license"),
+    ("gpl-3", r"the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("lgpl-3", r"this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("agpl-3", r"the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("gfdl", r"make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("mpl-2", r"this source code form is subject to the terms of the mozilla public license v(?:ersion)? ?2 0"),
+    ("mpl-1.1", r"the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl-1", r"made available under the terms of the eclipse public license v(?:ersion)? ?1 0"),
+    ("epl-2", r"made available under the terms of the eclipse public license v(?:ersion)? ?2 0"),
+    ("cddl", r"the contents of this file are subject to the terms of the common development and distribution license"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain"),
+    ("unlicense", r"anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("cc0", r"waived all copyright and related or neighbou?ring rights"),
+    ("cc0", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("wtfpl", r"you just do what the fuck you want to"),
+    ("beerware", r"as long as you retain this notice you can do whatever you want with this stuff"),
+    ("artistic", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("artistic-2", r"this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("perl", r"redistribute it and or modify it under the same terms as perl"),
+    ("python-2", r"this license agreement is between the python software foundation"),
+    ("php", r"this source file is subject to version 3 0\d? of the php license"),
+    ("ruby", r"you may make and give away verbatim copies of the source form of the software without restriction"),
+    ("vim", r"there are no restrictions on distributing unmodified copies of vim"),
+    ("lppl", r"distributed and or modified under the conditions of the latex project public license"),
+    ("ms-pl", r"this license governs use of the accompanying software if you use the software you accept this license"),
+    ("busl", r"the right to copy modify create derivative works redistribute and make non production use of the licensed work"),
+    ("elastic-2", r"you may not provide the software to third parties as a hosted or managed service"),
+    ("sspl", r"make the functionality of the program or a modified version available to third parties as a service"),
+]
+
 #: Notices that name no license: (label, regular expression).
 NOTICES = [
     ("all-rights-reserved", r"all rights reserved"),

@@ -1,7 +1,8 @@
 """Licenses that texts name or grant, by ordered signature rules.
 
 Each license gives three rules: a grant ("licensed under the ..."), an SPDX identifier line and the
-bare name; further rules know notices that name no license. A rule has a priority and a keyword:
+bare name; further rules know sentences of the license texts and of the usual file headers, and
+notices that name no license. A rule has a priority and a keyword:
 its regular expression runs only on texts that hold the keyword, and no rule at all on texts
 without any of a few stems that every rule needs. Where detections overlap, one that lies inside
 another of the same or a better priority is dropped, so "version 2 of the GNU GPL" isn't also
@@ -18,7 +19,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.license_names import GRANT, LICENSES, NOTICES
+from ratewise.llm.license_names import GRANT, LICENSES, NOTICES, WORDING
 from ratewise.llm.spans import match_spans
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -26,9 +27,10 @@ BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that always give their label, whatever the rules say.
 PHRASES = {"apache license version 2": "apache-2", "cc by nc": "cc-by-nc", "under the mit license": "mit"}
 #: Every rule needs one of these.
-STEMS = ("licen", "lizen", "spdx", "rights", "rechte", "droits", "derechos", "domain", "copyright", "propriet", "unauthori", "commons", "cc", "gpl", "mulan", "perl")
-#: Confidence by priority: grants, identifiers, names.
-CERTAINTY = (1.0, 0.9, 0.7)
+STEMS = ("licen", "lizen", "spdx", "rights", "rechte", "droits", "derechos", "domain", "copyright", "propriet", "unauthori", "commons", "cc", "gpl", "mulan", "perl",
+         "permission", "redistribut", "software")
+#: Confidence by priority: grants, wording of a license, identifiers, names.
+CERTAINTY = (1.0, 0.95, 0.9, 0.7)
 
 
 def _keyword(pattern: str) -> str:
@@ -52,9 +54,10 @@ def rules() -> list[dict]:
     found = []
     for label, name, spdx in LICENSES:
         found.append((0, label, f"{GRANT} (?:{name})", _keyword(name)))
-        found.append((1, label, f"spdx license identifier {spdx}", "spdx"))
-        found.append((2, label, name, _keyword(name)))
-    found += [(2, label, notice, _keyword(notice)) for label, notice in NOTICES]
+        found.append((2, label, f"spdx license identifier {spdx}", "spdx"))
+        found.append((3, label, name, _keyword(name)))
+    found += [(1, label, sentence, _keyword(sentence)) for label, sentence in WORDING]
+    found += [(3, label, notice, _keyword(notice)) for label, notice in NOTICES]
     return [{"priority": p, "label": label, "keyword": key, "pattern": f"(?<![^ ])(?:{pattern})(?![^ ])"} for p, label, pattern, key in found]
 
 
@@ -70,13 +73,14 @@ def detections(words: Column) -> Column:
 def resolve(found: Column) -> Column:
     """Labels and best priority of the detections that lie in no other of the same or a better priority."""
     # In this order whatever holds a detection comes before it, so the farthest end so far decides.
-    nothing = F.struct(*[F.lit(-1).alias(f"end{p}") for p in range(3)], F.expr("cast(array() as array<string>)").alias("labels"), F.lit(3).alias("best"))
+    nothing = F.struct(*[F.lit(-1).alias(f"end{p}") for p in range(len(CERTAINTY))], F.expr("cast(array() as array<string>)").alias("labels"),
+                       F.lit(len(CERTAINTY)).alias("best"))
 
     def step(acc: Column, x: Column) -> Column:
         end = -x["far"]
-        held = F.greatest(*[F.when(x["priority"] >= p, acc[f"end{p}"]).otherwise(-1) for p in range(3)]) >= end
+        held = F.greatest(*[F.when(x["priority"] >= p, acc[f"end{p}"]).otherwise(-1) for p in range(len(CERTAINTY))]) >= end
         fresh = ~held & ~F.array_contains(acc["labels"], x["label"])
-        return F.struct(*[F.when(x["priority"] == p, F.greatest(acc[f"end{p}"], end)).otherwise(acc[f"end{p}"]).alias(f"end{p}") for p in range(3)],
+        return F.struct(*[F.when(x["priority"] == p, F.greatest(acc[f"end{p}"], end)).otherwise(acc[f"end{p}"]).alias(f"end{p}") for p in range(len(CERTAINTY))],
                         F.when(fresh, F.concat(acc["labels"], F.array(x["label"]))).otherwise(acc["labels"]).alias("labels"),
                         F.when(held, acc["best"]).otherwise(F.least(acc["best"], x["priority"])).alias("best"))
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from ratewise.llm import decontamination, html_text, packing, quality_rules, secret_scan, web_archives
+from ratewise.llm import decontamination, html_text, license_scan, packing, quality_rules, secret_scan, web_archives
 from ratewise.llm.components import connected_components
 
 
@@ -92,6 +92,24 @@ def test_random_strings_stand_out(spark):
         ("random:4:24", "key [secret] end"), ("random:4:16", "key [secret] end"), ("", "someordinaryname end")]
 
 
+def test_license_texts_are_known_without_their_names(spark):
+    forms = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that:
+      1. Redistributions of source code must retain the above notice. 2. Redistributions in binary form must reproduce it in the
+      documentation and/or other materials provided with the distribution. """
+    end = "THIS SOFTWARE IS PROVIDED BY THE AUTHOR"
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    fsf = "redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation; either version {} of the License"
+    texts = {
+        "mit": "// Permission is hereby granted, free of charge, to any person obtaining\n// a copy of this software and associated documentation files",
+        "bsd": forms[:60], "bsd-2-clause": forms + end, "bsd-3-clause": forms + "3. Neither the name of X nor the names of its contributors may be used to endorse or promote products. " + end,
+        "isc": fee + ", provided that the above copyright notice and this permission notice appear in all copies.", "0bsd": fee + '. THE SOFTWARE IS PROVIDED "AS IS"',
+        "zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications", "gpl-2": fsf.format("", 2),
+        "lgpl-2.1": fsf.format("Lesser ", 2.1), "agpl-3": fsf.format("Affero ", 3),
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "": "The river may be used without permission."}
+    found = license_scan.scan_licenses(spark.createDataFrame(list(texts.items()), "label string, text string"), "label", "text")
+    assert {r.label: r.labels for r in found.collect()} == {label: label for label in texts}
+
+
 def test_zip_directory_of_large_packages(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)  # writes ZIP64 fields for a small package
     raw = io.BytesIO()
