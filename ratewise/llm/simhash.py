@@ -7,8 +7,13 @@ Links are found without comparing all pairs. The fingerprint is cut into segment
 radius, so that two linked fingerprints must agree in some segment up to its radius. Each
 fingerprint is entered once per segment into a table, and looked up with every value of the small
 Hamming ball around its own segment; the join then checks the complete distance. Equal
-fingerprints are one entry, however many documents share them, and links are followed to
-connected components with distributed joins.
+fingerprints are one entry, however many documents share them. The links found pass through a
+filter that leaves out those between fingerprints already connected, so a dense group doesn't write
+all its pairs; the rest are followed to connected components with distributed joins.
+
+How the 64 bits are cut is a parameter. The default, 20, 20 and 24 bits, costs 43 lookups for each
+fingerprint, and each lookup meets one in a million of the others. Above some ten million different
+fingerprints the pairs met outgrow the lookups, and two segments of 32 bits do less work.
 
 Defined results: null texts and texts without words have fingerprint 0 and link like any other;
 fewer words than a shingle give one shingle of them all. Repeated rows are repeated in the result.
@@ -25,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.components import connected_components, spread
+from ratewise.llm.components import connected_components, spread, thin_out
 from ratewise.session import shared_dir
 
 SEGMENT_BITS = (20, 20, 24)
@@ -60,7 +65,7 @@ def fingerprint_of(text: Column, shingle: int = 4) -> Column:
     return of(text)
 
 
-def radii(distance: int, segments: int = len(SEGMENT_BITS)) -> list[int]:
+def radii(distance: int, segments: int) -> list[int]:
     """Radius per segment (-1: not looked up) so that any pair within ``distance`` meets in one.
 
     A pair that misses every segment differs in at least radius + 1 bits of each, so these must
@@ -70,13 +75,14 @@ def radii(distance: int, segments: int = len(SEGMENT_BITS)) -> list[int]:
     return [each - 1 + (i < more) for i in range(segments)]
 
 
-def linked_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
+def linked_fingerprints(prints: DataFrame, distance: int = 4, segment_bits: tuple[int, ...] = SEGMENT_BITS) -> DataFrame:
     """Pairs (a, b) of ids whose fingerprints differ in at most ``distance`` bits.
 
     ``prints`` has one row (node, bits) for each different fingerprint. A pair may come twice.
+    ``segment_bits`` must add up to 64.
     """
     table, probes, low = [], [], 0
-    for i, (width, radius) in enumerate(zip(SEGMENT_BITS, radii(distance))):
+    for i, (width, radius) in enumerate(zip(segment_bits, radii(distance, len(segment_bits)))):
         if radius >= 0:
             own = F.shiftrightunsigned("bits", low).bitwiseAND((1 << width) - 1)
             flips = [sum(1 << b for b in c) for r in range(radius + 1) for c in combinations(range(width), r)]
@@ -90,11 +96,11 @@ def linked_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     return lookups.join(entries, (lookups.place == entries.place) & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
-def near_duplicate_groups(docs: DataFrame, key: str, text: str, shingle: int = 4, distance: int = 4) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, key: str, text: str, shingle: int = 4, distance: int = 4, segment_bits: tuple[int, ...] = SEGMENT_BITS) -> DataFrame:
     """One row per document: key, bits (its fingerprint) and component, the smallest key of its group."""
     shared_dir(docs.sparkSession)
     prints = docs.select(F.col(key).alias("key"), fingerprint_of(F.col(text), shingle).alias("bits")).checkpoint()
     nodes = prints.groupBy("bits").agg(F.min("key").alias("node"))
-    groups = connected_components(linked_fingerprints(nodes, distance))
+    groups = connected_components(thin_out(linked_fingerprints(nodes, distance, segment_bits)))
     named = nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component"))
     return prints.join(spread(named), "bits").select(F.col("key").alias(key), "bits", "component")
