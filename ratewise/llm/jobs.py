@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import (decontamination, html_text, language_id, license_scan, packing, quality_rules, secret_scan, simhash, toxicity, web_archives)
+from ratewise.llm import (decontamination, html_text, infilling, language_id, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash, toxicity, web_archives)
 from ratewise.llm.buffers import fold, labelled_sample
 from ratewise.llm.shipping import ship_package
 from ratewise.session import new_output_dir
@@ -95,3 +95,17 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.passages_of(F.col("text"), _table(spark, data_dir, "benchmark"), "item_id", "text")
     return _table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("p")) \
         .select("doc_id", F.col("p.item").alias("item_id"), F.col("p.matched").alias("matched_words"), "p.first_word")
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str, min_docs: int = 10) -> DataFrame:
+    """Every document's lines and how many it loses because at least ``min_docs`` documents hold them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = line_dedup.with_keep_bitmaps(docs, "doc_id", "text", min_docs)
+    return found.select("doc_id", F.size(line_dedup.lines_of(F.col("text"))).cast("bigint").alias("n_lines"), "n_dropped",
+                        F.sha2(line_dedup.kept_text(F.col("text"), F.col("keep")), 256).alias("kept_sha256"))
+
+
+def document_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form in which every document is written to train filling in its middle, checked by restoring the text."""
+    pieces = infilling.output_pieces(_table(spark, data_dir, "documents"), "doc_id", "text")
+    return infilling.fold_outputs(pieces).select(F.col("key").cast("bigint").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
