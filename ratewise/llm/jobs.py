@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import (decontamination, html_text, infilling, language_id, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash, toxicity, web_archives)
+from ratewise.llm import (decontamination, html_text, infilling, language_id, lexical_search, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash, toxicity, web_archives)
 from ratewise.llm.buffers import fold, labelled_sample
 from ratewise.llm.shipping import ship_package
 from ratewise.session import new_output_dir
@@ -97,6 +97,13 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", F.col("p.item").alias("item_id"), F.col("p.matched").alias("matched_words"), "p.first_word")
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match the terms of each benchmark item best."""
+    index = lexical_search.build_index(_table(spark, data_dir, "documents"), "doc_id", "text")
+    found = lexical_search.search(index, _table(spark, data_dir, "benchmark"), "item_id", "text")
+    return found.select("item_id", "rank", F.col("doc").alias("doc_id"), "score")
+
+
 def document_repeated_lines(spark: SparkSession, data_dir: str, min_docs: int = 10) -> DataFrame:
     """Every document's lines and how many it loses because at least ``min_docs`` documents hold them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
