@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewise.learning import ratings as LR
+from ratewise.learning import reviews as LV
 from ratewise.plans import approx as A
 from ratewise.plans import pipelines as J
 from ratewise.plans import quality as Q
@@ -18,7 +20,7 @@ from ratewise.plans import ratings as R
 from ratewise.plans import reviews as V
 from ratewise.plans.inputs import Inputs
 from ratewise.session import new_output_dir
-from ratewise.sources.ratings import read_rating_times, read_timed_ratings
+from ratewise.sources.ratings import read_rating_times, read_timed_ratings, valid_ratings
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -173,6 +175,11 @@ def rating_time_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_time_range_stats(read_rating_times(Inputs(spark, data_dir).lines("rating_lines")))
 
 
+def rating_sessions(spark: SparkSession, data_dir: str, gap: int = 86_400) -> DataFrame:
+    """Each rater's sessions of activity: ratings at most ``gap`` seconds apart belong together."""
+    return R.rating_sessions(read_rating_times(Inputs(spark, data_dir).lines("rating_lines")), gap)
+
+
 def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the streaming daily counts: per UTC day, count and mean of valid ratings."""
     return R.daily_rating_counts(read_timed_ratings(Inputs(spark, data_dir).lines("rating_lines")))
@@ -300,6 +307,11 @@ def reviews_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.reviews_with_labels(Inputs(spark, data_dir).reviews())
 
 
+def frequent_aspect_sets(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Aspects that guests often praise or criticize together in one review."""
+    return V.frequent_aspect_sets(Inputs(spark, data_dir).reviews(), min_share)
+
+
 # ---- whole jobs with text outputs --------------------------------------------------------------
 # ``out_dir`` must not exist; by default a new folder under the shared folder is used.
 
@@ -431,3 +443,32 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     category."""
     i = Inputs(spark, data_dir)
     return A.approx_vocabulary_size(i.reviews(), i.stopwords())
+
+
+# ---- learning ----------------------------------------------------------------------------------
+
+#: Every tenth line is held out from training, so that each model is scored on lines it has not seen.
+HELD_OUT = "line_id % 10 = 0"
+
+
+def rating_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predicted ratings of the held-out lines, by a model saved in ``out_dir`` and learned from the others."""
+    ratings = valid_ratings(Inputs(spark, data_dir).ratings())
+    model = LR.fit_rating_model(ratings.where(f"not {HELD_OUT}"), folder=_out(spark, out_dir, "rating_model"))
+    return model.predict(ratings.where(HELD_OUT).select("line_id", "user_id", "movie_id", "rating"))
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each rater, the ten catalog movies with the highest predicted rating that they have not rated."""
+    i = Inputs(spark, data_dir)
+    ratings = valid_ratings(i.ratings())
+    model = LR.fit_rating_model(ratings, folder=_out(spark, out_dir, "rating_model"))
+    return LR.recommend_movies(model, ratings, i.movie_titles())
+
+
+def sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, stopword_method: str = "inline") -> DataFrame:
+    """Predicted polarity of the held-out review lines, by a model saved in ``out_dir`` and learned from the others."""
+    i = Inputs(spark, data_dir)
+    comments = LV.polar_comments(i.reviews(), i.stopwords(stopword_method))
+    model = LV.fit_sentiment_model(comments.where(f"not {HELD_OUT}"), _out(spark, out_dir, "sentiment_model"))
+    return LV.predict_sentiment(model, comments.where(HELD_OUT)).select("line_id", "label", "predicted", "p_positive")

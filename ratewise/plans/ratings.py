@@ -9,7 +9,7 @@ rather than once per rating, and per-movie sums are taken before genre fan-out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.aggregates import avg_count_by, count_by, segment_average
@@ -251,3 +251,22 @@ def rating_time_range_stats(ratings: DataFrame) -> DataFrame:
         F.when(by_movie, "movie").otherwise("user").alias("kind"), F.when(by_movie, F.col("movie_id")).otherwise(F.col("user_id")).alias("id"),
         F.min("rated_at").alias("first_time"), F.max("rated_at").alias("last_time"), F.count("rated_at").alias("n_timed"))
     return spans.select("kind", "id", "first_time", "last_time", "n_timed")
+
+
+def rating_sessions(ratings: DataFrame, gap: int = 86_400) -> DataFrame:
+    """One row per rater and session: its first and last rating time, ratings and distinct movies.
+
+    ``ratings`` come from ``read_rating_times``; those without a time count nowhere. A rating at most ``gap``
+    seconds after the one before it belongs to the same session. Ratings are first summed by rater and
+    slot of ``gap`` + 1 seconds, which lies within one session, so only slots are put in order: their
+    number for one rater is bounded by the time covered, however often the rater rates.
+    """
+    timed = valid_ratings(ratings).where(F.col("rated_at").isNotNull())
+    slot = (F.col("rated_at") - F.col("rated_at") % (gap + 1)).alias("slot")
+    cells = timed.groupBy("user_id", slot, "movie_id").agg(F.min("rated_at").alias("first"), F.max("rated_at").alias("last"), F.count(F.lit(1)).alias("n"))
+    slots = cells.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    order = Window.partitionBy("user_id").orderBy("slot")
+    starts = F.when(F.coalesce(F.col("first") - F.lag("last").over(order) > gap, F.lit(True)), F.col("first"))
+    sessions = slots.select("user_id", "slot", starts.alias("start")).select("user_id", "slot", F.last("start", ignorenulls=True).over(order).alias("start_time"))
+    movies = cells.join(sessions, ["user_id", "slot"]).groupBy("user_id", "start_time", "movie_id").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
+    return movies.groupBy("user_id", "start_time").agg(F.max("last").alias("end_time"), F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_movies"))

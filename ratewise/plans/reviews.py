@@ -12,6 +12,9 @@ category or aspect holding a large share of the rows is pre-reduced on every tas
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -236,3 +239,24 @@ def reviews_with_labels(reviews: DataFrame) -> DataFrame:
     label = F.struct(F.col("category_t").alias("category"), F.col("aspect_t").alias("aspect"), F.col("polarity").alias("sentiment"))
     return with_labels(reviews).groupBy(trim_field("review_id").alias("review_id")).agg(
         F.max_by("comment", "line_id").alias("comment"), F.count(F.lit(1)).alias("n_lines"), F.array_sort(F.collect_set(label)).alias("labels"))
+
+
+def frequent_aspect_sets(reviews: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Sets of labels such as ``STAFF negative`` that at least ``min_share`` of the labelled reviews hold together.
+
+    ``lift`` compares a set's share of the reviews with the product of its labels' shares: above 1, the
+    labels come together more often than by chance. Sets are grown by Spark's frequent-pattern trees, which
+    merge equal label sets before the shuffle. The single labels, at most as many as a review has on
+    average divided by ``min_share``, are looked up in one row.
+    """
+    shared_dir(reviews.sparkSession)
+    polar = keep_polar_sentiment(drop_blank(with_labels(reviews), "aspect_t"))
+    held = polar.groupBy(trim_field("review_id").alias("review_id")).agg(F.collect_set(F.concat_ws(" ", "aspect_t", "polarity")).alias("items")).select("items").persist()
+    n, share = held.count(), Fraction(str(min_share))
+    # The learner rounds its threshold as a floating-point number, so it gets a lower one and the exact one follows.
+    found = FPGrowth(itemsCol="items", minSupport=min_share * (1 - 1e-9)).fit(held).freqItemsets
+    found = found.where(F.col("freq") * share.denominator >= n * share.numerator).select(F.array_sort("items").alias("labels"), F.col("freq").alias("n_reviews")).checkpoint()
+    held.unpersist()
+    single = found.where(F.size("labels") == 1).agg(F.map_from_entries(F.collect_list(F.struct(F.col("labels")[0], F.col("n_reviews") / n))).alias("share"))
+    chance = F.aggregate("labels", F.lit(1.0), lambda p, x: p * F.element_at("share", x))
+    return found.join(F.broadcast(single)).select("labels", "n_reviews", F.when(F.size("labels") == 1, 1.0).otherwise(F.col("n_reviews") / n / chance).alias("lift"))
