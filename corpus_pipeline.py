@@ -36,7 +36,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Drop documents that hold a passage of a benchmark item."""
     ship_package(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.where(F.size(decontamination.passages_of(F.col("text"), benchmark, "item_id", "text")) == 0)
+    return decontamination.drop_passages(docs, "text", benchmark, "item_id", "text")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

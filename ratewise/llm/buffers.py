@@ -91,14 +91,13 @@ def fold(key: Column, parts: int) -> Column:
     return F.pmod(F.crc32(key.cast("string")), F.lit(parts))
 
 
-def sample_by_class(rows: DataFrame, label: str, key: str, per_class: int, max_classes: int = 200) -> DataFrame:
+def sample_by_class(rows: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each value of ``label``, or all of a smaller class.
 
     Rows are taken by a hash of ``key``, so the same table always gives the same sample, and the
-    only thing that reaches the driver is one count per class (the ``max_classes`` largest).
+    only thing that reaches the driver is one count per class.
     """
-    counts = {r[0]: r[1] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count()
-              .orderBy(F.desc("count"), label).limit(max_classes).collect()}
+    counts = {r[0]: r[1] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     if not counts:
         return rows.limit(0)
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_class / n))])

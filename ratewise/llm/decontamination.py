@@ -7,8 +7,9 @@ joined with it, and around each hit the text and the benchmark item are compared
 text is reported for an item if the best stretch along the hit (a match counts 1, a substitution
 -2) holds at least 13 matching words, or 70 % of a shorter item's, and never fewer than 8.
 
-The benchmark is taken in blocks of ``BLOCK_CHARS`` characters, so what is sent to the executors
-is bounded whatever its size; all blocks are looked up in the same pass over the texts.
+The benchmark is taken in blocks of about ``BLOCK_CHARS`` characters, one after another, so what the
+driver and a task hold at a time is bounded whatever its size. Results of all blocks but the last are
+written to the shared folder before the next one is sent.
 
 Defined results: null texts and items have no words. Items of fewer than 8 words are never
 reported. Words are runs of digits, letters and characters beyond ASCII, and A-Z count as a-z.
@@ -18,6 +19,8 @@ Repeated rows are reported alike; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.buffers import hash_words, mix, text_buffer
+from ratewise.session import new_output_dir
 
 MASKS = ("1110101", "1101011", "11001011")
 BLOCK_CHARS = 20_000_000
@@ -104,14 +108,35 @@ def _lookup(text: Column, block: Broadcast) -> Column:
     return passages(text)
 
 
-def passages_of(text: Column, benchmark: DataFrame, item: str, item_text: str) -> Column:
-    """For each text, the benchmark items it holds: item, matched (words) and first_word."""
+def benchmark_blocks(benchmark: DataFrame, item: str, item_text: str) -> Iterator[tuple[Broadcast, bool]]:
+    """Each block's seed table, and whether it is the last. A table is taken back when the next one is asked for."""
     items = benchmark.select(F.col(item).cast("bigint").alias("item"), F.col(item_text).alias("text")).where("item is not null and text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, math.ceil(total / BLOCK_CHARS))
-    columns = []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).orderBy("item", "text").collect()
-        block = Block([r.item for r in rows], [r.text for r in rows])
-        columns.append(_lookup(text, benchmark.sparkSession.sparkContext.broadcast(block)))
-    return F.concat(*columns)
+        shared = benchmark.sparkSession.sparkContext.broadcast(Block([r.item for r in rows], [r.text for r in rows]))
+        yield shared, part + 1 == parts
+        shared.destroy()
+
+
+def find_passages(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str) -> DataFrame:
+    """One row per document and benchmark item it holds: key, item, matched (words) and first_word."""
+    written, out, session = [], new_output_dir(docs.sparkSession, "passages"), docs.sparkSession
+    for block, last in benchmark_blocks(benchmark, item, item_text):
+        found = docs.select(F.col(key).alias("key"), F.explode(_lookup(F.col(text), block)).alias("p")).select("key", "p.item", "p.matched", "p.first_word")
+        if last:
+            return reduce(DataFrame.union, written, found)
+        found.write.parquet(f"{out}/{len(written)}")
+        written.append(session.read.parquet(f"{out}/{len(written)}"))
+
+
+def drop_passages(docs: DataFrame, text: str, benchmark: DataFrame, item: str, item_text: str) -> DataFrame:
+    """The documents that hold no passage of any benchmark item."""
+    out, session = new_output_dir(docs.sparkSession, "without-passages"), docs.sparkSession
+    for i, (block, last) in enumerate(benchmark_blocks(benchmark, item, item_text)):
+        docs = docs.where(F.size(_lookup(F.col(text), block)) == 0)
+        if last:
+            return docs
+        docs.write.parquet(f"{out}/{i}")
+        docs = session.read.parquet(f"{out}/{i}")

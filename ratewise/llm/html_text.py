@@ -11,12 +11,14 @@ or holds an article, or holds most of the page's running text.
 
 Defined results: a null or empty page, and a page without text outside such parts, gives the
 empty string. Text is never cut. Unclosed and stray tags, comments and truncated pages are read as
-browsers do in the usual cases; a page is read in one pass with memory in line with its size.
+browsers do in the usual cases. Time and memory are in line with a page's size, however deeply it is
+nested: what depends on the elements around one is kept with it, and sums are passed up once at the end.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html import unescape
 
@@ -28,8 +30,8 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"  # closes itself
     r"|<(script|style|template|textarea|noscript|svg|iframe|object|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<(/?)([a-z][^\s/>]*)([^>]*+)>"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(/?)([a-z][^\s/>]*+)([^>]*+)>"
     r"|<[!?/][^>]*+>", re.S | re.I)
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead title tr ul".split())
@@ -78,6 +80,13 @@ def _never(tag: str, attrs: str, in_article: bool) -> bool:
     return bool(attrs) and tag not in ("html", "body", "main") and bool(HIDDEN.search(attrs))
 
 
+def _unclosed(m: re.Match) -> bool:
+    """Whether a comment, or an element whose text doesn't count, runs on to the end of the page."""
+    if m[1]:
+        return not re.search(rf"</{m[1]}\s*>\Z", m[0], re.I)
+    return m[0].startswith("<!--") and not m[0].endswith("-->")
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by an empty line."""
     if not page:
@@ -94,6 +103,10 @@ def _read(page: str, spared: frozenset[int]) -> tuple[list[str], list[int], list
     ``spared`` holds such places from an earlier reading.
     """
     tags, parents, skipped = [""], [0], [False]  # the element tree; 0 is the page
+    is_open: Counter[str] = Counter()  # open elements by tag
+    in_article = [False]
+    paragraph: list[int] = [0]  # the outermost p around an element in its list or table; 0: none
+    items: list[dict[str, int]] = [{}]  # and the nearest li, dt, dd, tr, td and th, by tag
     never, levels, plain, in_links = [False], [0], [0], [0]  # plain and in_links: characters right inside an element
     named: dict[int, int] = {}  # place of each element that is skipped by its name
     blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
@@ -115,7 +128,13 @@ def _read(page: str, spared: frozenset[int]) -> tuple[list[str], list[int], list
             texts.append(unescape(raw) if "&" in raw else raw)
             linked += len(raw.strip()) if link else 0
 
-    for m in TOKEN.finditer(page):
+    def close() -> None:
+        nonlocal here
+        is_open[tags[here]] -= 1
+        here = parents[here]
+
+    last, m = page.rfind(">") + 1, None  # no tag can begin behind it, only a comment
+    for m in TOKEN.finditer(page, 0, last):
         add(page[done:m.start()])
         done = m.end()
         tag = (m[3] or m[6] or "").lower()
@@ -127,32 +146,25 @@ def _read(page: str, spared: frozenset[int]) -> tuple[list[str], list[int], list
         elif tag == "br" and texts:
             texts.append(" ")
         if closing:
-            at = here
-            while at and tags[at] != tag:
-                at = parents[at]
-            if at:
+            if is_open[tag]:
                 if tag in BLOCKS:
                     flush()
-                here, link = parents[at], link and tag not in BLOCKS
+                while tags[here] != tag:
+                    close()
+                close()
+                link = link and tag not in BLOCKS
             continue
         if tag in VOID and tag != "hr":
             continue
         block = tag in BLOCKS
         if block:
             flush()
-            at = here
-            while at and tags[at] not in SCOPES:
-                if tags[at] == "p" or tag in CLOSED_BY.get(tags[at], ()):
-                    here = parents[at]
-                    if tags[at] != "p":
-                        break
-                at = parents[at]
+            ended = max((at for kind, at in items[here].items() if tag in CLOSED_BY[kind]), default=0) or paragraph[here]
+            while ended and here >= ended:
+                close()
         if tag == "hr":
             continue
-        inside, at = False, here
-        while tag == "header" and at and not inside:
-            inside, at = tags[at] in ("article", "main"), parents[at]
-        out, level = never[here] or _never(tag, attrs, inside), _named_aside(tag, attrs)
+        out, level = never[here] or _never(tag, attrs, in_article[here]), _named_aside(tag, attrs)
         bad = skipped[here] or out or level > 0 and m.start() not in spared
         if block or bad:  # other inline elements are only markup
             if block:
@@ -164,10 +176,16 @@ def _read(page: str, spared: frozenset[int]) -> tuple[list[str], list[int], list
             levels.append(max(levels[here], level))
             plain.append(0)
             in_links.append(0)
+            is_open[tag] += 1
+            in_article.append(in_article[here] or tag in ("article", "main"))
+            own = {} if tag in SCOPES else items[here]
+            items.append({**own, tag: len(tags) - 1} if tag in CLOSED_BY else own)
+            paragraph.append(0 if tag in SCOPES else paragraph[here] or (len(tags) - 1 if tag == "p" else 0))
             here = len(tags) - 1
             if level and not out:
                 named[here] = m.start()
-    add(page[done:])
+    if not (m and done == last and _unclosed(m)):
+        add(page[done:].split("<!--", 1)[0])
     flush()
     return tags, parents, blocks, _spared(tags, parents, levels, plain, in_links, named) if named and not spared else spared
 
@@ -197,20 +215,23 @@ def _best_blocks(tags: list[str], parents: list[int], blocks: list[tuple[int, st
     if not blocks:
         return []
     points, size, links = [0.0] * len(tags), [0] * len(tags), [0] * len(tags)
+    below = [0.0] * len(tags)  # points from the blocks right inside, of which a parent gets all and each further ancestor half as many
     for at, text, linked in blocks:
-        value, part = 1 + text.count(",") + min(len(text) / 100, 3.0), 1.0
+        value = 1 + text.count(",") + min(len(text) / 100, 3.0)
         if tags[at] not in ("p", "pre", "td", "blockquote", "li") and tags[at] not in HEADINGS:
             points[at] += value  # text right inside a container
         elif tags[at] in HEADINGS:
             value = 0.0
+        below[at] += value
         size[at] += len(text)
         links[at] += linked
-        while at:
-            at = parents[at]
-            points[at] += value * part
-            size[at] += len(text)
-            links[at] += linked
-            part /= 2
+    passed = [0.0] * len(tags)
+    for i in range(len(tags) - 1, 0, -1):  # children come after their parents
+        passed[parents[i]] += below[i] + passed[i] / 2
+        points[i] += passed[i]
+        size[parents[i]] += size[i]
+        links[parents[i]] += links[i]
+    points[0] += passed[0]
     score = [p * (1 - min(1.0, k / max(1, n))) for p, n, k in zip(points, size, links)]
     holders = [i for i in range(len(tags)) if size[i] and tags[i] not in ("p", *HEADINGS)] or [0]
     best = max(holders, key=lambda i: (score[i], -i))

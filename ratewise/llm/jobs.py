@@ -92,9 +92,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items: one row per document and item."""
-    found = decontamination.passages_of(F.col("text"), _table(spark, data_dir, "benchmark"), "item_id", "text")
-    return _table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("p")) \
-        .select("doc_id", F.col("p.item").alias("item_id"), F.col("p.matched").alias("matched_words"), "p.first_word")
+    found = decontamination.find_passages(_table(spark, data_dir, "documents"), "doc_id", "text", _table(spark, data_dir, "benchmark"), "item_id", "text")
+    return found.select(F.col("key").alias("doc_id"), F.col("item").alias("item_id"), F.col("matched").alias("matched_words"), "first_word")
 
 
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:

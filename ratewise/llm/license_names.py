@@ -77,11 +77,11 @@ LICENSES = [
     ("qpl", rf"q public {L}", "qpl 1 0"),
     ("mulan", rf"mulan (?:psl|permissive software {L})", "mulanpsl 2 0"),
     ("openrail", rf"(?:creativeml )?open ?rail(?: m)? {L}", "openrail"),
-    ("cc-by-nc-nd", r"(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s?)", "cc by nc nd 4 0"),
-    ("cc-by-nc-sa", r"(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:sa|share ?alike)", "cc by nc sa 4 0"),
-    ("cc-by-nc", r"(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial)", "cc by nc 4 0"),
-    ("cc-by-nd", r"(?:cc|creative commons) (?:by|attribution) (?:nd|no ?deriv(?:ative)?s?)", "cc by nd 4 0"),
-    ("cc-by-sa", r"(?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)", "cc by sa 4 0"),
+    ("cc-by-nc-nd", r"(?:cc |creative commons )(?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s?)", "cc by nc nd 4 0"),
+    ("cc-by-nc-sa", r"(?:cc |creative commons )(?:by|attribution) (?:nc|non ?commercial) (?:sa|share ?alike)", "cc by nc sa 4 0"),
+    ("cc-by-nc", r"(?:cc |creative commons )(?:by|attribution) (?:nc|non ?commercial)", "cc by nc 4 0"),
+    ("cc-by-nd", r"(?:cc |creative commons )(?:by|attribution) (?:nd|no ?deriv(?:ative)?s?)", "cc by nd 4 0"),
+    ("cc-by-sa", r"(?:cc |creative commons )(?:by|attribution) (?:sa|share ?alike)", "cc by sa 4 0"),
     ("cc-by", r"cc by|creative commons attribution", "cc by 4 0"),
     ("cc0", r"cc0(?: 1 0)?|creative commons zero", "cc0 1 0"),
 ]

@@ -2,8 +2,8 @@
 
 Each license gives three rules: a grant ("licensed under the ..."), an SPDX identifier line and the
 bare name; further rules know sentences of the license texts and of the usual file headers, and
-notices that name no license. A rule has a priority and a keyword:
-its regular expression runs only on texts that hold the keyword, and no rule at all on texts
+notices that name no license. A rule has a priority and keywords:
+its regular expression runs only on texts that hold one of them, and no rule at all on texts
 without any of a few stems that every rule needs. Where detections overlap, one that lies inside
 another of the same or a better priority is dropped, so "version 2 of the GNU GPL" isn't also
 reported as the GPL of any version.
@@ -33,38 +33,48 @@ STEMS = ("licen", "lizen", "spdx", "rights", "rechte", "droits", "derechos", "do
 CERTAINTY = (1.0, 0.95, 0.9, 0.7)
 
 
-def _keyword(pattern: str) -> str:
-    """The first plain word that every match of the pattern holds; empty if there is none."""
-    depth, word, words, top = 0, "", [], False
-    for c in pattern + " ":
-        depth += (c in "([") - (c in ")]")
-        top |= c == "|" and depth == 0
-        if depth == 0 and (c.isalnum() and c.isascii()):
-            word += c
-        else:
-            if c in "?*[])":
-                word = ""
-            words.append(word)
-            word = ""
-    return "" if top else max(words, key=len)
+def _keywords(pattern: str) -> list[str]:
+    """Plain stretches of which every match of the pattern holds at least one; the longest there are."""
+    branches, best, run, i = [], [""], "", 0
+    longer = lambda a, b: max(a, b, key=lambda words: min(map(len, words)))
+    while i < len(pattern):
+        c, i = pattern[i], i + 1
+        if c not in "(|[{\\.?*+":
+            run += c
+            continue
+        best, run = longer(best, [run[:-1] if c in "?*" else run]), ""  # a character before ? or * may be missing
+        if c == "|":
+            branches, best = branches + best, [""]
+        elif c == "\\":
+            i += 1
+        elif c in "[{":
+            i = pattern.index("]" if c == "[" else "}", i) + 1
+        elif c == "(":
+            start, depth = i, 1
+            while depth:
+                depth += (pattern[i] == "(") - (pattern[i] == ")")
+                i += 1
+            if pattern[i:i + 1] not in ("?", "*"):
+                best = longer(best, _keywords(pattern[start:i - 1].removeprefix("?:")))
+    return branches + longer(best, [run])
 
 
 def rules() -> list[dict]:
-    """All rules in order: priority (0 is best), label, keyword and pattern over blank-separated words."""
+    """All rules in order: priority (0 is best), label, keywords and pattern over blank-separated words."""
     found = []
     for label, name, spdx in LICENSES:
-        found.append((0, label, f"{GRANT} (?:{name})", _keyword(name)))
-        found.append((2, label, f"spdx license identifier {spdx}", "spdx"))
-        found.append((3, label, name, _keyword(name)))
-    found += [(1, label, sentence, _keyword(sentence)) for label, sentence in WORDING]
-    found += [(3, label, notice, _keyword(notice)) for label, notice in NOTICES]
-    return [{"priority": p, "label": label, "keyword": key, "pattern": f"(?<![^ ])(?:{pattern})(?![^ ])"} for p, label, pattern, key in found]
+        found.append((0, label, f"{GRANT} (?:{name})", _keywords(name)))
+        found.append((2, label, f"spdx license identifier {spdx}", [f"identifier {spdx}"]))
+        found.append((3, label, name, _keywords(name)))
+    found += [(1, label, sentence, _keywords(sentence)) for label, sentence in WORDING]
+    found += [(3, label, notice, _keywords(notice)) for label, notice in NOTICES]
+    return [{"priority": p, "label": label, "keywords": keys, "pattern": f"(?<![^ ])(?:{pattern})(?![^ ])"} for p, label, pattern, keys in found]
 
 
 def detections(words: Column) -> Column:
     """(start, end, priority, label) of every rule's matches, before overlaps are resolved."""
-    table = F.from_json(F.lit(json.dumps(rules())), "array<struct<priority: int, label: string, keyword: string, pattern: string>>")
-    fitting = F.filter(table, lambda r: F.contains(words, r["keyword"]))
+    table = F.from_json(F.lit(json.dumps(rules())), "array<struct<priority: int, label: string, keywords: array<string>, pattern: string>>")
+    fitting = F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(words, k)))
     return F.flatten(F.transform(fitting, lambda r: F.transform(
         match_spans(words, r["pattern"]),
         lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("far"), r["priority"].alias("priority"), r["label"].alias("label")))))

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +38,22 @@ STEEPNESS = 1.5
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
 
 
-def load_encoder(path: str) -> tiktoken.Encoding:
-    """An encoder for a byte-level BPE tokenizer file (JSON), several times as fast as its own library.
+@dataclass
+class Encoder:
+    """fast: several times as fast as ``whole``, but fails on runs of a million blanks; both give the same ids."""
+
+    fast: tiktoken.Encoding
+    whole: Tokenizer
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def load_encoder(path: str) -> Encoder:
+    """An encoder for a byte-level BPE tokenizer file (JSON).
 
     Such files write each byte as a printable character: itself if printable, else 256 and up.
     """
@@ -49,10 +64,10 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
     special = {t["content"]: t["id"] for t in file["added_tokens"]}
     ranks = {bytes(byte[c] for c in word): i for word, i in file["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return Encoder(tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), Tokenizer.from_file(path))
 
 
-def pieces_of(text: Column, encoder: tiktoken.Encoding, session: SparkSession, size: int, end: int) -> Column:
+def pieces_of(text: Column, encoder: Encoder, session: SparkSession, size: int, end: int) -> Column:
     """The pieces of each document; the first of a long one is the shorter."""
     shared = session.sparkContext.broadcast(encoder)
 
@@ -60,7 +75,7 @@ def pieces_of(text: Column, encoder: tiktoken.Encoding, session: SparkSession, s
     def cut(texts: pa.Array) -> pa.Array:
         bounds, starts, lengths, sums = [0], [], [], []
         for t in texts:
-            ids = np.append(shared.value.encode_to_numpy(t.as_py() or "", allowed_special="all"), end).astype("<u4")
+            ids = np.append(shared.value.encode(t.as_py() or ""), end).astype("<u4")
             at = 0
             while at < len(ids):
                 stop = at + ((len(ids) - at) % size or size)
@@ -188,7 +203,7 @@ def place_pieces(plan: Plan, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np
     return plan.sequence[slot] + turn, plan.offset[slot] + place * lengths
 
 
-def pack_documents(docs: DataFrame, key: str, text: str, encoder: tiktoken.Encoding, size: int = 1024, end: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, key: str, text: str, encoder: Encoder, size: int = 1024, end: int = 2) -> DataFrame:
     """One row per piece: key, piece, start, length, ids_crc32, sequence_id and offset."""
     session = docs.sparkSession
     shared_dir(session)

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.spans import match_spans
+from ratewise.llm.spans import let, match_spans, scan
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -91,27 +91,36 @@ def labelled_strings(docs: DataFrame, key: str, text: str, sample_rows: int = 20
 def randomness(value: Column, model: RandomnessModel) -> Column:
     """Average log-likelihood ratio of the value's neighbouring characters."""
     table = F.from_json(F.lit(json.dumps(model.ratios)), "array<double>")
-    code = lambda at: F.ascii(F.substring(value, at, F.lit(1))) - FIRST
-    total = F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda acc, i: acc + F.get(table, code(i) * CODES + code(i + 1)))
-    return total / (F.length(value) - 1)
+    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("total"))
+
+    def step(acc: Column, x: Column) -> Column:
+        return let(F.ascii(x) - FIRST, lambda code: F.struct(
+            code.alias("last"), (acc["total"] + F.when(acc["last"].isNull(), 0.0).otherwise(F.get(table, acc["last"] * CODES + code))).alias("total")))
+
+    return F.aggregate(F.split(value, ""), start, step, lambda acc: acc["total"]) / (F.length(value) - 1)
+
+
+SPAN = "struct<start: int, kind: int, end: int>"
 
 
 def _spans(text: Column, kind: int, pattern: str, gate: Column, keep=None) -> Column:
     """Array of (start, kind, end) of the matches; texts that fail the gate aren't searched."""
     found = F.transform(match_spans(text, F.lit(pattern), keep), lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end")))
-    return F.when(gate, found).otherwise(F.expr("cast(array() as array<struct<start: int, kind: int, end: int>>)"))
+    return F.when(gate, found).otherwise(F.expr(f"cast(array() as array<{SPAN}>)"))
 
 
 def find_secrets(docs: DataFrame, text: str, model: RandomnessModel, into: str = "secrets") -> DataFrame:
     """The same rows with a column of spans (start, kind as an index of ``KINDS``, end), by start, then kind."""
     body = F.coalesce(F.col(text), F.lit(""))
     long_value = lambda x: F.length(F.regexp_extract(x, ASSIGN, 2)) >= 12
-    known = F.concat(_spans(body, 0, ASSIGN, body.rlike(ASSIGN), long_value), _spans(body, 1, ACCESS, F.contains(body, F.lit("AKIA"))),
-                     _spans(body, 2, HEX, body.rlike(HEX)))
     bar = lambda x: F.when(F.length(x) < SHORT, model.threshold + MARGIN).otherwise(model.threshold)
-    random = _spans(body, 3, TOKEN, body.rlike(TOKEN), lambda x: randomness(x, model) > bar(x))
-    added = F.filter(random, lambda r: ~F.exists(known, lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
-    return docs.withColumn(into, F.array_sort(F.concat(known, added)))
+    every = F.concat(_spans(body, 0, ASSIGN, body.rlike(ASSIGN), long_value), _spans(body, 1, ACCESS, F.contains(body, F.lit("AKIA"))),
+                     _spans(body, 2, HEX, body.rlike(HEX)), _spans(body, 3, TOKEN, body.rlike(TOKEN), lambda x: randomness(x, model) > bar(x)))
+    # In order of their starts, known forms first, a random string is covered if a known form before it reaches its end.
+    random = lambda s: s["kind"] == KINDS.index("random")
+    reach = lambda far, s: F.when(random(s), far).otherwise(F.greatest(far, s["end"]))
+    added = lambda far, s: F.when(random(s) & (s["end"] <= far), F.expr(f"cast(array() as array<{SPAN}>)")).otherwise(F.array(s))
+    return docs.withColumn(into, scan(F.array_sort(every), F.lit(0), reach, added, SPAN))
 
 
 def span_text(spans: Column) -> Column:
@@ -122,11 +131,10 @@ def span_text(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every stretch of overlapping spans replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.when((s["start"] >= acc["at"]) | (acc["at"] == 0), F.concat(acc["parts"], F.array(F.substring(text, acc["at"] + 1, s["start"] - acc["at"])))).otherwise(acc["parts"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), gap.alias("parts"))
-
-    whole = F.aggregate(spans, start, step, lambda acc: F.array_join(F.concat(acc["parts"], F.array(F.substring(text, acc["at"] + 1, F.length(text)))), mark))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    gap = lambda at, s: F.when((s["start"] >= at) | (at == 0), F.array(F.struct(at.alias("start"), s["start"].alias("end")))) \
+        .otherwise(F.expr("cast(array() as array<struct<start: int, end: int>>)"))
+    gaps = F.concat(scan(spans, F.lit(0), lambda at, s: F.greatest(at, s["end"]), gap, "struct<start: int, end: int>"),
+                    F.array(F.struct(F.array_max(F.transform(spans, lambda s: s["end"])).alias("start"), F.length(text).alias("end"))))
+    # Four bytes for each character, so a place is found without counting from the text's start.
+    wide = lambda whole: F.transform(gaps, lambda g: F.decode(F.substring(whole, 4 * g["start"] + 1, 4 * (g["end"] - g["start"])), "UTF-32"))
+    return F.when(F.size(spans) > 0, F.array_join(let(F.encode(text, "UTF-32"), wide), mark)).otherwise(text)

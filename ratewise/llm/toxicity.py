@@ -35,6 +35,8 @@ DIM = 8
 BUCKET_BITS = 16
 BLANK = 1 << BUCKET_BITS  # the bucket of the blank words behind a text; its embedding stays zero
 PIECE = 1 << 14
+#: Words of a text to learn from: of a longer one, runs of ``RUN`` words spread evenly over the whole text.
+TRAIN_WORDS, RUN = 1 << 13, 1 << 8
 
 
 @dataclass
@@ -163,17 +165,24 @@ def best_cut(scores: np.ndarray, truth: np.ndarray) -> float:
     return float(edges[best[gaps[best].argmax()]])
 
 
+def training_words(hashes: np.ndarray) -> np.ndarray:
+    if len(hashes) <= TRAIN_WORDS:
+        return hashes
+    starts = np.linspace(0, len(hashes) - RUN, TRAIN_WORDS // RUN).astype(np.int64)
+    return hashes[(starts[:, None] + np.arange(RUN)).ravel()]
+
+
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes, bounds = hash_words(*text_buffer(batch.column(2)))
-        words = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+        words = [training_words(hashes[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words, pa.binary())], ["toxic", "language", "words"])
 
 
 def fit_toxicity_model(sample: DataFrame, key: str, text: str, toxic: str, language: str, min_language: int = 40) -> ToxicityModel | None:
-    """Learn from a bounded sample of labelled texts, which is read whole; every fifth calibrates.
+    """Learn from a bounded sample of labelled texts; every fifth calibrates.
 
-    The driver gets the sample as packed word hashes, 8 bytes a word, and never its texts. A
+    The driver gets the sample as packed word hashes, 8 bytes a word and ``TRAIN_WORDS`` words a text at most. A
     language with fewer than ``min_language`` calibration rows uses the threshold of them all.
     Returns None if the sample doesn't hold both classes.
     """
