@@ -1,21 +1,16 @@
-"""Incrementally maintained tables: merged totals and keyed upserts.
-
-A table is a row of immutable versions, each a complete Parquet copy in a folder of its own. A merge
-reads the latest version, combines it with the new input, writes the result and then publishes it as
-the next version with one atomic rename. A job that dies half-way has published nothing and can be run
-again; of two merges that started from the same version, the second to publish fails and changes
-nothing. Each merge rewrites a table whose size is bounded by its keys (movies, users, words), never by
-the number of input lines.
-
-Merges of whole files also record which files they merged (a ledger published as part of the same
-version), so delivering a file twice adds nothing.
+"""Incrementally maintained tables: totals and keyed rows that grow delivery by delivery.
+
+A table is a Parquet folder partitioned by delivery. Each delivery writes its own part: a file's partial
+totals, or a batch's parsed rows. Spark replaces the parts of the deliveries that are written and leaves
+the others alone, so a delivery that comes again replaces itself, deliveries can be written at the same time,
+and no write reads or rewrites what came before. Readers combine the parts: totals are added up, and of
+keyed rows the latest line wins, whatever order the batches came in. A delivery without a single row
+to store leaves the table as it is.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,79 +23,20 @@ from ratewise.sources.ratings import (latest_by_key, movie_lines_parsed, read_ra
 from ratewise.sources.reviews import read_reviews
 
 
-class ConcurrentMergeError(RuntimeError):
-    """Another merge has published this version; run the merge again on top of it."""
-
-
-def numbered_children(spark: SparkSession, path: str, prefix: str, holding: str | None = None) -> list[int]:
-    """The numbers n, ascending, for which ``path`` has a child ``<prefix>n`` (that holds a file ``holding``)."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    root = hadoop.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = [(s.getPath(), s.getPath().getName().removeprefix(prefix)) for s in fs.listStatus(root) if s.getPath().getName().startswith(prefix)]
-    return sorted(int(n) for child, n in found if n.isdigit() and (holding is None or fs.exists(hadoop.Path(child, holding))))
-
-
-class VersionedTable:
-    """Versions of one table under ``path``.
-
-    ``versions/v=<n>`` is a one-row text file that names the folder of version n; the folder holds one
-    Parquet table per part.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def versions(self) -> list[int]:
-        """Published version numbers, ascending."""
-        return numbered_children(self.spark, f"{self.path}/versions", "v=")
-
-    def latest(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def read(self, version: int, part: str = "rows") -> DataFrame:
-        folder = self.spark.read.text(f"{self.path}/versions/v={version}").first()[0]
-        return self.spark.read.parquet(f"{self.path}/{folder}/{part}")
-
-    def publish(self, version: int, **parts: DataFrame) -> int:
-        """Write the parts and make them version ``version``; an error if that version exists by then."""
-        folder = f"data-{uuid.uuid4().hex}"
-        for part, rows in parts.items():
-            rows.write.parquet(f"{self.path}/{folder}/{part}")
-        sc = self.spark.sparkContext
-        hadoop = sc._jvm.org.apache.hadoop.fs
-        name, target = hadoop.Path(f"{self.path}/{folder}/name"), hadoop.Path(f"{self.path}/versions/v={version}")
-        fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
-        fs.mkdirs(target.getParent())
-        out = fs.create(name)
-        out.write(bytearray(folder.encode()))
-        out.close()
-        try:  # unlike a FileSystem's, this rename never replaces a file
-            hadoop.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration()).rename(name, target, sc._gateway.new_array(hadoop.Options.Rename, 0))
-        except Py4JJavaError as e:
-            if version in self.versions():
-                raise ConcurrentMergeError(f"version {version} of {self.path} was published by another merge") from e
-            raise
-        return version
-
-
-def _next(version: int | None) -> int:
-    return 0 if version is None else version + 1
+def store_delivery(rows: DataFrame, table_path: str, delivery: str) -> None:
+    """Make ``rows`` the part of the table that this delivery holds."""
+    named = rows.withColumn("delivery", F.lit(delivery))
+    named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(table_path)
 
 
-def _has_merged(table: VersionedTable, version: int | None, name: str) -> bool:
-    return version is not None and not table.read(version, "merged_files").where(F.col("src") == name).isEmpty()
-
-
-def _publish_merge(table: VersionedTable, rows: DataFrame, version: int | None, name: str) -> None:
-    """Publish merged rows together with the ledger of all files merged so far."""
-    entry = table.spark.createDataFrame([(name,)], "src string")
-    ledger = entry if version is None else table.read(version, "merged_files").unionByName(entry)
-    table.publish(_next(version), rows=rows, merged_files=ledger)
+def delivered_rows(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The rows of all deliveries; none before the first one."""
+    try:
+        return spark.read.schema(f"{schema}, delivery string").parquet(table_path).drop("delivery")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 # ---- per-movie rating totals -------------------------------------------------------------------
@@ -108,28 +44,18 @@ def _publish_merge(table: VersionedTable, rows: DataFrame, version: int | None,
 TOTALS_SCHEMA = "movie_id string, rating_sum double, n_ratings bigint"
 
 
-def merge_rating_file(spark: SparkSession, table_path: str, file_lines: DataFrame, file_name: str) -> bool:
-    """Merge one rating file's valid ratings into the per-movie totals; False if already merged."""
-    table = VersionedTable(spark, table_path)
-    v = table.latest()
-    if _has_merged(table, v, file_name):
-        return False
+def merge_rating_file(table_path: str, file_lines: DataFrame, file_name: str) -> None:
+    """Store one rating file's sums and counts of valid ratings per movie."""
     partial = (valid_ratings(read_ratings(file_lines)).groupBy("movie_id")
                .agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("n_ratings")))
-    base = table.read(v) if v is not None else spark.createDataFrame([], TOTALS_SCHEMA)
-    merged = (base.unionByName(partial).groupBy("movie_id")
-              .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings")))
-    _publish_merge(table, merged, v, file_name)
-    return True
+    store_delivery(partial, table_path, file_name)
 
 
 def rating_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """The current totals: ``movie_id, rating_sum, n_ratings, avg_rating``."""
-    table = VersionedTable(spark, table_path)
-    v = table.latest()
-    t = table.read(v) if v is not None else spark.createDataFrame([], TOTALS_SCHEMA)
-    return t.select("movie_id", "rating_sum", "n_ratings",
-                    (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
+    t = (delivered_rows(spark, table_path, TOTALS_SCHEMA).groupBy("movie_id")
+         .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings")))
+    return t.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))
 
 
 # ---- review statistics -------------------------------------------------------------------------
@@ -149,72 +75,46 @@ def review_file_counts(reviews: DataFrame, stop: StopWords) -> DataFrame:
     return count_by(labels, ["metric", "item"]).unionByName(words)
 
 
-def merge_review_file(spark: SparkSession, table_path: str, file_lines: DataFrame, file_name: str,
-                      stop: StopWords) -> bool:
-    """Merge one review file's counts into the running totals; False if already merged."""
-    table = VersionedTable(spark, table_path)
-    v = table.latest()
-    if _has_merged(table, v, file_name):
-        return False
-    partial = review_file_counts(read_reviews(file_lines), stop)
-    base = table.read(v) if v is not None else spark.createDataFrame([], COUNTS_SCHEMA)
-    merged = base.unionByName(partial).groupBy("metric", "item").agg(F.sum("n").alias("n"))
-    _publish_merge(table, merged, v, file_name)
-    return True
+def merge_review_file(table_path: str, file_lines: DataFrame, file_name: str, stop: StopWords) -> None:
+    """Store one review file's counts."""
+    store_delivery(review_file_counts(read_reviews(file_lines), stop), table_path, file_name)
 
 
 def review_stats_totals(spark: SparkSession, table_path: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Current review statistics; the word threshold applies to the merged totals."""
-    table = VersionedTable(spark, table_path)
-    v = table.latest()
-    t = table.read(v) if v is not None else spark.createDataFrame([], COUNTS_SCHEMA)
-    return t.where((F.col("metric") != "word") | (F.col("n") > threshold)).select("metric", "item", "n")
+    """Current review statistics; the word threshold applies to the totals."""
+    t = delivered_rows(spark, table_path, COUNTS_SCHEMA).groupBy("metric", "item").agg(F.sum("n").alias("n"))
+    return t.where((F.col("metric") != "word") | (F.col("n") > threshold))
 
 
 # ---- keyed upserts -----------------------------------------------------------------------------
 
-def upsert_catalog_batch(spark: SparkSession, table_path: str, batch_lines: DataFrame) -> int:
-    """Upsert accepted catalog lines: the line with the largest ``line_id`` per id wins entirely.
-
-    Rows keep their ``line_id``, so batches may come in any size, twice, or out of order.
-    """
-    table = VersionedTable(spark, table_path)
-    v = table.latest()
-    new = movie_lines_parsed(batch_lines).select("movie_id", "title", "genres", "line_id")
-    rows = new if v is None else table.read(v).unionByName(new)
-    merged = latest_by_key(rows.withColumn("_order", F.col("line_id")), "movie_id", "_order",
-                           ["title", "genres", "line_id"])
-    return table.publish(_next(v), rows=merged)
+def upsert_catalog_batch(table_path: str, batch_lines: DataFrame, batch: str) -> None:
+    """Store the accepted catalog lines of a batch, one row per movie."""
+    new = movie_lines_parsed(batch_lines).withColumn("_order", F.col("line_id"))
+    store_delivery(latest_by_key(new, "movie_id", "_order", ["title", "genres", "line_id"]), table_path, batch)
 
 
 def catalog_table(spark: SparkSession, table_path: str) -> DataFrame:
-    table = VersionedTable(spark, table_path)
-    v = table.latest()
-    if v is None:
-        return spark.createDataFrame([], "movie_id string, title string, genres array<string>")
-    return table.read(v).select("movie_id", "title", "genres")
+    """The current catalog: the line with the largest ``line_id`` per id wins entirely."""
+    rows = delivered_rows(spark, table_path, "movie_id string, title string, genres array<string>, line_id bigint")
+    return latest_by_key(rows, "movie_id", "line_id", ["title", "genres"])
+
+
+def _latest_profiles(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(
+        F.max_by("gender", "gender_line_id").alias("gender"), F.max("gender_line_id").alias("gender_line_id"),
+        F.max_by("age", "age_line_id").alias("age"), F.max("age_line_id").alias("age_line_id"))
 
 
-def upsert_users_batch(spark: SparkSession, table_path: str, batch_lines: DataFrame) -> int:
-    """Upsert user lines: each attribute takes the value of the latest line valid for it."""
-    table = VersionedTable(spark, table_path)
-    v = table.latest()
+def upsert_users_batch(table_path: str, batch_lines: DataFrame, batch: str) -> None:
+    """Store the user lines of a batch, one row per user with the lines that its gender and age come from."""
     new = user_lines_parsed(batch_lines).select(
         "user_id", "gender", F.col("line_id").alias("gender_line_id"), "age",
         F.when(F.col("age").isNotNull(), F.col("line_id")).alias("age_line_id"))
-    rows = new if v is None else table.read(v).unionByName(new)
-    merged = rows.groupBy("user_id").agg(
-        F.max_by("gender", "gender_line_id").alias("gender"),
-        F.max("gender_line_id").alias("gender_line_id"),
-        F.max_by("age", "age_line_id").alias("age"),
-        F.max("age_line_id").alias("age_line_id"))
-    return table.publish(_next(v), rows=merged)
+    store_delivery(_latest_profiles(new), table_path, batch)
 
 
 def user_table(spark: SparkSession, table_path: str) -> DataFrame:
-    table = VersionedTable(spark, table_path)
-    v = table.latest()
-    if v is None:
-        return spark.createDataFrame([], "user_id string, gender string, age int, age_group string")
-    t = table.read(v)
-    return t.select("user_id", "gender", "age", bucket_age(F.col("age")).alias("age_group"))
+    """Current profiles: each attribute takes the value of the latest line valid for it."""
+    rows = delivered_rows(spark, table_path, "user_id string, gender string, gender_line_id bigint, age int, age_line_id bigint")
+    return _latest_profiles(rows).select("user_id", "gender", "age", bucket_age(F.col("age")).alias("age_group"))

@@ -26,7 +26,6 @@ from ratewise.operators.aggregates import segment_count
 from ratewise.operators.filters import with_labels
 from ratewise.operators.joins import attach_titles
 from ratewise.operators.stopwords import StopWords, drop_stopwords, explode_tokens
-from ratewise.plans.incremental import VersionedTable, numbered_children
 from ratewise.plans.pipelines import cleaned_review_lines
 from ratewise.plans.reviews import raw_tokens
 from ratewise.sources.lines import LINE_SCHEMA
@@ -69,9 +68,7 @@ def _batch_writer(out_dir: str, keys: list[str], values: list[str]) -> Callable[
         batch.write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
             current = latest_rows(batch.sparkSession, out_dir, keys, values, upto=batch_id)
-            snapshot = VersionedTable(batch.sparkSession, f"{out_dir}/snapshot")
-            if batch_id not in snapshot.versions():  # a replayed batch has the same snapshot
-                snapshot.publish(batch_id, rows=current)
+            current.write.mode("overwrite").parquet(f"{out_dir}/snapshot/batch_id={batch_id}")
     return write
 
 
@@ -87,9 +84,17 @@ def _start(df: DataFrame, out_dir: str, name: str, output_mode: str, options: St
     return w.start()
 
 
+def finished(spark: SparkSession, path: str) -> list[int]:
+    """The batches, ascending, whose folder ``<path>/batch_id=<id>`` is written completely."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    marks = hadoop.Path(f"{path}/batch_id=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(int(s.getPath().getParent().getName().removeprefix("batch_id=")) for s in found)
+
+
 def written_batches(spark: SparkSession, out_dir: str, after: int = -1, upto: int | None = None) -> DataFrame:
     """Result rows with their ``batch_id``, of completely written batches only."""
-    batches = [b for b in numbered_children(spark, f"{out_dir}/result", "batch_id=", holding="_SUCCESS") if b > after and (upto is None or b <= upto)]
+    batches = [b for b in finished(spark, f"{out_dir}/result") if b > after and (upto is None or b <= upto)]
     if not batches:  # keep the columns: read all that is there and take no row
         return spark.read.parquet(f"{out_dir}/result").where(F.lit(False))
     return spark.read.option("basePath", f"{out_dir}/result").parquet(*[f"{out_dir}/result/batch_id={b}" for b in batches])
@@ -101,12 +106,11 @@ def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], values: list
 
     Starts from the newest snapshot (at or before ``upto``) and reads only later batches.
     """
-    snapshots = [v for v in VersionedTable(spark, f"{out_dir}/snapshot").versions()
-                 if upto is None or v < upto]
+    snapshots = [b for b in finished(spark, f"{out_dir}/snapshot") if upto is None or b < upto]
     base = snapshots[-1] if snapshots else -1
     rows = written_batches(spark, out_dir, base, upto)
     if snapshots:
-        rows = rows.unionByName(VersionedTable(spark, f"{out_dir}/snapshot").read(base).withColumn("batch_id", F.lit(base)))
+        rows = rows.unionByName(spark.read.parquet(f"{out_dir}/snapshot/batch_id={base}").withColumn("batch_id", F.lit(base)))
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col("_v." + v).alias(v) for v in values])
 

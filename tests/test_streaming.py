@@ -32,7 +32,7 @@ def test_movie_stats_stream_with_snapshots_and_restart(spark, data_root, tmp_pat
     S.start_movie_rating_stats(spark, in_dir, out_dir, options).awaitTermination()
     deliver(i.lines("rating_lines").where(F.col("src") != "ratings_1.txt"), in_dir, 3)
     S.start_movie_rating_stats(spark, in_dir, out_dir, options).awaitTermination()
-    assert len(S.VersionedTable(spark, f"{out_dir}/snapshot").versions()) >= 2
+    assert len(S.finished(spark, f"{out_dir}/snapshot")) >= 2
     got = S.movie_rating_stats_result(spark, out_dir, i.titles())
     assert diff(got.collect(), jobs.movie_rating_stats(spark, data_dir).collect()) == []
 
