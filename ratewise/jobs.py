@@ -18,6 +18,7 @@ from ratewise.plans import pipelines as J
 from ratewise.plans import quality as Q
 from ratewise.plans import ratings as R
 from ratewise.plans import reviews as V
+from ratewise.plans import similarity as S
 from ratewise.plans.inputs import Inputs
 from ratewise.session import new_output_dir
 from ratewise.sources.ratings import read_rating_times, read_timed_ratings, valid_ratings
@@ -180,6 +181,22 @@ def rating_sessions(spark: SparkSession, data_dir: str, gap: int = 86_400) -> Da
     return R.rating_sessions(read_rating_times(Inputs(spark, data_dir).lines("rating_lines")), gap)
 
 
+def movie_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each movie's average rating developed from month to month."""
+    return R.movie_rating_history(read_rating_times(Inputs(spark, data_dir).lines("rating_lines")))
+
+
+def movie_ranking_changes(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    """How the second rating file moved each movie in the ranking by average rating."""
+    i = Inputs(spark, data_dir)
+    return R.movie_ranking_changes(i.ratings(), i.titles(), min_count)
+
+
+def similar_movies(spark: SparkSession, data_dir: str, min_common: int = 5) -> DataFrame:
+    """For each movie, the ten others that their common raters rated most alike."""
+    return S.similar_movies(Inputs(spark, data_dir).ratings(), min_common)
+
+
 def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the streaming daily counts: per UTC day, count and mean of valid ratings."""
     return R.daily_rating_counts(read_timed_ratings(Inputs(spark, data_dir).lines("rating_lines")))
@@ -302,6 +319,12 @@ def distinctive_words_by_category(spark: SparkSession, data_dir: str, threshold:
     return V.distinctive_words_by_category(i.reviews(), i.stopwords(), threshold, k)
 
 
+def example_reviews(spark: SparkSession, data_dir: str, k: int = V.DEFAULT_K, n: int = 3, stopword_method: str = "inline") -> DataFrame:
+    """For each category and polarity, the ``n`` reviews that best show its top words, to quote beside them."""
+    i = Inputs(spark, data_dir)
+    return V.example_reviews(i.reviews(), i.stopwords(stopword_method), k, n)
+
+
 def reviews_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per review with its comment once and all its labels, to count reviews instead of lines."""
     return V.reviews_with_labels(Inputs(spark, data_dir).reviews())

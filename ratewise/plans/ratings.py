@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ratewise.operators.aggregates import avg_count_by, count_by, segment_average
 from ratewise.operators.filters import AGE_GROUPS, explode_genres, filter_by_support
 from ratewise.operators.joins import attach_demographics, attach_genres, attach_titles
+from ratewise.operators.ordering import number_rows
 from ratewise.operators.topk import best_per_group, top_one
+from ratewise.session import shared_dir
 from ratewise.sources.ratings import valid_ratings
 
 AGE_COLUMNS = ("avg_0_18", "avg_18_35", "avg_35_50", "avg_50_plus")
@@ -270,3 +272,39 @@ def rating_sessions(ratings: DataFrame, gap: int = 86_400) -> DataFrame:
     sessions = slots.select("user_id", "slot", starts.alias("start")).select("user_id", "slot", F.last("start", ignorenulls=True).over(order).alias("start_time"))
     movies = cells.join(sessions, ["user_id", "slot"]).groupBy("user_id", "start_time", "movie_id").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
     return movies.groupBy("user_id", "start_time").agg(F.max("last").alias("end_time"), F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_movies"))
+
+
+#: Start of the year 10000 in Unix seconds, beyond what a date can show in four digits.
+LAST_TIME = 253_402_300_800
+
+
+def movie_rating_history(ratings: DataFrame) -> DataFrame:
+    """Each movie's ratings by UTC month of rating time, with the number and mean of all its ratings so far.
+
+    ``ratings`` come from ``read_rating_times``; those without a time before the year 10000 count nowhere. Ratings are
+    summed by movie and month first, so the running totals see one row per month however popular the movie is.
+    """
+    timed = valid_ratings(ratings).where(F.col("rated_at") < LAST_TIME)
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int")), "month")
+    months = timed.groupBy("movie_id", month.alias("month")).agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total"))
+    so_far = Window.partitionBy("movie_id").orderBy("month")
+    sums = months.withColumns({"n_to_date": F.sum("n_ratings").over(so_far), "total": F.sum("total").over(so_far)})
+    return sums.select("movie_id", "month", "n_ratings", "n_to_date", (F.col("total") / F.col("n_to_date")).alias("avg_to_date"))
+
+
+def movie_ranking_changes(ratings: DataFrame, titles: DataFrame, min_count: int = 5, first_file: str = "ratings_1.txt") -> DataFrame:
+    """Each movie's place by average rating in ``first_file`` alone and in all files, null where it has none.
+
+    Both means come from one pass over the ratings. Places are numbered after a distributed sort, in the order
+    that makes the first place after all files the one of ``top_rated_movie``.
+    """
+    shared_dir(ratings.sparkSession)
+    early = F.when(F.col("src") == first_file, F.col("rating"))
+    means = valid_ratings(ratings).groupBy("movie_id").agg(F.avg(early).alias("avg_before"), F.count(early).alias("n_before"),
+                                                           F.avg("rating").alias("avg_after"), F.count("rating").alias("n_after")).checkpoint()
+    places = []
+    for when in ("before", "after"):
+        stats = means.select("movie_id", F.col(f"avg_{when}").alias("avg_rating"), F.col(f"n_{when}").alias("n_ratings"))
+        placed = number_rows(rating_candidates(stats, min_count), [F.desc("avg_rating"), "movie_id"], f"rank_{when}")
+        places.append(placed.select("movie_id", f"rank_{when}", F.col("avg_rating").alias(f"avg_{when}")))
+    return attach_titles(places[0].join(places[1], "movie_id", "full"), titles).select("movie_id", "title", "rank_before", "avg_before", "rank_after", "avg_after")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.fields import trim_field
@@ -231,6 +231,24 @@ def distinctive_words_by_category(reviews: DataFrame, stop: StopWords, threshold
     return best.select("category", "rank", "word", "n", "n_total", lift.alias("lift"))
 
 
+def example_reviews(reviews: DataFrame, stop: StopWords, k: int = DEFAULT_K, n: int = 3) -> DataFrame:
+    """For each category and polarity, the ``n`` reviews that hold most of its ``k`` top words, shortest first.
+
+    The top words of all groups are one small row each, joined by group, so comments are never exploded. A
+    review is its trimmed id and keeps only its best line in a group; equal lines are ranked by line_id.
+    """
+    group = ["category", "sentiment"]
+    top = top_words_by_category_sentiment(reviews, stop, k).groupBy(*group).agg(F.collect_list("word").alias("top"))
+    lines = drop_blank(keep_polar_sentiment(with_labels(with_tokens(reviews, stop))), "category_t").select(
+        F.col("category_t").alias("category"), F.upper("polarity").alias("sentiment"), "line_id", trim_field("review_id").alias("review_id"), "tokens")
+    scored = lines.join(top, group).select(*group, "line_id", "review_id", F.size(F.array_intersect("top", "tokens")).alias("n_top_words"), F.size("tokens").alias("n_words"))
+    order = F.struct(-F.col("n_top_words"), "n_words", "line_id")
+    firsts = scored.where("n_top_words > 0").groupBy(*group, "review_id").agg(F.min(order).alias("first"))
+    placed = firsts.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("first"))).where(F.col("rank") <= n)
+    best = placed.select(*group, "rank", "first.line_id", "review_id", (-F.col("first.col1")).alias("n_top_words"), "first.n_words")
+    return best.join(reviews.select("line_id", "comment"), "line_id").select(*group, "rank", "line_id", "review_id", "comment", "n_top_words", "n_words")
+
+
 def reviews_with_labels(reviews: DataFrame) -> DataFrame:
     """One row per review: its latest comment, its number of lines and its distinct labels in order.
 
