@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewise.learning import offsets as LO
 from ratewise.learning import ratings as LR
 from ratewise.learning import reviews as LV
+from ratewise.learning import topics as LT
+from ratewise.learning import words as LW
 from ratewise.plans import approx as A
 from ratewise.plans import pipelines as J
 from ratewise.plans import quality as Q
@@ -481,6 +484,12 @@ def rating_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
     return model.predict(ratings.where(HELD_OUT).select("line_id", "user_id", "movie_id", "rating"))
 
 
+def adjusted_movie_ratings(spark: SparkSession, data_dir: str, strength: float = 5.0) -> DataFrame:
+    """Each movie's fair rating: without the effect of lenient and harsh raters, and near the mean if it has few."""
+    i = Inputs(spark, data_dir)
+    return LO.adjusted_movie_ratings(i.ratings(), i.titles(), strength)
+
+
 def movie_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each rater, the ten catalog movies with the highest predicted rating that they have not rated."""
     i = Inputs(spark, data_dir)
@@ -495,3 +504,16 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     comments = LV.polar_comments(i.reviews(), i.stopwords(stopword_method))
     model = LV.fit_sentiment_model(comments.where(f"not {HELD_OUT}"), _out(spark, out_dir, "sentiment_model"))
     return LV.predict_sentiment(model, comments.where(HELD_OUT)).select("line_id", "label", "predicted", "p_positive")
+
+
+def review_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 8, stopword_method: str = "inline") -> DataFrame:
+    """Each review's mixture of ``k`` topics, which are learned from all reviews and saved in ``out_dir``."""
+    i = Inputs(spark, data_dir)
+    tokens = LT.review_tokens(i.reviews(), i.stopwords(stopword_method))
+    return LT.topic_mixtures(LT.fit_topics(tokens, _out(spark, out_dir, "review_topics"), k), tokens, k)
+
+
+def word_embeddings(spark: SparkSession, data_dir: str, window: int = 3, stopword_method: str = "inline") -> DataFrame:
+    """A vector for each cleaned word, close to those of words in similar surroundings."""
+    i = Inputs(spark, data_dir)
+    return LW.word_embeddings(LT.review_tokens(i.reviews(), i.stopwords(stopword_method)), window)
