@@ -22,9 +22,10 @@ from ratewise.plans import quality as Q
 from ratewise.plans import ratings as R
 from ratewise.plans import reviews as V
 from ratewise.plans import similarity as S
+from ratewise.plans import typed_tables as T
 from ratewise.plans.inputs import Inputs
 from ratewise.session import new_output_dir
-from ratewise.sources.ratings import read_rating_times, read_timed_ratings, valid_ratings
+from ratewise.sources.ratings import read_timed_ratings, valid_ratings
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -63,6 +64,13 @@ def load_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).text_files()
 
 
+def build_typed_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse all inputs once into typed tables in ``out_dir``, on which the other jobs run; returns what they hold."""
+    folder = _out(spark, out_dir, "typed_tables")
+    T.write_typed_tables(Inputs(spark, data_dir), folder)
+    return T.typed_table_counts(Inputs(spark, folder))
+
+
 # ---- ratings -----------------------------------------------------------------------------------
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,22 +179,22 @@ def movie_rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rater's current rating of each movie, so that changed and re-sent ratings give one vote."""
-    return R.current_user_ratings(read_rating_times(Inputs(spark, data_dir).lines("rating_lines")))
+    return R.current_user_ratings(Inputs(spark, data_dir).rating_times())
 
 
 def rating_time_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last rating time per movie and per rater, to see how long each was active."""
-    return R.rating_time_range_stats(read_rating_times(Inputs(spark, data_dir).lines("rating_lines")))
+    return R.rating_time_range_stats(Inputs(spark, data_dir).rating_times())
 
 
 def rating_sessions(spark: SparkSession, data_dir: str, gap: int = 86_400) -> DataFrame:
     """Each rater's sessions of activity: ratings at most ``gap`` seconds apart belong together."""
-    return R.rating_sessions(read_rating_times(Inputs(spark, data_dir).lines("rating_lines")), gap)
+    return R.rating_sessions(Inputs(spark, data_dir).rating_times(), gap)
 
 
 def movie_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each movie's average rating developed from month to month."""
-    return R.movie_rating_history(read_rating_times(Inputs(spark, data_dir).lines("rating_lines")))
+    return R.movie_rating_history(Inputs(spark, data_dir).rating_times())
 
 
 def movie_ranking_changes(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:

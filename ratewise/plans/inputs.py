@@ -4,11 +4,13 @@ A data folder holds the inputs ``rating_lines``, ``movie_lines``, ``user_lines``
 ``stopword_lines``, each as a Parquet line table ``<input>.parquet`` or as plain text ``<input>.txt``, a
 file or a folder of files (see :mod:`ratewise.sources.lines`). In place of ``review_lines`` and
 ``stopword_lines`` it may hold ``cleaned_review_lines``, the files that the cleaning job wrote: the
-review jobs then only split the comments into words.
+review jobs then only split the comments into words. In place of raw lines it may also hold the typed tables
+that :func:`ratewise.plans.typed_tables.write_typed_tables` wrote, which need no parsing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.stopwords import StopWords, already_cleaned
 from ratewise.sources.lines import number_text_lines, read_line_table, read_text_lines
-from ratewise.sources.ratings import (catalog_first_field_titles, read_movie_titles, read_movies,
-                                      read_ratings, read_users)
+from ratewise.sources.ratings import (RATING_COLUMNS, catalog_first_field_titles, read_movie_titles, read_movies,
+                                      read_rating_times, read_ratings, read_users)
 from ratewise.sources.reviews import read_reviews, read_stopwords
 
 INPUTS = ("rating_lines", "movie_lines", "user_lines", "review_lines", "stopword_lines")
@@ -43,6 +45,18 @@ class Inputs:
                     raise
         return None
 
+    def _typed(self, name: str, lines: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``read`` makes of the input ``lines``, or the typed table ``name`` if the folder has no such lines."""
+        found = self._find(lines, None)
+        if found is not None:
+            return read(found)
+        try:
+            return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+        raise FileNotFoundError(f"{self.data_dir} holds neither {lines}.parquet nor {lines}.txt nor the table {name}")
+
     def lines(self, name: str) -> DataFrame:
         found = self._find(name, None)
         if found is None:
@@ -65,23 +79,27 @@ class Inputs:
         return self._find("review_lines", None)
 
     def ratings(self) -> DataFrame:
-        return read_ratings(self.lines("rating_lines"))
+        return self._typed("ratings", "rating_lines", read_ratings).select(*RATING_COLUMNS)
+
+    def rating_times(self) -> DataFrame:
+        return self._typed("ratings", "rating_lines", read_rating_times).select(*RATING_COLUMNS, "rated_at")
 
     def movies(self) -> DataFrame:
-        return read_movies(self.lines("movie_lines"))
+        return self._typed("movies", "movie_lines", read_movies)
 
     def movie_titles(self) -> DataFrame:
-        return read_movie_titles(self.lines("movie_lines"))
+        return self._typed("movies", "movie_lines", read_movie_titles).select("movie_id", "title")
 
     def titles(self) -> DataFrame:
-        return catalog_first_field_titles(self.lines("movie_lines"))
+        return self._typed("movie_labels", "movie_lines", catalog_first_field_titles)
 
     def users(self) -> DataFrame:
-        return read_users(self.lines("user_lines"))
+        return self._typed("users", "user_lines", read_users)
 
     def reviews(self) -> DataFrame:
-        found = self._raw_reviews if self._cleaned_reviews is None else self._cleaned_reviews
-        return read_reviews(self.lines("review_lines") if found is None else found)
+        if self._cleaned_reviews is not None:
+            return read_reviews(self._cleaned_reviews)
+        return self._typed("reviews", "review_lines", read_reviews)
 
     def stopword_table(self) -> DataFrame:
         return read_stopwords(self.lines("stopword_lines"))
