@@ -88,7 +88,10 @@ def build_index(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     out = new_output_dir(docs.sparkSession, "lexical-index")
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).where("key is not null")
-    rows.mapInArrow(blocks, INDEX_SQL).write.parquet(out)
+    # Tasks hold a whole row group when they write or read, so each block is one of its own. Statistics would keep
+    # the least and greatest lists of every group in memory until the file is complete.
+    alone = {"parquet.block.row.count.limit": 1, "parquet.column.statistics.enabled": False, "parquet.enable.dictionary": False}
+    rows.mapInArrow(blocks, INDEX_SQL).write.options(**alone).parquet(out)
     return docs.sparkSession.read.parquet(out)
 
 
