@@ -17,15 +17,21 @@ from pyspark.sql import functions as F
 from ratewise.operators.filters import keep_polar_sentiment, with_labels
 from ratewise.operators.stopwords import StopWords
 from ratewise.plans.reviews import with_tokens
+from ratewise.session import new_output_dir
 
 #: Features that words are hashed into, and how strongly their weights are held near zero.
 FEATURES, PENALTY = 1 << 17, 0.02
 
 
 def polar_comments(reviews: DataFrame, stop: StopWords) -> DataFrame:
-    """Rows ``line_id, tokens, label`` of the positive and negative lines whose cleaned comment isn't empty."""
-    rows = with_labels(keep_polar_sentiment(with_tokens(reviews, stop))).where(F.size("tokens") > 0)
-    return rows.select("line_id", "tokens", F.col("polarity").alias("label"))
+    """Rows ``line_id, tokens, label`` of the positive and negative lines whose cleaned comment isn't empty.
+
+    Learning reads them several times, and cleaning costs far more than that, so they are kept in the shared folder.
+    """
+    rows = with_labels(keep_polar_sentiment(with_tokens(reviews, stop))).select("line_id", "tokens", F.col("polarity").alias("label"))
+    folder = new_output_dir(reviews.sparkSession, "polar_comments")
+    rows.write.parquet(folder)
+    return reviews.sparkSession.read.parquet(folder).where(F.size("tokens") > 0)
 
 
 def fit_sentiment_model(comments: DataFrame, folder: str) -> PipelineModel:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from ratewise import jobs
-from ratewise.learning.reviews import predict_sentiment
+from ratewise.learning.reviews import polar_comments, predict_sentiment
+from ratewise.plans.inputs import Inputs
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -23,3 +24,10 @@ def test_held_out_lines_beat_the_usual_label(spark, data_root, out_dir, scale):
     assert sum(r.predicted == r.label for r in rows) > sum(r.label == usual for r in rows)
     words = spark.createDataFrame([(["never", "seen"],), ([],)], "tokens array<string>")
     assert predict_sentiment(PipelineModel.load(out_dir), words).count() == 2
+
+
+def test_comments_are_cleaned_once(spark, data_root):
+    """Learning and scoring read the cleaned words, not the review lines again."""
+    inputs = Inputs(spark, f"{data_root}/sf0.001")
+    files = polar_comments(inputs.reviews(), inputs.stopwords()).inputFiles()
+    assert files and not any("review_lines" in f for f in files)
