@@ -83,7 +83,10 @@ def fit_rating_model(ratings: DataFrame, settings: Settings = Settings(), folder
     spark = ratings.sparkSession
     shared_dir(spark)
     folder = folder or new_output_dir(spark, "rating_model")
-    usable = ratings.where(F.abs("rating") <= LARGEST_RATING).select("line_id", "user_id", "movie_id", "rating")
+    # Every step below reads the ratings, so they are parsed once and kept in the shared folder.
+    parsed = new_output_dir(spark, "usable_ratings")
+    ratings.where(F.abs("rating") <= LARGEST_RATING).select("line_id", "user_id", "movie_id", "rating").write.parquet(parsed)
+    usable = spark.read.parquet(parsed)
     mean = usable.agg(F.avg("rating")).first()[0] or 0.0
     movies = _offsets(usable, "movie_id", F.col("rating") - mean, settings.damping)
     with_movie = usable.join(movies.select("movie_id", F.col("number").alias("movie"), F.col("offset").alias("movie_offset")), "movie_id")

@@ -59,3 +59,16 @@ def test_recommendations_are_the_best_unrated_movies(spark, tastes, monkeypatch,
     for r in model.predict(pairs).collect():
         every.setdefault(r.user_id, []).append((-round(r.predicted, 9), r.movie_id))
     assert found == {u: [(i, m, -p) for i, (p, m) in enumerate(sorted(x)[:5], 1)] for u, x in every.items()}
+
+
+def test_learning_reads_the_ratings_once(spark):
+    """Parsing rating lines costs much of the time, so no step may start from them again."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(u * 100 + m, f"u{u}", f"m{m}", float((u + m) % 5)) for u in range(12) for m in range(10)]
+    fit_rating_model(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "line_id long, user_id string, movie_id string, rating double"))
+    assert read.value == len(rows)
