@@ -1,9 +1,9 @@
 """Movies that were rated alike, by the cosine of their raters' ratings.
 
 The join is exact and never writes out the pairs of movies that a rater rated. Each movie is a sparse vector
-over its raters, kept in pieces of about ``PIECE`` ratings, so a blockbuster is many rows and not one. The
-pieces are taken in blocks of about ``BLOCK`` ratings, one block after another: each is sent to the tasks, which
-compare it with all pieces and add up products by movie in an array. Two movies of one piece each are then
+over its raters, kept in pieces of at most about ``PIECE`` ratings, so a blockbuster is many rows and not one. The
+pieces are packed into blocks of about ``BLOCK`` ratings in the shared folder, and each task reads two blocks from
+there and multiplies all their pieces; no ratings pass through the driver. Two movies of one piece each are then
 compared for good, and only the best ``k`` are kept; products of movies in several pieces are added up by a
 grouping. What is written grows with the movies, not with the square of what the most active rater rated.
 """
@@ -16,8 +16,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratewise.operators.ordering import number_rows
@@ -26,7 +25,9 @@ from ratewise.session import new_output_dir
 from ratewise.sources.ratings import valid_ratings
 
 #: Ratings in a piece of a movie and in a block of pieces; products that a task holds at a time.
-PIECE, BLOCK, PRODUCTS = 20_000, 4_000_000, 2_000_000
+PIECE, BLOCK, PRODUCTS = 100_000, 1_000_000, 2_000_000
+#: A block: its raters, then for each rating, piece after piece, the rater's place among them and the value; then its pieces.
+PACKED = {"raters": np.int64, "rater": np.int32, "given": np.float64, "sizes": np.int64, "places": np.int64, "whole": np.bool_, "norms": np.float64}
 
 
 def similar_movies(ratings: DataFrame, min_common: int = 5, k: int = 10) -> DataFrame:
@@ -41,12 +42,10 @@ def similar_movies(ratings: DataFrame, min_common: int = 5, k: int = 10) -> Data
     _write_pieces(ratings, min_common, f"{folder}/movies", f"{folder}/pieces")
     pieces, movies = spark.read.parquet(f"{folder}/pieces"), spark.read.parquet(f"{folder}/movies")
     blocks = ceil((pieces.agg(F.sum(F.size("raters"))).first()[0] or 1) / BLOCK)
-    block = F.pmod(F.xxhash64("place", "piece"), F.lit(blocks))
-    for number in range(blocks):
-        shared = spark.sparkContext.broadcast(_by_rater(pieces.where(block == number).toArrow()))
-        found = pieces.select("place", "whole", "norm", "raters", "given").mapInArrow(_comparison(shared, min_common, k, PRODUCTS), "place bigint, other bigint, product double, n_common bigint")
-        found.write.parquet(f"{folder}/products/block={number}")
-        shared.destroy()
+    block = F.pmod(F.xxhash64("place", "piece"), F.lit(blocks)).cast("int")
+    packed = pieces.repartitionById(blocks, block).mapInArrow(_pack, ", ".join(f"{name} binary" for name in PACKED)).checkpoint().rdd
+    found = packed.cartesian(packed).flatMap(_comparison(min_common, k, PRODUCTS))
+    spark.createDataFrame(found, "place bigint, other bigint, product double, n_common bigint", verifySchema=False).write.parquet(f"{folder}/products")
     pairs = spark.read.parquet(f"{folder}/products").groupBy("place", "other").agg(F.sum("product").alias("product"), F.sum("n_common").alias("n_common"))
     other = movies.select(F.col("place").alias("other"), F.col("movie_id").alias("other_movie_id"), F.col("norm").alias("other_norm"))
     pairs = pairs.where(F.col("n_common") >= min_common).join(movies, "place").join(other, "other")
@@ -72,53 +71,60 @@ def _write_pieces(ratings: DataFrame, min_common: int, movies_path: str, pieces_
     pieces.select("place", "piece", "whole", "norm", F.col("entries.rater").alias("raters"), F.col("entries.rating").alias("given")).write.parquet(pieces_path)
 
 
-def _by_rater(block: pa.Table) -> tuple[np.ndarray, ...]:
-    """A block of pieces turned round: its raters, where each one's ratings start, and the ratings with their piece."""
-    block = block.combine_chunks()
-    sizes = pc.list_value_length(block["raters"]).to_numpy()
-    raters, given = (np.concatenate([x.flatten().to_numpy() for x in block[name].chunks] or [np.empty(0)]) for name in ("raters", "given"))
-    order = np.argsort(raters, kind="stable")
-    names, starts = np.unique(raters[order], return_index=True)
-    piece = np.repeat(np.arange(len(sizes)), sizes)[order]
-    return names, np.append(starts, len(raters)), piece, given[order], block["place"].to_numpy(), block["whole"].to_numpy(), block["norm"].to_numpy()
-
-
-def _comparison(shared: Broadcast, min_common: int, k: int, at_once: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function that multiplies each piece with all pieces of a block; of complete pairs it keeps only the best ``k``."""
-
-    def products_of(raters: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        names, starts, piece, given, places = shared.value[:5]
-        at = np.searchsorted(names, raters)
-        known = at < len(names)
-        known[known] = names[at[known]] == raters[known]
-        at, own = at[known], own[known]
-        sizes = starts[at + 1] - starts[at]
-        ends = np.cumsum(sizes)
-        products, common = np.zeros(len(places)), np.zeros(len(places), np.int64)
-        cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, at_once)))
-        for first, last in zip(cuts, np.append(cuts[1:], len(at))):
-            n = sizes[first:last]
-            entries = np.repeat(starts[at[first:last]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            products += np.bincount(piece[entries], np.repeat(own[first:last], n) * given[entries], len(places))
-            common += np.bincount(piece[entries], minlength=len(places))
-        return products, common
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, whole, norms = shared.value[4:]
-        for batch in batches:
-            for row in range(batch.num_rows):
-                place, is_whole, norm = (batch.column(i)[row].as_py() for i in range(3))
-                products, common = products_of(*(batch.column(i)[row].values.to_numpy() for i in (3, 4)))
-                met = np.flatnonzero((common > 0) & (places != place))
-                complete = met[whole[met] & (common[met] >= min_common)] if is_whole else met[:0]
-                partial = met[~whole[met]] if is_whole else met
-                similarity = products[complete] / (norm * norms[complete])
-                if len(complete) > k:
-                    near = similarity >= np.partition(similarity, -k)[-k]
-                    complete, similarity = complete[near], similarity[near]
-                best = complete[np.lexsort((places[complete], -similarity))[:k]]
-                out = np.concatenate([best, partial])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(out), place)), pa.array(places[out]), pa.array(products[out]), pa.array(common[out])],
-                                                 ["place", "other", "product", "n_common"])
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces of a partition as one block, a row of packed arrays."""
+    pieces = [batch for batch in batches if batch.num_rows]
+    if pieces:
+        block = pa.Table.from_batches(pieces)
+        raters, given = (np.concatenate([x.flatten().to_numpy() for x in block[name].chunks]) for name in ("raters", "given"))
+        names, rater = np.unique(raters, return_inverse=True)
+        arrays = names, rater, given, pc.list_value_length(block["raters"]), block["place"], block["whole"], block["norm"]
+        yield pa.RecordBatch.from_pydict({name: pa.array([np.asarray(x, PACKED[name]).tobytes()], pa.binary()) for name, x in zip(PACKED, arrays)})
+
+
+def _comparison(min_common: int, k: int, at_once: int) -> Callable[[tuple[Row, Row]], Iterator[tuple[int, int, float, int]]]:
+    """A function that multiplies the pieces of one block with those of another; of complete pairs it keeps only the best ``k``."""
+
+    def products(own: dict[str, np.ndarray], other: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Pieces of both blocks with common raters, their product and the number of these raters; all of an own piece at once."""
+        by_rater = np.argsort(other["rater"])
+        piece, given = np.repeat(np.arange(len(other["sizes"])), other["sizes"])[by_rater], other["given"][by_rater]
+        counts = np.bincount(other["rater"])
+        at = np.minimum(np.searchsorted(other["raters"], own["raters"]), len(counts) - 1)
+        sizes = np.where(other["raters"][at] == own["raters"], counts[at], 0)[own["rater"]]
+        shared = np.flatnonzero(sizes)
+        sizes, starts = sizes[shared], (np.cumsum(counts) - counts)[at][own["rater"][shared]]
+        own_piece, own_given = np.repeat(np.arange(len(own["sizes"])), own["sizes"])[shared], own["given"][shared]
+        width, made = len(other["sizes"]), np.bincount(own_piece, sizes, len(own["sizes"]))
+        cuts = np.unique((np.cumsum(made) - made) // at_once, return_index=True)[1]
+        for low, high in zip(cuts, np.append(cuts[1:], len(made))):
+            here = slice(*np.searchsorted(own_piece, (low, high)))
+            n = sizes[here]
+            entries = np.repeat(starts[here] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            pair = np.repeat((own_piece[here] - low) * width, n) + piece[entries]
+            product = np.repeat(own_given[here], n) * given[entries]
+            if (high - low) * width <= 4 * len(pair):
+                common, total = np.bincount(pair), np.bincount(pair, product)
+                met = np.flatnonzero(common)
+                common, total = common[met], total[met]
+            else:
+                order = np.argsort(pair)
+                pair = pair[order]
+                first = np.flatnonzero(np.diff(pair, prepend=-1))
+                met, common = pair[first], np.diff(first, append=len(pair))
+                total = np.add.reduceat(product[order], first) if len(first) else product
+            yield met // width + low, met % width, total, common
+
+    def compare(blocks: tuple[Row, Row]) -> Iterator[tuple[int, int, float, int]]:
+        own, other = ({name: np.frombuffer(block[name], kind) for name, kind in PACKED.items()} for block in blocks)
+        for a, b, product, common in products(own, other):
+            places, others, whole = own["places"][a], other["places"][b], own["whole"][a] & other["whole"][b]
+            complete = np.flatnonzero(whole & (common >= min_common) & (places != others))
+            similarity = product[complete] / (own["norms"][a[complete]] * other["norms"][b[complete]])
+            complete = complete[np.lexsort((others[complete], -similarity, places[complete]))]
+            ranked = places[complete]
+            best = complete[np.arange(len(ranked)) - np.searchsorted(ranked, ranked) < k]
+            out = np.concatenate([best, np.flatnonzero(~whole & (places != others))])
+            yield from zip(*(x[out].tolist() for x in (places, others, product, common)))
 
     return compare

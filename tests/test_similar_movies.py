@@ -41,6 +41,18 @@ def test_equals_all_pairs(spark, monkeypatch, sizes):
     assert sorted((r.movie_id, r.rank, r.other_movie_id, round(r.similarity, 9), r.n_common) for r in found) == all_pairs(rows, 4, 5)
 
 
+def test_ratings_stay_off_the_driver(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("ratings reached the driver")
+
+    for kind, names in ((type(spark.range(0)), ("toArrow", "toPandas", "toLocalIterator")), (type(spark.sparkContext), ("broadcast",))):
+        for name in names:
+            monkeypatch.setattr(kind, name, refuse)
+    rows = [(u * 9 + m, f"u{u}", f"m{m}", (u * m % 9 + 1) / 2) for u in range(8) for m in range(9)]
+    found = similar_movies(spark.createDataFrame(rows, SCHEMA), k=20).collect()
+    assert sorted((r.movie_id, r.other_movie_id, r.n_common) for r in found) == [(f"m{a}", f"m{b}", 8) for a in range(9) for b in range(9) if a != b]
+
+
 def test_no_common_raters(spark):
     for rows in ([], [(1, "u1", "m1", 3.0), (2, "u2", "m2", 3.0)]):
         assert similar_movies(spark.createDataFrame(rows, SCHEMA)).collect() == []
